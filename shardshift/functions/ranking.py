@@ -5,6 +5,10 @@ to one task.  Here the rows are range-partitioned and sorted on (g, o), every
 row gets an id whose high bits name its partition, and each group's run of
 rows inside a partition is offset by the sizes of the same group's runs in
 earlier partitions.  The run table holds at most partitions + groups rows.
+
+The ids are computed twice (for the rows and for the run table); because the
+order is total, the range partitioning and the sort give the same ids both
+times, so no materialisation is needed in between.
 """
 
 from __future__ import annotations
@@ -14,7 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shardshift.session import checkpoint
 
 
 def positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
@@ -27,13 +30,13 @@ def positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*group_cols, *order_cols]
     ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    tagged = checkpoint(ordered.withColumn("_rid", F.monotonically_increasing_id()))
-    tagged = tagged.withColumn("_part", F.shiftright(F.col("_rid"), 33))
-    runs = tagged.groupBy("_part", *group_cols).agg(
-        F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n")
+    tagged = ordered.withColumn("__rk_id", F.monotonically_increasing_id())
+    tagged = tagged.withColumn("__rk_part", F.shiftright(F.col("__rk_id"), 33))
+    runs = tagged.groupBy("__rk_part", *group_cols).agg(
+        F.min("__rk_id").alias("__rk_first"), F.count(F.lit(1)).alias("__rk_n")
     )
-    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    out = tagged.join(runs, on=["_part", *group_cols], how="inner")
-    out = out.withColumn(name, (F.col("_rid") - F.col("_first") + F.col("_offset") + 1).cast("int"))
-    return out.drop("_rid", "_part", "_first", "_n", "_offset")
+    before = Window.partitionBy(*group_cols).orderBy("__rk_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("__rk_offset", F.coalesce(F.sum("__rk_n").over(before), F.lit(0)))
+    out = tagged.join(runs, on=["__rk_part", *group_cols], how="inner")
+    out = out.withColumn(name, (F.col("__rk_id") - F.col("__rk_first") + F.col("__rk_offset") + 1).cast("int"))
+    return out.drop("__rk_id", "__rk_part", "__rk_first", "__rk_n", "__rk_offset")

@@ -108,12 +108,28 @@ def _batch_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select(F.col("batch_id").alias("group"), "id")
 
 
-def dependent_view_sets(spark: SparkSession, data_dir: str, seeds: DataFrame | None = None) -> DataFrame:
-    """(group, id, step): views depending on each batch's tables through views only."""
+def seed_view_sets(spark: SparkSession, data_dir: str, seed_ids: DataFrame) -> DataFrame:
+    """(seed, id, step): views depending on each seed object through views only.
+
+    A batch's dependent set is the union of its seeds' sets, so each seed is
+    explored once however many batches name it.
+    """
     relations = _t(spark, data_dir, "relations")
     edges = lineage.view_edges(_t(spark, data_dir, "view_deps"))
-    s = seeds if seeds is not None else _batch_seeds(spark, data_dir)
-    return lineage.dependents(s, edges, _views(relations))
+    roots = seed_ids.select("id").distinct().select(F.col("id").alias("group"), "id")
+    return lineage.dependents(roots, edges, _views(relations)).withColumnRenamed("group", "seed")
+
+
+def batch_view_sets(seeds: DataFrame, per_seed: DataFrame) -> DataFrame:
+    """(group, id): the union of the seeds' dependent sets per group."""
+    joined = seeds.select("group", F.col("id").alias("seed")).join(per_seed, "seed")
+    return joined.select("group", "id").distinct()
+
+
+def dependent_view_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(group, id): views depending on each batch's tables through views only."""
+    s = _batch_seeds(spark, data_dir)
+    return batch_view_sets(s, seed_view_sets(spark, data_dir, s))
 
 
 def dependent_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +142,7 @@ def dependent_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _view_order(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = lineage.view_edges(_t(spark, data_dir, "view_deps"))
-    members = dependent_view_sets(spark, data_dir).select("group", "id")
+    members = dependent_view_sets(spark, data_dir)
     pe = members.join(edges, members.id == edges.child).select("group", "child", "parent")
     return lineage.dependency_order(members, pe)
 
@@ -137,8 +153,8 @@ def view_create_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return o.select(F.col("group").alias("batch_id"), F.col("id").alias("view_id"), "level", "create_pos", "drop_pos")
 
 
-def _table_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _batch_seeds(spark, data_dir)
+def table_order(spark: SparkSession, data_dir: str, seeds: DataFrame | None = None) -> DataFrame:
+    s = seeds if seeds is not None else _batch_seeds(spark, data_dir)
     edges = lineage.fk_edges(_t(spark, data_dir, "fk_constraints"))
     pe = s.join(edges, s.id == edges.child).select("group", "child", "parent")
     return lineage.dependency_order(s, pe)
@@ -146,37 +162,42 @@ def _table_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_fk_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parents-first copy order of each batch's tables by foreign keys."""
-    o = _table_order(spark, data_dir)
+    o = table_order(spark, data_dir)
     return o.select(F.col("group").alias("batch_id"), F.col("id").alias("rel_id"), "level", "create_pos", "drop_pos")
 
 
 def dependency_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views and tables a batch cannot order because of a dependency cycle."""
     v = _view_order(spark, data_dir).filter(F.col("level").isNull()).select("group", "id", F.lit("view").alias("kind"))
-    t = _table_order(spark, data_dir).filter(F.col("level").isNull()).select("group", "id", F.lit("table").alias("kind"))
+    t = table_order(spark, data_dir).filter(F.col("level").isNull()).select("group", "id", F.lit("table").alias("kind"))
     return v.unionByName(t).select(F.col("group").alias("batch_id"), F.col("id").alias("rel_id"), "kind")
 
 
-def migration_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inbound foreign keys and materialized views that stop a batch."""
+def blockers(spark: SparkSession, data_dir: str, seeds: DataFrame, members: DataFrame) -> DataFrame:
+    """Inbound foreign keys and materialized views for seeds(group, id) and their dependent views."""
     relations = _t(spark, data_dir, "relations")
     fks = _t(spark, data_dir, "fk_constraints")
-    s = _batch_seeds(spark, data_dir)
-    members = dependent_view_sets(spark, data_dir, s).select("group", "id")
-    inbound = fks.join(s.select("group", F.col("id").alias("parent_id")), "parent_id")
-    inbound = inbound.join(s.select("group", F.col("id").alias("child_id")), ["group", "child_id"], "left_anti")
+    inbound = fks.join(seeds.select("group", F.col("id").alias("parent_id")), "parent_id")
+    inbound = inbound.join(seeds.select("group", F.col("id").alias("child_id")), ["group", "child_id"], "left_anti")
     inbound = inbound.select("group", F.lit("inbound_fk").alias("reason"), F.col("child_id").alias("id"),
                              F.col("parent_id").alias("target"))
     edges = lineage.view_edges(_t(spark, data_dir, "view_deps"))
     matviews = relations.filter(F.col("kind") == "matview").select(F.col("rel_id").alias("child"))
     mv_edges = edges.join(matviews, "child", "left_semi")
-    reached = s.unionByName(members)
+    reached = seeds.select("group", "id").unionByName(members.select("group", "id"))
     mv = reached.join(mv_edges, reached.id == mv_edges.parent).select(
         "group", F.lit("matview").alias("reason"), F.col("child").alias("id"), F.col("parent").alias("target"))
     out = inbound.unionByName(mv).distinct()
     return out.select(F.col("group").alias("batch_id"), "reason", "id", "target")
 
 
+def migration_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inbound foreign keys and materialized views that stop a batch."""
+    s = _batch_seeds(spark, data_dir)
+    members = batch_view_sets(s, seed_view_sets(spark, data_dir, s))
+    return blockers(spark, data_dir, s, members)
+
+
 def dependents_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table: views depending on it through chains of views, and the longest chain."""
     relations = _t(spark, data_dir, "relations")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shardshift.jobs import catalog as catalog_jobs
 from shardshift.operators import catalog as cat
 from shardshift.plans.snapshot import apply_rollback, rollback_actions
-from shardshift.session import fresh_database
+from shardshift.session import checkpoint, fresh_database
 from shardshift.sources.files import read_table
 
 
@@ -17,13 +17,15 @@ def plan_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "migration_requests")
     relations = read_table(spark, data_dir, "relations")
     elig = cat.eligibility(requests, relations)
-    blocked = catalog_jobs.migration_blockers(spark, data_dir).select("batch_id").distinct() \
+    seeds = elig.filter("eligible").select(F.col("batch_id").alias("group"), F.col("source_rel_id").alias("id")).distinct()
+    seeds = checkpoint(seeds)
+    per_seed = catalog_jobs.seed_view_sets(spark, data_dir, seeds)
+    members = catalog_jobs.batch_view_sets(seeds, per_seed)
+    blocked = catalog_jobs.blockers(spark, data_dir, seeds, members).select("batch_id").distinct() \
         .withColumn("blocked", F.lit(True))
-    order = catalog_jobs.table_fk_order(spark, data_dir).select(
-        "batch_id", F.col("rel_id").alias("source_rel_id"), "create_pos")
-    sources = elig.filter("eligible").select(F.col("source_rel_id").alias("id")).distinct()
-    sets = catalog_jobs.dependent_view_sets(spark, data_dir, sources.select(F.col("id").alias("group"), "id"))
-    sizes = sets.groupBy(F.col("group").alias("source_rel_id")).agg(F.count(F.lit(1)).cast("long").alias("_views"))
+    order = catalog_jobs.table_order(spark, data_dir, seeds).select(
+        F.col("group").alias("batch_id"), F.col("id").alias("source_rel_id"), "create_pos")
+    sizes = per_seed.groupBy(F.col("seed").alias("source_rel_id")).agg(F.count(F.lit(1)).cast("long").alias("_views"))
     out = elig.join(blocked, "batch_id", "left").join(order, ["batch_id", "source_rel_id"], "left") \
         .join(sizes, "source_rel_id", "left")
     will = F.when(F.col("rel_id").isNull(), F.lit(None)).otherwise(

@@ -36,28 +36,37 @@ def _is_empty(df: DataFrame) -> bool:
     return df.isEmpty()
 
 
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def dependents(seeds: DataFrame, edges: DataFrame, through: DataFrame, max_steps: int = 10_000) -> DataFrame:
     """Objects reaching a seed through ``through`` objects only, each once per group.
 
     ``seeds(group, id)``; ``through(id)`` lists the objects a chain may pass
     (views).  Returns ``(group, id, step)`` with the fewest edges to a seed.
+    Each step checkpoints only its new frontier; the reached set is the union
+    of the frontiers, so no step rewrites what earlier steps found.
     """
     e = edges.join(through.select(F.col("id").alias("child")), "child", "left_semi")
     frontier = checkpoint(seeds.select("group", "id").distinct())
-    reached = None
+    found: list[DataFrame] = []
     for step in range(1, max_steps + 1):
         nxt = (frontier.join(e, frontier.id == e.parent)
                .select("group", F.col("child").alias("id")).distinct())
-        if reached is not None:
-            nxt = nxt.join(reached.select("group", "id"), ["group", "id"], "left_anti")
+        if found:
+            nxt = nxt.join(_union(found).select("group", "id"), ["group", "id"], "left_anti")
         nxt = checkpoint(nxt.withColumn("step", F.lit(step)))
         if _is_empty(nxt):
             break
-        reached = nxt if reached is None else checkpoint(reached.unionByName(nxt))
+        found.append(nxt)
         frontier = nxt.select("group", "id")
-    if reached is None:
+    if not found:
         return seeds.sparkSession.createDataFrame([], "group bigint, id bigint, step int")
-    return reached
+    return _union(found)
 
 
 def parents_within(members: DataFrame, edges: DataFrame) -> DataFrame:
@@ -78,38 +87,38 @@ def dependency_order(nodes: DataFrame, parent_edges: DataFrame, max_steps: int =
     of the same group.  ``level`` is 0 without parents, else one more than the
     greatest parent level.  Nodes are positioned by (level, greatest parent
     position, id); a node on or after a cycle gets NULL level and positions.
+    One level is placed per step, from the nodes whose parents are all placed.
     """
     spark = nodes.sparkSession
-    nodes = nodes.select("group", "id").distinct()
+    nodes = checkpoint(nodes.select("group", "id").distinct())
     pe = parent_edges.select("group", "child", "parent").distinct()
     pe = pe.join(nodes.select("group", F.col("id").alias("child")), ["group", "child"], "left_semi")
     pe = checkpoint(pe.join(nodes.select("group", F.col("id").alias("parent")), ["group", "parent"], "left_semi"))
-    remaining = checkpoint(nodes)
-    placed = None
+    levels: list[DataFrame] = []
     for level in range(max_steps):
-        if _is_empty(remaining):
-            break
-        waiting = pe.join(remaining.select("group", F.col("id").alias("parent")), ["group", "parent"], "left_semi")
-        ready = remaining.join(waiting.select("group", F.col("child").alias("id")), ["group", "id"], "left_anti")
+        placed = _union(levels) if levels else None
+        unplaced = nodes if placed is None else nodes.join(placed.select("group", "id"), ["group", "id"], "left_anti")
+        waiting = pe.join(unplaced.select("group", F.col("id").alias("parent")), ["group", "parent"], "left_semi")
+        ready = unplaced.join(waiting.select("group", F.col("child").alias("id")), ["group", "id"], "left_anti")
         if placed is None:
-            ready = ready.withColumn("_after", F.lit(0))
-            offset = ready.select("group").distinct().withColumn("_offset", F.lit(0))
+            ready = ready.withColumn("_after", F.lit(0)).withColumn("_offset", F.lit(0).cast("long"))
         else:
             parent_pos = (pe.join(placed.select("group", F.col("id").alias("parent"), "create_pos"),
                                   ["group", "parent"])
                           .groupBy("group", F.col("child").alias("id")).agg(F.max("create_pos").alias("_after")))
-            ready = ready.join(parent_pos, ["group", "id"], "left").fillna(0, subset=["_after"])
             offset = placed.groupBy("group").agg(F.count(F.lit(1)).alias("_offset"))
+            ready = (ready.join(parent_pos, ["group", "id"], "left").fillna(0, subset=["_after"])
+                     .join(offset, "group", "left").fillna(0, subset=["_offset"]))
         ready = checkpoint(ready)
         if _is_empty(ready):
             break
         ranked = positions(ready, ["group"], ["_after", "id"], name="_local")
-        ranked = ranked.join(offset, "group", "left").fillna(0, subset=["_offset"])
         new = ranked.select("group", "id", F.lit(level).alias("level"),
                             (F.col("_offset") + F.col("_local")).cast("int").alias("create_pos"))
-        placed = checkpoint(new if placed is None else placed.unionByName(new))
-        remaining = checkpoint(remaining.join(new.select("group", "id"), ["group", "id"], "left_anti"))
-    if placed is None:
+        levels.append(checkpoint(new))
+    if levels:
+        placed = _union(levels)
+    else:
         placed = spark.createDataFrame([], "group bigint, id bigint, level int, create_pos int")
     counts = placed.groupBy("group").agg(F.count(F.lit(1)).alias("_n"))
     out = nodes.join(placed, ["group", "id"], "left").join(counts, "group", "left")
