@@ -87,7 +87,13 @@ def dependency_order(nodes: DataFrame, parent_edges: DataFrame, max_steps: int =
     of the same group.  ``level`` is 0 without parents, else one more than the
     greatest parent level.  Nodes are positioned by (level, greatest parent
     position, id); a node on or after a cycle gets NULL level and positions.
+
     One level is placed per step, from the nodes whose parents are all placed.
+    Instead of ranking every level, each node gets a sort key
+    ``[level] + key(best parent) + [id]``, the best parent being the one with
+    the greatest key.  A node's best parent is always one level up, so keys of
+    one level have equal length, and ordering by key equals ordering by
+    (level, greatest parent position, id).  Positions are ranked once at the end.
     """
     spark = nodes.sparkSession
     nodes = checkpoint(nodes.select("group", "id").distinct())
@@ -101,25 +107,24 @@ def dependency_order(nodes: DataFrame, parent_edges: DataFrame, max_steps: int =
         waiting = pe.join(unplaced.select("group", F.col("id").alias("parent")), ["group", "parent"], "left_semi")
         ready = unplaced.join(waiting.select("group", F.col("child").alias("id")), ["group", "id"], "left_anti")
         if placed is None:
-            ready = ready.withColumn("_after", F.lit(0)).withColumn("_offset", F.lit(0).cast("long"))
+            new = ready.select("group", "id", F.lit(level).alias("level"),
+                               F.array(F.lit(level).cast("long"), F.col("id").cast("long")).alias("key"))
         else:
-            parent_pos = (pe.join(placed.select("group", F.col("id").alias("parent"), "create_pos"),
-                                  ["group", "parent"])
-                          .groupBy("group", F.col("child").alias("id")).agg(F.max("create_pos").alias("_after")))
-            offset = placed.groupBy("group").agg(F.count(F.lit(1)).alias("_offset"))
-            ready = (ready.join(parent_pos, ["group", "id"], "left").fillna(0, subset=["_after"])
-                     .join(offset, "group", "left").fillna(0, subset=["_offset"]))
-        ready = checkpoint(ready)
-        if _is_empty(ready):
+            best = (pe.join(placed.select("group", F.col("id").alias("parent"), F.col("key").alias("_pk")),
+                            ["group", "parent"])
+                    .groupBy("group", F.col("child").alias("id")).agg(F.max("_pk").alias("_best")))
+            new = ready.join(best, ["group", "id"]).select(
+                "group", "id", F.lit(level).alias("level"),
+                F.concat(F.array(F.lit(level).cast("long")), F.col("_best"),
+                         F.array(F.col("id").cast("long"))).alias("key"))
+        new = checkpoint(new)
+        if _is_empty(new):
             break
-        ranked = positions(ready, ["group"], ["_after", "id"], name="_local")
-        new = ranked.select("group", "id", F.lit(level).alias("level"),
-                            (F.col("_offset") + F.col("_local")).cast("int").alias("create_pos"))
-        levels.append(checkpoint(new))
+        levels.append(new)
     if levels:
-        placed = _union(levels)
+        placed = positions(_union(levels), ["group"], ["key"], name="create_pos")
     else:
-        placed = spark.createDataFrame([], "group bigint, id bigint, level int, create_pos int")
+        placed = spark.createDataFrame([], "group bigint, id bigint, level int, key array<bigint>, create_pos int")
     counts = placed.groupBy("group").agg(F.count(F.lit(1)).alias("_n"))
     out = nodes.join(placed, ["group", "id"], "left").join(counts, "group", "left")
     return out.select("group", "id", F.col("level").cast("int"), F.col("create_pos").cast("int"),

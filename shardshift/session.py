@@ -37,7 +37,9 @@ def fresh_database(spark: SparkSession, prefix: str = "shardshift") -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Cut the lineage of an iterative job by writing ``df`` to the checkpoint folder."""
+    """Cut the lineage of an iterative job by writing ``df`` to the checkpoint folder.
+
+    """
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(scratch_root(df.sparkSession))
