@@ -9,7 +9,7 @@ from shardshift.functions.hashing import md5_slice
 from shardshift.functions.rules import ledger_rules
 from shardshift.operators import constraints as con
 from shardshift.operators import slices, stats, verify, versions
-from shardshift.operators.transfer import copy_method_col
+from shardshift.operators.transfer import size_report as transfer_size_report
 from shardshift.sources.files import LEDGER_KEY, read_table
 
 SLICES = 4
@@ -22,15 +22,18 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def size_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry run: exact row count and copy method of each data table."""
-    parts = [
-        _t(spark, data_dir, name).agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
-            F.lit(name).alias("table_name"), "rows")
-        for name in ("tenants", "accounts", "ledger_entries", "ledger_loaded")
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("method", copy_method_col(F.col("rows")))
+    tables = {name: _t(spark, data_dir, name) for name in ("tenants", "accounts", "ledger_entries", "ledger_loaded")}
+    return transfer_size_report(spark, tables).select("table_name", "rows", "method")
+
+
+def bucket_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per bucket if the ledger were stored in 8 buckets on tenant_id, against an even split.
+
+    Uses the bucket function a bucketed write applies, so it shows, before any
+    rewrite, how a hot tenant fills one bucket and whether the count suits it.
+    """
+    out = slices.slice_balance(_t(spark, data_dir, "ledger_entries"), "tenant_id", 8, hasher="spark")
+    return out.withColumnRenamed("slice", "bucket")
 
 
 def slice_assignment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,3 +79,25 @@ def reload_table(spark: SparkSession, source: DataFrame, target: str) -> int:
     source.select(*target_cols).write.insertInto(target, overwrite=True)
     spark.catalog.refreshTable(target)
     return spark.table(target).count()
+
+
+def size_report(spark: SparkSession, tables: dict[str, DataFrame | str], analyze: bool = True,
+                threshold: int = COPY_THRESHOLD) -> DataFrame:
+    """Dry run over named tables: ``table_name, rows, method, had_stats, will_analyze``.
+
+    Counts are exact (one aggregate per table, unioned into one job); a
+    catalog table reports whether it has statistics, a DataFrame does not.
+    Nothing is written.
+    """
+    from shardshift.operators.stats import has_statistics
+    parts = []
+    for name, source in tables.items():
+        df = spark.table(source) if isinstance(source, str) else source
+        had = has_statistics(spark, source) if isinstance(source, str) else False
+        parts.append(df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
+            F.lit(name).alias("table_name"), "rows", F.lit(had).alias("had_stats")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("table_name", "rows", copy_method_col(F.col("rows"), threshold).alias("method"),
+                      "had_stats", (F.col("had_stats") & F.lit(analyze)).alias("will_analyze"))

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from shardshift.functions.hashing import file_bucket_id
 from shardshift.operators import layout, transfer, verify
 from shardshift.session import fresh_database
 from shardshift.spec import TableSpec
@@ -55,6 +56,26 @@ def test_relayout_places_every_row_and_replaces_bucket_count(spark):
     assert not verify.verify_layout(spark, table, ["t"], 8).first()["ok"]
 
 
+def test_bucket_balance_matches_stored_buckets(spark, sf001):
+    from shardshift.jobs import ledger
+    from shardshift.jobs.writes import relayout_ledger
+    predicted = {r["bucket"]: r["rows"] for r in ledger.bucket_balance(spark, sf001).collect()}
+    stored = relayout_ledger(spark, sf001).select(file_bucket_id(F.col("_metadata.file_name")).alias("b"))
+    actual = {r["b"]: r["count"] for r in stored.groupBy("b").count().collect()}
+    assert {b: n for b, n in predicted.items() if n} == actual
+    assert sum(predicted.values()) == spark.read.parquet(f"{sf001}/ledger_entries.parquet").count()
+
+
+def test_size_report_over_catalog_and_frames(spark):
+    db = fresh_database(spark, "t_size")
+    spark.range(3).write.saveAsTable(f"{db}.small")
+    spark.sql(f"ANALYZE TABLE {db}.small COMPUTE STATISTICS")
+    rep = {r["table_name"]: r for r in transfer.size_report(
+        spark, {"small": f"{db}.small", "empty": spark.range(0)}, analyze=True).collect()}
+    assert (rep["small"]["rows"], rep["small"]["method"], rep["small"]["will_analyze"]) == (3, "insert", True)
+    assert (rep["empty"]["rows"], rep["empty"]["method"], rep["empty"]["had_stats"]) == (0, "skip", False)
+
+
 def test_unbucketed_or_missing_table_fails(spark):
     db = fresh_database(spark, "t_layout2")
     spark.range(5).write.saveAsTable(f"{db}.plain")
