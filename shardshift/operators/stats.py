@@ -3,7 +3,7 @@
 ``refresh_stats`` re-runs ``ANALYZE TABLE`` only when the original table had
 statistics and the option is on, then reports exact per-column figures from
 one aggregate.  The approximate operators scale to tables too large for an
-exact pass: HyperLogLog++ distinct counts, Greenwald-Khanna split points,
+exact pass: HyperLogLog distinct counts, Greenwald-Khanna split points,
 and a heavy-hitter sketch for hot keys.
 """
 
@@ -68,11 +68,36 @@ def refresh_stats(spark: SparkSession, table: str, had_stats: bool | None = None
     return column_profile(spark.table(table), names)
 
 
-def approx_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts of every scalar column (relative error ``rsd``)."""
+def _sketch_input(c, dtype):
+    """An injective long or string image of a value, in a type the HLL sketch takes.
+
+    The sketch skips empty strings, so text carries a one-character prefix.
+    """
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return c.cast("long")
+    if isinstance(dtype, T.BooleanType):
+        return c.cast("int").cast("long")
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(c)
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(c).cast("long")
+    return F.concat(F.lit("v"), c.cast("string"))
+
+
+def approx_profile(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog distinct counts of every scalar column.
+
+    Each column keeps one DataSketches HLL sketch of ``2**lg_config_k``
+    buckets per partition (about 0.8% standard error at the default), merged
+    after a single-row shuffle.  The sketch is one compact aggregation buffer,
+    so planning cost stays flat however many columns the table has.
+    """
     fields = scalar_columns(df)
-    agg = df.agg(*[F.approx_count_distinct(F.col(f"`{f.name}`"), rsd).alias(f"a{i}") for i, f in enumerate(fields)])
-    rows = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f"a{i}").cast("double").alias("ndv_approx"))
+    agg = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(F.col(f"`{f.name}`"), f.dataType),
+                                                          lg_config_k)).alias(f"a{i}")
+                   for i, f in enumerate(fields)])
+    rows = F.array(*[F.struct(F.lit(f.name).alias("column_name"),
+                              F.coalesce(F.col(f"a{i}"), F.lit(0)).cast("double").alias("ndv_approx"))
                      for i, f in enumerate(fields)])
     return agg.select(F.inline(rows))
 

@@ -177,6 +177,21 @@ def test_approximations_within_bounds(spark, sf001):
         assert abs(est - true[t]) <= 0.005 * n
 
 
+def test_approx_profile_odd_values(spark, odd):
+    import datetime as dt
+    from shardshift.sources.files import read_table
+    rows = [("", "A", None, dt.datetime(2024, 1, 1), 1.5), (" ", "a", None, dt.datetime(2024, 1, 1, 0, 0, 1), -0.5),
+            ("x", "a ", None, None, None), ("", None, None, dt.datetime(2024, 1, 1), 1.5)]
+    df = spark.createDataFrame(rows, "s string, t string, n bigint, ts timestamp, d double")
+    got = {r["column_name"]: r["ndv_approx"] for r in stats.approx_profile(df).collect()}
+    assert got == {"s": 3.0, "t": 3.0, "n": 0.0, "ts": 2.0, "d": 2.0}
+    led = read_table(spark, odd, "ledger_entries")
+    exact = {r["column_name"]: r["ndv"] for r in stats.column_profile(led).collect()}
+    approx = {r["column_name"]: r["ndv_approx"] for r in stats.approx_profile(led).collect()}
+    for c, n in exact.items():
+        assert (approx[c] == 0) if n == 0 else abs(approx[c] - n) <= 0.05 * n, c
+
+
 def test_hot_keys_survive_many_partitions(spark):
     # one key holds a third of the rows, spread over 16 partitions among many distinct keys
     df = spark.range(0, 30_000, numPartitions=16).select(
