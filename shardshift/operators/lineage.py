@@ -5,8 +5,9 @@ references ``parent``) over any lineage export, here a catalog snapshot.
 Reachability runs as a frontier loop: one join of the new frontier with the
 edges per step, an anti join against what was already reached, and a
 checkpoint so that the plan stays one step deep however long the chain is.
-Ordering peels one level per step.  Every loop is keyed by a ``group``
-column (a request batch), so all batches advance together in the same jobs.
+Ordering peels one level per step, carrying only the last level and the
+edges still open.  Every loop is keyed by a ``group`` column (a request
+batch), so all batches advance together in the same jobs.
 Cycles end the loops: nothing is reached twice, and a node on or after a
 cycle is never ready.
 """
@@ -88,39 +89,38 @@ def dependency_order(nodes: DataFrame, parent_edges: DataFrame, max_steps: int =
     greatest parent level.  Nodes are positioned by (level, greatest parent
     position, id); a node on or after a cycle gets NULL level and positions.
 
-    One level is placed per step, from the nodes whose parents are all placed.
-    Instead of ranking every level, each node gets a sort key
-    ``[level] + key(best parent) + [id]``, the best parent being the one with
-    the greatest key.  A node's best parent is always one level up, so keys of
-    one level have equal length, and ordering by key equals ordering by
-    (level, greatest parent position, id).  Positions are ranked once at the end.
+    One level is placed per step.  Instead of ranking every level, each node
+    gets a sort key ``[level] + key(best parent) + [id]``, the best parent
+    being the one with the greatest key.  Keys of one level have equal length,
+    so ordering by key equals ordering by (level, greatest parent position,
+    id); positions are ranked once at the end.
+
+    A node placed at level ``k`` has all parents placed and at least one at
+    level ``k - 1``, which also holds its best parent.  So a step needs only
+    the level just placed and the edges whose parent is still unplaced: the
+    children of the last level with no such edge form the next level.  Both
+    go into one checkpoint per step; the open edges shrink as levels are placed.
     """
     spark = nodes.sparkSession
     nodes = checkpoint(nodes.select("group", "id").distinct())
     pe = parent_edges.select("group", "child", "parent").distinct()
     pe = pe.join(nodes.select("group", F.col("id").alias("child")), ["group", "child"], "left_semi")
     pe = checkpoint(pe.join(nodes.select("group", F.col("id").alias("parent")), ["group", "parent"], "left_semi"))
+    first = nodes.join(pe.select("group", F.col("child").alias("id")), ["group", "id"], "left_anti").select(
+        "group", "id", F.lit(0).alias("level"), F.array(F.lit(0).cast("long"), F.col("id").cast("long")).alias("key"))
     levels: list[DataFrame] = []
-    for level in range(max_steps):
-        placed = _union(levels) if levels else None
-        unplaced = nodes if placed is None else nodes.join(placed.select("group", "id"), ["group", "id"], "left_anti")
-        waiting = pe.join(unplaced.select("group", F.col("id").alias("parent")), ["group", "parent"], "left_semi")
-        ready = unplaced.join(waiting.select("group", F.col("child").alias("id")), ["group", "id"], "left_anti")
-        if placed is None:
-            new = ready.select("group", "id", F.lit(level).alias("level"),
-                               F.array(F.lit(level).cast("long"), F.col("id").cast("long")).alias("key"))
-        else:
-            best = (pe.join(placed.select("group", F.col("id").alias("parent"), F.col("key").alias("_pk")),
-                            ["group", "parent"])
-                    .groupBy("group", F.col("child").alias("id")).agg(F.max("_pk").alias("_best")))
-            new = ready.join(best, ["group", "id"]).select(
-                "group", "id", F.lit(level).alias("level"),
-                F.concat(F.array(F.lit(level).cast("long")), F.col("_best"),
-                         F.array(F.col("id").cast("long"))).alias("key"))
-        new = checkpoint(new)
+    new, open_edges = _advance(first, pe)
+    for level in range(1, max_steps + 1):
         if _is_empty(new):
             break
         levels.append(new)
+        best = (pe.join(new.select("group", F.col("id").alias("parent"), F.col("key").alias("_pk")), ["group", "parent"])
+                .groupBy("group", F.col("child").alias("id")).agg(F.max("_pk").alias("_best")))
+        ready = best.join(open_edges.select("group", F.col("child").alias("id")), ["group", "id"], "left_anti")
+        ready = ready.select("group", "id", F.lit(level).alias("level"),
+                             F.concat(F.array(F.lit(level).cast("long")), F.col("_best"),
+                                      F.array(F.col("id").cast("long"))).alias("key"))
+        new, open_edges = _advance(ready, open_edges)
     if levels:
         placed = positions(_union(levels), ["group"], ["key"], name="create_pos")
     else:
@@ -131,6 +131,20 @@ def dependency_order(nodes: DataFrame, parent_edges: DataFrame, max_steps: int =
                       (F.col("_n") + 1 - F.col("create_pos")).cast("int").alias("drop_pos"))
 
 
+def _advance(level_rows: DataFrame, open_edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Checkpoint a newly placed level together with the edges still waiting on an unplaced parent."""
+    still_open = open_edges.join(level_rows.select("group", F.col("id").alias("parent")), ["group", "parent"],
+                                 "left_anti")
+    both = level_rows.select(F.lit(True).alias("_placed"), "group", "id", F.lit(None).cast("bigint").alias("parent"),
+                             "level", "key").unionByName(
+        still_open.select(F.lit(False).alias("_placed"), "group", F.col("child").alias("id"), "parent",
+                          F.lit(None).cast("int").alias("level"), F.lit(None).cast("array<bigint>").alias("key")))
+    both = checkpoint(both)
+    placed = both.filter(F.col("_placed")).select("group", "id", "level", "key")
+    still = both.filter(~F.col("_placed")).select("group", F.col("id").alias("child"), "parent")
+    return placed, still
+
+
 def reach_counts(roots: DataFrame, edges: DataFrame, through: DataFrame) -> DataFrame:
     """Per root: how many ``through`` objects reach it, and the greatest fewest-edge distance."""
     reached = dependents(roots.select(F.col("id").alias("group"), "id"), edges, through)
