@@ -63,6 +63,34 @@ def test_diamond_levels(spark):
     assert got[(1, 4)][0] == 2 and got[(1, 4)][1] == 4
 
 
+@pytest.mark.parametrize("seed", [3, 11])
+def test_random_graphs_match_brute_force(spark, seed):
+    import random
+    rnd = random.Random(seed)
+    group_nodes, edges = {}, []
+    for g in range(1, 5):
+        nodes = rnd.sample(range(1, 200), 30)
+        group_nodes[g] = nodes
+        for i, child in enumerate(nodes):
+            for parent in rnd.sample(nodes[:i] or [child], min(i, rnd.randint(0, 3))):
+                edges.append((g, child, parent))
+        edges.append((g, nodes[5], 999))  # a parent outside the set is ignored
+        edges.append((g, nodes[7], nodes[7]))  # a self edge blocks its node, as a cycle does
+        if g % 2:
+            edges.append((g, nodes[10], nodes[20]))  # may close a cycle
+        edges.append((g, nodes[3], nodes[1]))  # repeated edges count once
+        edges.append((g, nodes[3], nodes[1]))
+    got = spark_order(spark, group_nodes, edges)
+    for g, nodes in group_nodes.items():
+        parents = defaultdict(set)
+        for gg, c, p in edges:
+            if gg == g and p in nodes:
+                parents[c].add(p)
+        level, pos, n = brute_order(nodes, parents)
+        for v in nodes:
+            assert got[(g, v)] == (level.get(v), pos.get(v), None if v not in pos else n + 1 - pos[v]), (g, v)
+
+
 def _snapshot(data_dir):
     con = duckdb.connect()
     return {t: con.execute(f"SELECT * FROM read_parquet('{data_dir}/{t}.parquet')").fetchdf()
