@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shardshift.functions.rules import ingest_rules
 from shardshift.functions.text import utc_text
-from shardshift.operators import layout, transfer
+from shardshift.operators import layout, transfer, verify
 from shardshift.operators.constraints import split_by_rules
 from shardshift.session import fresh_database, session_time_zone
 from shardshift.sources.files import LEDGER_SCHEMA, read_table
@@ -82,6 +82,12 @@ def lookup_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.lookup_by_index(spark, led, index, ["account_id"], ["tenant_id", "entry_id"], [100001])
 
 
+def verify_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account index read back against the ledger: every row once, nothing stale, each in its bucket."""
+    led, index = _indexed_ledger(spark, data_dir)
+    return verify.verify_index(spark, led, index, ["account_id"], ["tenant_id", "entry_id"])
+
+
 def ingest_ledger_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw ledger files validated on the way in: failing rows to a quarantine, the rest bucketed."""
     db = fresh_database(spark, "ingest")

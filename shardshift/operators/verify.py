@@ -168,3 +168,28 @@ def verify_layout(spark: SparkSession, table: str, hash_cols: Sequence[str], buc
         (F.lit(matches) & (F.col("misplaced") == 0)).alias("ok"),
     )
 
+
+
+def verify_index(spark: SparkSession, table: DataFrame | str, index_table: str, cols: Sequence[str],
+                 key: Sequence[str]) -> DataFrame:
+    """One row ``table_rows, index_rows, missing_rows, extra_rows, misplaced, ok`` for a secondary index.
+
+    The index must hold the table's ``(cols, key)`` projection as a multiset
+    (one entry per table row, no stale entry) and be bucketed on ``cols`` with
+    every entry in the bucket its values hash to, since a lookup reads only
+    that bucket.  A missing or unbucketed index fails with NULL ``misplaced``.
+    """
+    df = spark.table(table) if isinstance(table, str) else table
+    proj = [*cols, *key]
+    index = spark.table(index_table) if spark.catalog.tableExists(index_table) else df.select(*proj).limit(0)
+    diff = _diff_sums(row_multiplicities(df.select(*proj), index.select(*proj)))
+    layout = table_layout(spark, index_table)
+    bucketed = layout is not None and layout["buckets"] is not None
+    misplaced = None
+    if bucketed:
+        misplaced = misplaced_rows(spark, index_table, layout["hash_cols"], layout["buckets"]).first()["misplaced"]
+    on_cols = bucketed and [c.lower() for c in layout["hash_cols"]] == [c.lower() for c in cols]
+    return diff.select(
+        F.col("source_rows").alias("table_rows"), F.col("target_rows").alias("index_rows"), "missing_rows",
+        "extra_rows", F.lit(misplaced).cast("long").alias("misplaced"),
+        (F.col("ok") & F.lit(bool(on_cols and misplaced == 0))).alias("ok"))

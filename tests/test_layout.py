@@ -131,3 +131,29 @@ def test_copy_paths_and_empty_source(spark):
     spark.range(7).select(F.col("id").alias("k"), F.lit("old").alias("v")).write.saveAsTable(f"{db}.t")
     assert transfer.reload_table(spark, src, f"{db}.t") == 500
     assert verify.verify_content(src, spark.table(f"{db}.t")).first()["ok"]
+
+
+def test_verify_index_finds_missing_stale_and_unbucketed_entries(spark):
+    db = fresh_database(spark, "t_vindex")
+    rows = [(1, 10, 100), (1, 10, 100), (2, None, 101), (None, 11, 102), (3, 12, 103), (3, 12, 104)]
+    table = spark.createDataFrame(rows, "account_id int, tenant_id int, entry_id int")
+    args = (["account_id"], ["tenant_id", "entry_id"])
+
+    def check(index_rows, name, **kw):
+        src = spark.createDataFrame(index_rows, table.schema)
+        layout.build_index(spark, src, f"{db}.{name}", *args, buckets=3, **kw)
+        return verify.verify_index(spark, table, f"{db}.{name}", *args).first().asDict()
+
+    good = check(rows, "good")
+    assert good == {"table_rows": 6, "index_rows": 6, "missing_rows": 0, "extra_rows": 0, "misplaced": 0,
+                    "ok": True}
+    missing = check(rows[1:], "one_short")
+    assert (missing["missing_rows"], missing["extra_rows"], missing["ok"]) == (1, 0, False)
+    stale = check(rows + [(9, 19, 999)], "stale")
+    assert (stale["missing_rows"], stale["extra_rows"], stale["ok"]) == (0, 1, False)
+    table.write.format("parquet").bucketBy(3, "entry_id").saveAsTable(f"{db}.wrong_cols")
+    wrong = verify.verify_index(spark, table, f"{db}.wrong_cols", *args).first()
+    assert wrong["missing_rows"] == 0 and wrong["misplaced"] == 0 and not wrong["ok"]
+    absent = verify.verify_index(spark, table, f"{db}.absent", *args).first()
+    assert absent["index_rows"] == 0 and absent["missing_rows"] == 6 and absent["misplaced"] is None
+    assert not absent["ok"]
