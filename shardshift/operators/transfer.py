@@ -58,7 +58,7 @@ def copy_table(spark: SparkSession, source: DataFrame, target: str, key: Sequenc
             tagged = source.withColumn("_slice", slice_expr(list(key), n, hasher))
             sliced = tagged.hint("rebalance", n, "_slice").drop("_slice")
         else:
-            sliced = source.repartition(n)
+            sliced = source.hint("rebalance", n)
         sliced.write.format("parquet").saveAsTable(target)
     copied = spark.table(target).count()
     return {"rows": rows, "method": method, "copied": copied}

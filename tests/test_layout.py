@@ -128,6 +128,10 @@ def test_copy_paths_and_empty_source(spark):
     c = transfer.copy_table(spark, src, f"{db}.c", ["k"], n=4, threshold=100)
     assert c == {"rows": 500, "method": "copy", "copied": 500}
     assert verify.verify_content(src, spark.table(f"{db}.c")).first()["ok"]
+    repeated = src.unionByName(src.limit(50)).unionByName(spark.createDataFrame([(None, None)], "k bigint, v string"))
+    nk = transfer.copy_table(spark, repeated, f"{db}.nk", None, n=3, threshold=100)
+    assert nk == {"rows": 551, "method": "copy", "copied": 551}
+    assert verify.verify_content(repeated, spark.table(f"{db}.nk")).first()["ok"]
     spark.range(7).select(F.col("id").alias("k"), F.lit("old").alias("v")).write.saveAsTable(f"{db}.t")
     assert transfer.reload_table(spark, src, f"{db}.t") == 500
     assert verify.verify_content(src, spark.table(f"{db}.t")).first()["ok"]
