@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shardshift.jobs import catalog as catalog_jobs
 from shardshift.operators import catalog as cat
+from shardshift.operators.slices import slice_plan
 from shardshift.plans.snapshot import apply_rollback, rollback_actions
 from shardshift.session import checkpoint, fresh_database
 from shardshift.sources.files import read_table
@@ -36,6 +37,24 @@ def plan_migration(spark: SparkSession, data_dir: str) -> DataFrame:
                       views.alias("dependent_views"), will.alias("will_analyze"))
 
 
+def copy_plan_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per eligible target of each batch: its copy method and the rows each copy slice should get.
+
+    Rows come from the catalog estimate of the object whose rows are copied
+    (the table, or its backup when resuming), slices from the greatest number
+    of copy workers its requests ask for (4 when unset), so slices can be sized
+    before any data is read.  A never-analyzed object gets one row with NULL
+    method, slice and rows: it must be counted first.
+    """
+    requests = read_table(spark, data_dir, "migration_requests")
+    relations = read_table(spark, data_dir, "relations")
+    elig = cat.eligibility(requests, relations).filter("eligible")
+    est = relations.select(F.col("rel_id").alias("source_rel_id"), "row_estimate")
+    tables = elig.join(est, "source_rel_id", "left").select(
+        *cat.TARGET, "source_rel_id", "row_estimate", F.col("requested_workers").alias("slices"))
+    return slice_plan(tables, "row_estimate", "slices")
+
+
 def rollback_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore every in-flight requested table in a new version of the catalog snapshot.
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardshift.functions.naming import BACKUP_SUFFIX, backup_name_col, request_target
+from shardshift.operators.transfer import DEFAULT_SLICES
 
 DATA_KINDS = ("table", "partitioned", "partition")
 MIGRATABLE_KINDS = ("table", "partition")
@@ -102,6 +103,7 @@ def request_targets(requests: DataFrame) -> DataFrame:
     return t.groupBy(*TARGET).agg(
         F.count(F.lit(1)).cast("long").alias("requests"),
         F.max(F.coalesce("shards", F.lit(1))).cast("int").alias("requested_shards"),
+        F.max(F.coalesce("copy_workers", F.lit(DEFAULT_SLICES))).cast("int").alias("requested_workers"),
         F.bool_and("analyze").alias("option_on"),
         F.bool_or("execute").alias("execute"),
     )
@@ -185,7 +187,7 @@ def eligibility(requests: DataFrame, relations: DataFrame) -> DataFrame:
                     .when(F.col("reason") == "resume", F.col("b_has_stats")))
     return out.select(*TARGET, "reason", F.col("reason").isin("colocated", "resume").alias("eligible"),
                       source.alias("source_rel_id"), source_stats.alias("source_has_stats"),
-                      "option_on", "requests", "requested_shards", "state", "action",
+                      "option_on", "requests", "requested_shards", "requested_workers", "state", "action",
                       F.col("t_id").alias("rel_id"), F.col("t_has_stats").alias("has_stats"),
                       F.col("t_tablets").alias("tablets"), F.col("b_id").alias("backup_rel_id"))
 

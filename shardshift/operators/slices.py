@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardshift.functions.hashing import slice_expr
+from shardshift.operators.transfer import COPY_THRESHOLD, copy_method_col
 
 
 def hash_slice(df: DataFrame, key: str | Sequence[str], n: int, only: int | None = None,
@@ -80,3 +81,27 @@ def top_keys(df: DataFrame, key: str, k: int = 10) -> DataFrame:
     return ranked.select(
         F.col("rank").cast("int"), F.col(key), F.col("rows").cast("long"),
         (F.col("rows") / total).cast("double").alias("share"))
+
+
+def slice_plan(tables: DataFrame, rows_col: str, slices_col: str, threshold: int = COPY_THRESHOLD) -> DataFrame:
+    """Per table row: the copy method and the rows each copy slice should receive.
+
+    ``rows_col`` is a row count or estimate, ``slices_col`` the requested slice
+    count.  ``copy`` spreads the rows evenly over the slices (``rows div n``,
+    plus one for the first ``rows mod n``); ``insert`` puts every row in one
+    slice; ``skip`` has one empty slice.  A table whose rows are unknown (NULL
+    or negative) or with fewer than one slice keeps one row with NULL method,
+    slice and rows.  Adds ``method``, ``slice`` and ``expected_rows``.
+    """
+    rows = F.col(rows_col)
+    n = F.col(slices_col)
+    known = rows.isNotNull() & (rows >= 0) & n.isNotNull() & (n >= 1)
+    method = F.when(known, copy_method_col(rows, threshold))
+    count = F.when(method == "copy", n).otherwise(F.lit(1))
+    ids = F.when(known, F.sequence(F.lit(0), count - 1)).otherwise(F.array(F.lit(None).cast("int")))
+    out = tables.withColumn("method", method).withColumn("slice", F.explode(ids))
+    s = F.col("slice")
+    even = F.floor(rows / n) + F.when(s < rows % n, F.lit(1)).otherwise(F.lit(0))
+    expected = (F.when(F.col("method") == "copy", even).when(F.col("method") == "insert", rows)
+                .when(F.col("method") == "skip", F.lit(0)))
+    return out.withColumn("slice", s.cast("int")).withColumn("expected_rows", expected.cast("long"))

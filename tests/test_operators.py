@@ -210,3 +210,51 @@ def test_refresh_stats_respects_flags(spark):
     rep = {r["column_name"]: r for r in stats.refresh_stats(spark, f"{db}.t", had_stats=True).collect()}
     assert rep["d"]["min_value"] == "1.50" and rep["d"]["nulls"] == 1 and rep["s"]["min_value"] == "a"
     assert stats.has_statistics(spark, f"{db}.t")
+
+
+def test_slice_plan_methods_and_even_split(spark):
+    rows = [("a", 100_003, 4), ("b", 99_999, 4), ("c", 0, 4), ("d", -1, 4), ("e", None, 4), ("f", 100_000, 0),
+            ("g", 100_000, 1), ("h", 250_000, None)]
+    got = slices.slice_plan(spark.createDataFrame(rows, "t string, est bigint, n int"), "est", "n").collect()
+    by = {}
+    for r in got:
+        by.setdefault(r["t"], []).append((r["method"], r["slice"], r["expected_rows"]))
+    assert sorted(by["a"]) == [("copy", 0, 25_001), ("copy", 1, 25_001), ("copy", 2, 25_001), ("copy", 3, 25_000)]
+    assert by["b"] == [("insert", 0, 99_999)]
+    assert by["c"] == [("skip", 0, 0)]
+    for t in ("d", "e", "f", "h"):
+        assert by[t] == [(None, None, None)], t
+    assert by["g"] == [("copy", 0, 100_000)]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_copy_plan_by_slice_covers_eligible_targets(spark, dataset):
+    import duckdb
+    from shardshift.jobs import catalog as catalog_jobs
+    from shardshift.jobs import plan
+    from tests.conftest import data_root
+    data_dir = f"{data_root()}/{dataset}"
+    est = dict(duckdb.connect().execute(
+        f"SELECT rel_id, row_estimate FROM read_parquet('{data_dir}/relations.parquet')").fetchall())
+    target = ("batch_id", "db_name", "schema_name", "rel_name")
+    eligible = {tuple(r[c] for c in target): r["source_rel_id"]
+                for r in catalog_jobs.eligibility_check(spark, data_dir).collect() if r["eligible"]}
+    groups = {}
+    for r in plan.copy_plan_by_slice(spark, data_dir).collect():
+        groups.setdefault(tuple(r[c] for c in target), []).append(r)
+    assert set(groups) == set(eligible)
+    for key, rs in groups.items():
+        first = rs[0]
+        assert first["source_rel_id"] == eligible[key] and first["row_estimate"] == est.get(eligible[key])
+        e, n = first["row_estimate"], first["slices"]
+        parts = sorted((r["slice"], r["expected_rows"]) for r in rs)
+        if e is None or e < 0 or n is None or n < 1:
+            assert [(r["method"], r["slice"], r["expected_rows"]) for r in rs] == [(None, None, None)]
+        elif e == 0:
+            assert [(r["method"], r["slice"], r["expected_rows"]) for r in rs] == [("skip", 0, 0)]
+        elif e < 100_000:
+            assert [(r["method"], r["slice"], r["expected_rows"]) for r in rs] == [("insert", 0, e)]
+        else:
+            assert {r["method"] for r in rs} == {"copy"} and [s for s, _ in parts] == list(range(n))
+            sizes = [x for _, x in parts]
+            assert sum(sizes) == e and sizes == sorted(sizes, reverse=True) and sizes[0] - sizes[-1] <= 1
