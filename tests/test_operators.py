@@ -258,3 +258,26 @@ def test_copy_plan_by_slice_covers_eligible_targets(spark, dataset):
             assert {r["method"] for r in rs} == {"copy"} and [s for s, _ in parts] == list(range(n))
             sizes = [x for _, x in parts]
             assert sum(sizes) == e and sizes == sorted(sizes, reverse=True) and sizes[0] - sizes[-1] <= 1
+
+
+def test_slice_plan_random_tables_match_arithmetic(spark):
+    import random
+    rnd = random.Random(7)
+    rows = []
+    for i in range(300):
+        est = rnd.choice([None, -1, 0, rnd.randint(1, 99_999), 100_000, rnd.randint(100_001, 10**9)])
+        n = rnd.choice([None, 0, 1, 2, 3, 4, 7, 16])
+        rows.append((i, est, n))
+    got = {}
+    for r in slices.slice_plan(spark.createDataFrame(rows, "t int, est bigint, n int"), "est", "n").collect():
+        got.setdefault(r["t"], []).append((r["method"], r["slice"], r["expected_rows"]))
+    for t, est, n in rows:
+        if est is None or est < 0 or n is None or n < 1:
+            want = [(None, None, None)]
+        elif est == 0:
+            want = [("skip", 0, 0)]
+        elif est < 100_000:
+            want = [("insert", 0, est)]
+        else:
+            want = [("copy", s, est // n + (1 if s < est % n else 0)) for s in range(n)]
+        assert sorted(got[t], key=lambda x: (x[1] is None, x[1])) == want, (t, est, n)
