@@ -143,12 +143,13 @@ def latest_entry_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_copy_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact row counts of the ledger and its partial copy."""
-    return verify.verify_counts(spark, _t(spark, data_dir, "ledger_entries"), _t(spark, data_dir, "ledger_loaded"))
+    return verify.verify_copy(spark, _t(spark, data_dir, "ledger_entries"), _t(spark, data_dir, "ledger_loaded"))
 
 
 def verify_copy_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and extra rows of the partial copy, as multisets."""
-    return verify.verify_content(_t(spark, data_dir, "ledger_entries"), _t(spark, data_dir, "ledger_loaded"))
+    return verify.verify_copy(spark, _t(spark, data_dir, "ledger_entries"), _t(spark, data_dir, "ledger_loaded"),
+                              content=True)
 
 
 def slice_verify(spark: SparkSession, data_dir: str) -> DataFrame:

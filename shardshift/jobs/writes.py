@@ -54,7 +54,7 @@ def relayout_partitioned_ledger(spark: SparkSession, data_dir: str) -> DataFrame
     spec = TableSpec("ledger_entries", hash_cols=("tenant_id",), buckets=4, sort_cols=("entry_id",),
                      partition_by=("month",))
     led = read_table(spark, data_dir, "ledger_entries").withColumn("month", month_col(spark))
-    staged = layout.relayout(led, f"{db}.ledger_entries__stage", spec)
+    staged = layout.relayout_partitioned(led, f"{db}.ledger_entries__stage", spec)
     final = f"{db}.ledger_entries"
     spark.sql(f"ALTER TABLE {staged} RENAME TO {final}")
     layout.repair_partitions(spark, final)

@@ -61,6 +61,21 @@ def relayout(df: DataFrame, table: str, spec: TableSpec, mode: str = "overwrite"
     return table
 
 
+def relayout_partitioned(df: DataFrame, table: str, spec: TableSpec, mode: str = "overwrite",
+                         properties: dict[str, str] | None = None) -> str:
+    """``relayout`` of a partitioned table: the partitioning is kept and every partition gets the bucket layout.
+
+    Refuses a spec without partition columns, or naming columns the data
+    lacks, instead of writing an unpartitioned table.
+    """
+    if not spec.partition_by:
+        raise ValueError(f"{table}: the spec names no partition columns")
+    missing = [c for c in spec.partition_by if c not in df.columns]
+    if missing:
+        raise ValueError(f"{table}: partition columns {missing} are not in the data")
+    return relayout(df, table, spec, mode, properties)
+
+
 def set_properties(spark: SparkSession, table: str, properties: dict[str, str]) -> None:
     if not properties:
         return

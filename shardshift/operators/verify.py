@@ -67,6 +67,15 @@ def verify_content(source: DataFrame, target: DataFrame) -> DataFrame:
     return _diff_sums(row_multiplicities(source, target))
 
 
+def verify_copy(spark: SparkSession, source: DataFrame, target: DataFrame, content: bool = False) -> DataFrame:
+    """Exact row counts of a copy must match; with ``content`` the rows are also compared as multisets.
+
+    Without ``content``: ``source_rows, target_rows, ok``.  With it:
+    ``source_rows, target_rows, missing_rows, extra_rows, ok``.
+    """
+    return verify_content(source, target) if content else verify_counts(spark, source, target)
+
+
 def _zero(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
 

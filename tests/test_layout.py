@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from shardshift.functions.hashing import file_bucket_id
@@ -161,3 +163,28 @@ def test_verify_index_finds_missing_stale_and_unbucketed_entries(spark):
     absent = verify.verify_index(spark, table, f"{db}.absent", *args).first()
     assert absent["index_rows"] == 0 and absent["missing_rows"] == 6 and absent["misplaced"] is None
     assert not absent["ok"]
+
+
+def test_relayout_partitioned_keeps_partitions_and_refuses_bad_specs(spark):
+    db = fresh_database(spark, "t_relp")
+    rows = [(i, i % 3, f"2026-0{1 + i % 2}") for i in range(40)] + [(40, None, "2026-01"), (41, 1, None)]
+    df = spark.createDataFrame(rows, "id int, t int, month string")
+    spec = TableSpec("p", key=("t", "id"), buckets=3, partition_by=("month",))
+    table = layout.relayout_partitioned(df, f"{db}.p", spec)
+    assert verify.table_layout(spark, table)["partition_cols"] == ["month"]
+    got = {r["month"]: r["rows"] for r in layout.rows_per_partition(spark, table, "month").collect()}
+    assert got == {"2026-01": 21, "2026-02": 20, None: 1}
+    assert verify.verify_copy(spark, df, spark.table(table), content=True).first()["ok"]
+    with pytest.raises(ValueError):
+        layout.relayout_partitioned(df, f"{db}.q", TableSpec("q", key=("id",), buckets=2))
+    with pytest.raises(ValueError):
+        layout.relayout_partitioned(df, f"{db}.q", TableSpec("q", key=("id",), buckets=2, partition_by=("day",)))
+
+
+def test_verify_copy_counts_then_content(spark):
+    src = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "k int, v string")
+    swapped = spark.createDataFrame([(1, "a"), (2, None), (2, None)], "k int, v string")
+    counts = verify.verify_copy(spark, src, swapped).first().asDict()
+    assert counts == {"source_rows": 3, "target_rows": 3, "ok": True}
+    content = verify.verify_copy(spark, src, swapped, content=True).first()
+    assert (content["missing_rows"], content["extra_rows"], content["ok"]) == (1, 1, False)
