@@ -81,6 +81,9 @@ def _sketch_input(c, dtype):
         return F.unix_micros(c)
     if isinstance(dtype, T.DateType):
         return F.unix_date(c).cast("long")
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        # -0.0 and 0.0 are one value to Spark's distinct count; their texts differ
+        c = F.when(c == 0, F.lit(0.0).cast(dtype)).otherwise(c)
     return F.concat(F.lit("v"), c.cast("string"))
 
 

@@ -181,10 +181,13 @@ def test_approx_profile_odd_values(spark, odd):
     import datetime as dt
     from shardshift.sources.files import read_table
     rows = [("", "A", None, dt.datetime(2024, 1, 1), 1.5), (" ", "a", None, dt.datetime(2024, 1, 1, 0, 0, 1), -0.5),
-            ("x", "a ", None, None, None), ("", None, None, dt.datetime(2024, 1, 1), 1.5)]
+            ("x", "a ", None, None, 0.0), ("", None, None, dt.datetime(2024, 1, 1), -0.0),
+            ("y", "A", None, None, float("nan")), ("z", "A", None, None, float("nan"))]
     df = spark.createDataFrame(rows, "s string, t string, n bigint, ts timestamp, d double")
     got = {r["column_name"]: r["ndv_approx"] for r in stats.approx_profile(df).collect()}
-    assert got == {"s": 3.0, "t": 3.0, "n": 0.0, "ts": 2.0, "d": 2.0}
+    exact = {r["column_name"]: r["ndv"] for r in stats.column_profile(df).collect()}
+    assert got == {"s": 5.0, "t": 3.0, "n": 0.0, "ts": 2.0, "d": 4.0}
+    assert got == {c: float(n) for c, n in exact.items()}
     led = read_table(spark, odd, "ledger_entries")
     exact = {r["column_name"]: r["ndv"] for r in stats.column_profile(led).collect()}
     approx = {r["column_name"]: r["ndv_approx"] for r in stats.approx_profile(led).collect()}
