@@ -113,6 +113,9 @@ def split_points(df: DataFrame, col: str, ranges: int, accuracy: int = 20_000) -
         (F.col("_i") + 1).cast("int").alias("split"), F.col("value").cast("long").alias("value"))
 
 
+_NAN = float("nan")
+
+
 def _heavy_hitters(capacity: int, key: str):
     """Per partition, a Misra-Gries summary of ``capacity`` counters over Arrow batches.
 
@@ -121,13 +124,17 @@ def _heavy_hitters(capacity: int, key: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict = {}
         for pdf in batches:
-            vc = pdf[key].dropna().value_counts()
+            vc = pdf[key].value_counts(dropna=False)
             for k, v in vc.items():
+                k = _NAN if k != k else k  # every NaN is one value, as in Spark
                 counts[k] = counts.get(k, 0) + int(v)
             if len(counts) > capacity:
                 cut = sorted(counts.values(), reverse=True)[capacity]
                 counts = {k: v - cut for k, v in counts.items() if v > cut}
-        yield pd.DataFrame({key: list(counts.keys()), "_c": list(counts.values())}, columns=[key, "_c"])
+        # Arrow would turn a NaN key into NULL, so NaN travels as a flag
+        nan = [k is _NAN for k in counts]
+        keys = [None if n else k for k, n in zip(counts, nan)]
+        yield pd.DataFrame({key: keys, "_nan": nan, "_c": list(counts.values())}, columns=[key, "_nan", "_c"])
     return run
 
 
@@ -144,8 +151,13 @@ def hot_keys(df: DataFrame, key: str, min_share: float, capacity: int = 200) ->
     parts = df.rdd.getNumPartitions()
     if capacity * parts > 1_000_000:
         capacity = max(1, 1_000_000 // parts)
-    cand = df.select(key).mapInPandas(_heavy_hitters(capacity, key), f"{key} {key_type}, _c long")
-    cand = cand.select(key).distinct()
+    # NULL keys stay out of the summaries: a batch holding one would turn 64-bit ids into doubles
+    keys = df.select(key).filter(F.col(key).isNotNull())
+    cand = keys.mapInPandas(_heavy_hitters(capacity, key), f"{key} {key_type}, _nan boolean, _c long")
+    value = F.col(key)
+    if isinstance(df.schema[key].dataType, (T.FloatType, T.DoubleType)):
+        value = F.when(F.col("_nan"), F.lit(float("nan")).cast(key_type)).otherwise(value)
+    cand = cand.select(value.alias(key)).filter(F.col(key).isNotNull()).distinct()
     total = df.select(F.count(F.lit(1))).scalar()
     counted = df.select(key).join(F.broadcast(cand), key, "left_semi").groupBy(key).agg(
         F.count(F.lit(1)).cast("long").alias("est_rows"))

@@ -203,6 +203,17 @@ def test_hot_keys_survive_many_partitions(spark):
     assert hot == {-1: 10_000}
 
 
+def test_hot_keys_exact_for_large_ids_beside_nulls_and_nan(spark):
+    big = 2**60 + 1  # above 2**53, where a double cannot hold every integer
+    ids = [(big,)] * 40 + [(None,)] * 30 + [(2**60 + 3 + i,) for i in range(30)]
+    hot = {r["k"]: r["est_rows"] for r in stats.hot_keys(
+        spark.createDataFrame(ids, "k bigint").repartition(3), "k", 0.3).collect()}
+    assert hot == {big: 40}
+    floats = [(float("nan"),)] * 35 + [(None,)] * 35 + [(0.5 * i,) for i in range(30)]
+    hot = list(stats.hot_keys(spark.createDataFrame(floats, "k double").repartition(3), "k", 0.3).collect())
+    assert len(hot) == 1 and hot[0]["k"] != hot[0]["k"] and hot[0]["est_rows"] == 35
+
+
 def test_refresh_stats_respects_flags(spark):
     from shardshift.session import fresh_database
     db = fresh_database(spark, "t_stats")
