@@ -40,8 +40,9 @@ def slice_balance(df: DataFrame, key: str | Sequence[str], n: int, hasher: str =
     """Actual rows per slice against an even split: ``total div n``, plus 1 for the first ``total mod n``."""
     counts = slice_counts(df, key, n, hasher)
     total = F.sum("rows").over(Window.partitionBy(F.lit(0)))  # n rows only
-    even = (F.floor(total / n) + F.when(F.col("slice") < total % n, 1).otherwise(0)).cast("long")
-    return counts.select("slice", "rows", even.alias("expected_rows")).orderBy("slice")
+    counts = counts.withColumn("_total", total.cast("long"))
+    even = F.expr(f"_total div {int(n)}") + F.when(F.col("slice") < F.col("_total") % n, 1).otherwise(0)
+    return counts.select("slice", "rows", even.cast("long").alias("expected_rows")).orderBy("slice")
 
 
 def slice_skew(df: DataFrame, key: str | Sequence[str], counts_n: Sequence[int], table_name: str,
@@ -101,7 +102,7 @@ def slice_plan(tables: DataFrame, rows_col: str, slices_col: str, threshold: int
     ids = F.when(known, F.sequence(F.lit(0), count - 1)).otherwise(F.array(F.lit(None).cast("int")))
     out = tables.withColumn("method", method).withColumn("slice", F.explode(ids))
     s = F.col("slice")
-    even = F.floor(rows / n) + F.when(s < rows % n, F.lit(1)).otherwise(F.lit(0))
+    even = F.expr(f"`{rows_col}` div `{slices_col}`") + F.when(s < rows % n, F.lit(1)).otherwise(F.lit(0))
     expected = (F.when(F.col("method") == "copy", even).when(F.col("method") == "insert", rows)
                 .when(F.col("method") == "skip", F.lit(0)))
     return out.withColumn("slice", s.cast("int")).withColumn("expected_rows", expected.cast("long"))

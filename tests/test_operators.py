@@ -228,7 +228,7 @@ def test_refresh_stats_respects_flags(spark):
 
 def test_slice_plan_methods_and_even_split(spark):
     rows = [("a", 100_003, 4), ("b", 99_999, 4), ("c", 0, 4), ("d", -1, 4), ("e", None, 4), ("f", 100_000, 0),
-            ("g", 100_000, 1), ("h", 250_000, None)]
+            ("g", 100_000, 1), ("h", 250_000, None), ("i", 2**60 + 7, 4)]
     got = slices.slice_plan(spark.createDataFrame(rows, "t string, est bigint, n int"), "est", "n").collect()
     by = {}
     for r in got:
@@ -239,6 +239,7 @@ def test_slice_plan_methods_and_even_split(spark):
     for t in ("d", "e", "f", "h"):
         assert by[t] == [(None, None, None)], t
     assert by["g"] == [("copy", 0, 100_000)]
+    assert sorted(by["i"]) == [("copy", s, 2**58 + (2 if s < 3 else 1)) for s in range(4)]
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
