@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardshift.llm import anomaly_rules, archives, languages, licenses, mixing, quality_trees, token_files
+from shardshift.llm import anomaly_rules, archives, languages, licenses, mixing, quality_trees, repeated_passages, similar_sets, token_files
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,3 +60,15 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every document, learned from the labels of two folds of three; the other is ``held_out``."""
     scored = quality_trees.quality_scores(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), f"{fold(3)} != 1")
     return scored.select("doc_id", F.coalesce(F.expr(f"{fold(3)} = 1"), F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once passages of 35 words that occur elsewhere are removed."""
+    cut = repeated_passages.remove_repeats(table(spark, data_dir, "documents"), window=35)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    found = similar_sets.similar_documents(table(spark, data_dir, "documents"), words=3, percent=90)
+    return found.select("doc_id", "n_shingles", "component_id")
