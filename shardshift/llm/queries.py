@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardshift.llm import anomaly_rules, archives, languages, licenses, mixing, quality_trees, repeated_passages, similar_sets, token_files
+from shardshift.llm import anomaly_rules, archives, decontamination, languages, licenses, mixing, quality_trees, repeated_passages, similar_sets, token_files
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,3 +72,10 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     found = similar_sets.similar_documents(table(spark, data_dir, "documents"), words=3, percent=90)
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of every document that lie in ten-word passages of the benchmark, and the items they are from."""
+    found = decontamination.find_passages(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardshift.llm.components import connected_components
-from shardshift.llm.frames import map_arrow, row_key, stored, text_bytes
+from shardshift.llm.frames import map_arrow, row_key, spare_names, stored, text_bytes, word_count
 from shardshift.llm.hashing import mixed, run_hashes
 from shardshift.llm.shared_hashes import shared_hashes
 
@@ -175,14 +175,14 @@ def node_components(docs: DataFrame, nodes: DataFrame, words: int, percent: int,
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, key, n_shingles, component_id`` for every row of ``docs (doc_id, text)``.
+    """``doc_id, key, n_shingles, component_id, group`` for every row of ``docs (doc_id, text)``.
 
     Words lie between blanks, with A-Z in lower case.  A document's set holds
     its distinct runs of ``words`` words, or all its words as one run if it has
     fewer.  Documents are linked if the sets' Jaccard similarity is at least
     ``percent`` percent, and ``component_id`` is the least ``doc_id`` that links
-    reach.  Documents without words are linked with nothing and have their own
-    ``doc_id``.  ``key`` is the row's ``row_key()``; repeated rows are equal sets.
+    reach; ``group`` is a key that they share.  Documents without words are
+    linked with nothing, have their own ``doc_id`` and no ``group``.  ``key`` is the row's ``row_key()``; repeated rows are equal sets.
     """
     found = stored(describe(docs, words), "sets-of-documents")
     nodes = stored(found.filter("node is not null").groupBy("node").agg(
@@ -191,5 +191,18 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     roots = node_components(docs, nodes.drop("least"), words, percent, total * 7 * (100 - percent) // 200)
     placed = nodes.join(roots, "node", "left").select("node", "least", F.coalesce("root", "node").alias("root"))
     least = placed.groupBy("root").agg(F.min("least").alias("component_id"))
-    answer = placed.join(least, "root").select("node", "component_id")
-    return found.join(answer, "node", "left").select("doc_id", "key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    answer = placed.join(least, "root").select("node", "component_id", F.col("root").alias("group"))
+    return found.join(answer, "node", "left").select("doc_id", "key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "group")
+
+
+def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` without near copies: of each group the row with the least ``doc_id`` stays, columns unchanged.
+
+    Repeated rows are one; documents without words all stay.
+    """
+    found = similar_documents(docs, words, percent)
+    stays = found.filter("group is not null").groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("kept_key"))
+    (kept_key,) = spare_names(docs, "kept_key")
+    keys = stays.select(F.col("kept_key").alias(kept_key))
+    rows = docs.join(keys, row_key() == keys[kept_key]).dropDuplicates([kept_key]).select(*docs.columns)
+    return rows.union(docs.filter(word_count(F.col("text")) == 0))
