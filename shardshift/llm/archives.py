@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardshift.llm.frames import arrow_schema, record_batch, shared_folder, small_side, stored
+from shardshift.llm.frames import arrow_schema, record_batch, shared_folder, small_side, spread, stored
 from shardshift.session import new_folder
 
 #: Zstandard magic numbers: the skippable frame that holds the seek table, and the end of that table.
@@ -190,7 +190,7 @@ def read_archives(index: DataFrame, folder: str, with_payload: bool = True) -> D
                             r["payload"] = None
                 yield record_batch({f.name: [r[f.name] for r in records] for f in types}, types)
 
-    return frames.mapInArrow(read, RECORD_COLUMNS)
+    return spread(frames, 64).mapInArrow(read, RECORD_COLUMNS)
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:

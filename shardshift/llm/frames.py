@@ -54,6 +54,13 @@ def small_side(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def spread(df: DataFrame, rows_per_task: int = 1) -> DataFrame:
+    """Deal the short rows of a stored table, each of which stands for much work, out to many tasks."""
+    rows = df.count()
+    least = min(rows, df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(max(1, least, -(-rows // rows_per_task)))
+
+
 def map_arrow(df: DataFrame, step: Callable[[pa.RecordBatch], dict[str, object]], schema: str) -> DataFrame:
     """Apply ``step`` to each Arrow batch of ``df``; it returns the columns of ``schema`` by name."""
     types = arrow_schema(df, schema)

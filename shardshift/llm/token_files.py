@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shardshift.llm.frames import arrow_schema, record_batch, row_key, shared_folder, stored
+from shardshift.llm.frames import arrow_schema, record_batch, row_key, shared_folder, spread, stored
 from shardshift.session import new_folder
 
 MAGIC = b"TOKFILE1"
@@ -109,7 +109,7 @@ class PieceEncoder:
     #: A blank that white space follows, or that ends the text, belongs to a longer run and is no place to cut.
     RUN = re.compile(r" (?=\s|$)")
 
-    def __init__(self, path: str, max_pieces: int = 1_000_000):
+    def __init__(self, path: str, max_pieces: int = 1_500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -216,7 +216,7 @@ def read_tokens(files: DataFrame, folder: str, with_ids: bool = True) -> DataFra
                 ids = [tokens[a:b].astype(np.int32) for a, b in zip(begins, ends)] if with_ids else [None] * len(counts)
                 yield record_batch({"doc_id": doc_ids, "start": start + begins, "n_tokens": counts.astype(np.int64), "ids_crc32": sums, "ids": ids}, types)
 
-    return placed.repartition("file").mapInArrow(read, schema)
+    return spread(placed, 4).mapInArrow(read, schema)
 
 
 def tokenize_documents(docs: DataFrame, tokenizer: str, end_id: int = 2) -> DataFrame:
