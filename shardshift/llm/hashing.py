@@ -1,28 +1,17 @@
-"""Hashes of words and of every run of ``k`` words in a text."""
+"""Hashes of words and of every run of ``k`` words in a text, computed for all places of a text at once."""
 
 from __future__ import annotations
 
 import numpy as np
-import xxhash
 
-#: Base of the rolling hash; odd, so that it has an inverse modulo 2**64.
+#: Base of the rolling hashes; odd, so that it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
+#: A random number for each byte, and which bytes separate words.
+BYTES = np.random.default_rng(11).integers(1, 1 << 64, 256, np.uint64)
+BLANK = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered up to ``limit`` words."""
-
-    limit = 1_000_000
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        self[word] = found = xxhash.xxh3_64_intdigest(word)
-        return found
-
-
-WORDS = WordHashes()
 POWERS = {BASE: np.ones(1, np.uint64), INVERSE: np.ones(1, np.uint64)}
 
 
@@ -41,16 +30,27 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def run_hashes(words: list[bytes], k: int) -> np.ndarray:
-    """Rabin-Karp hashes of all runs of ``k`` words, by position; none if there are fewer words.
+def stretch_hashes(values: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+    """Rabin-Karp hashes of the stretches ``values[start:end]``.
 
-    A run's hash is the difference of two prefix sums of ``hash(word) * BASE**i``,
-    moved back by the power of its start, all modulo 2**64.
+    A hash is the difference of two prefix sums of ``value * BASE**i``, moved
+    back by the power of its start, all modulo 2**64.
     """
-    n = len(words)
-    if n < k:
-        return np.zeros(0, np.uint64)
-    hashes = np.fromiter(map(WORDS.__getitem__, words), np.uint64, n)
+    n = len(values)
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(hashes * powers(BASE, n), out=sums[1:])
-    return mixed((sums[k:] - sums[:-k]) * powers(INVERSE, n - k + 1))
+    np.cumsum(values * powers(BASE, n), out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * powers(INVERSE, n + 1)[starts])
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word of a text, in order; the words are those of ``text.split()``."""
+    codes = np.frombuffer(text, np.uint8)
+    borders = np.flatnonzero(np.diff(BLANK[codes], prepend=True, append=True))
+    return stretch_hashes(BYTES[codes], borders[::2], borders[1::2])
+
+
+def run_hashes(words: np.ndarray, k: int) -> np.ndarray:
+    """Hashes of all runs of ``k`` of the given word hashes, by position; none if there are fewer words."""
+    if len(words) < k:
+        return np.zeros(0, np.uint64)
+    return stretch_hashes(words, slice(0, len(words) - k + 1), slice(k, None))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardshift.llm.frames import arrow_schema, record_batch, row_key, text_bytes
-from shardshift.llm.hashing import run_hashes
+from shardshift.llm.hashing import run_hashes, word_hashes
 from shardshift.llm.shared_hashes import shared_hashes
 
 def repeated_starts(docs: DataFrame, window: int) -> DataFrame:
@@ -27,7 +27,7 @@ def repeated_starts(docs: DataFrame, window: int) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     def runs(key: int, text: bytes) -> tuple[int, np.ndarray]:
-        return key, run_hashes(text.split(), window)
+        return key, run_hashes(word_hashes(text), window)
 
     # a word takes about six bytes
     found = shared_hashes(docs.select(row_key().alias("key"), "text"), runs, size // 6)

@@ -1,8 +1,10 @@
 """Find the hashes that several items of a corpus share.
 
-Reading tasks send their items' hashes in packed arrays to the task that owns a
-range of hash values.  It counts them and answers with the places of those found
-twice.  A packed hash takes about ten bytes on its way, a fraction of a row's.
+Reading tasks collect the hashes of many items in a block and send them, in
+packed arrays, to the tasks that own the ranges of hash values.  Those count
+them and answer each block with the places of the ones found twice, and the
+answers to a block are put together by item.  A packed hash takes about ten
+bytes on its way, a fraction of a row's.
 
 A hash found twice by the task that reads it is settled there and sent once, so
 one that a third of all items share loads no single task.  Hashes travel with 56
@@ -21,12 +23,13 @@ from pyspark.sql import DataFrame
 from shardshift.llm.frames import arrow_schema, record_batch, text_bytes
 
 #: Hashes that one range holds on average: what a task counts at a time.
-RANGE_HASHES = 2_000_000
+RANGE_HASHES = 1_000_000
 
 #: Hashes that a reading task collects before it packs them.
 BLOCK_HASHES = 1_000_000
 
-PACKED = "range int, settled boolean, hashes binary, places binary, keys binary, lengths binary"
+PACKED = "range int, block long, settled boolean, hashes binary, places binary, keys binary, lengths binary"
+ANSWER = "block long, keys binary, places binary, hashes binary"
 FOUND = "key long, places binary, hashes binary"
 
 
@@ -64,7 +67,7 @@ def pack_block(keys: np.ndarray, hashes: list[np.ndarray], ranges: int, turn: in
 
     def row(at: int, mine: np.ndarray, is_settled: bool) -> dict[str, object]:
         items, runs = by_item(owner[mine], keys)
-        return {"range": [at], "settled": [is_settled], "hashes": [planes(every[mine], 7) if not is_settled or answer_hashes else b""],
+        return {"range": [at], "block": [int(keys[0]) ^ turn], "settled": [is_settled], "hashes": [planes(every[mine], 7) if not is_settled or answer_hashes else b""],
                 "places": [planes(places[mine])], "keys": [items.tobytes()], "lengths": [runs.tobytes()]}
 
     if settled.any():
@@ -92,7 +95,7 @@ def shared_hashes(items: DataFrame, hashes_of: Callable[[int, bytes], tuple[int,
     ``about`` is the expected number of hashes; it only sets how they are spread.
     """
     ranges = 1 + about // RANGE_HASHES
-    packed, found = arrow_schema(items, PACKED), arrow_schema(items, FOUND)
+    packed, answer, found = (arrow_schema(items, s) for s in (PACKED, ANSWER, FOUND))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys: list[int] = []
@@ -114,26 +117,35 @@ def shared_hashes(items: DataFrame, hashes_of: Callable[[int, bytes], tuple[int,
                 yield record_batch(row, packed)
 
     def count(rows: pa.Table) -> pa.Table:
-        out: dict[str, list] = {f.name: [] for f in found}
-        blocks = [(row["settled"], from_planes(row["hashes"], "<u8", 7), from_planes(row["places"], "<i4"),
-                   np.frombuffer(row["keys"], np.int64), np.frombuffer(row["lengths"], np.uint32)) for row in rows.to_pylist()]
-        every = np.concatenate([np.zeros(0, np.uint64), *(hashes for settled, hashes, *_ in blocks if not settled)])
-        twice = found_twice(every)
+        blocks = rows.select(["block", "settled", "places", "keys", "lengths"]).to_pylist()
+        hashes = [from_planes(h.as_py(), "<u8", 7) for h in rows.column("hashes")]
+        twice = found_twice(np.concatenate([np.zeros(0, np.uint64), *(h for h, row in zip(hashes, blocks) if not row["settled"])]))
+        out: dict[str, list] = {f.name: [] for f in answer}
         at = 0
-        for settled, hashes, places, keys, lengths in blocks:
-            owner = np.repeat(np.arange(len(keys)), lengths)
-            if not settled:
-                hit = np.flatnonzero(twice[at:at + len(hashes)])
-                at += len(hashes)
-                owner, places, hashes = owner[hit], places[hit], hashes[hit]
-            begins = np.flatnonzero(np.diff(owner, prepend=-1)).tolist()
-            out["key"].extend(keys[owner[begins]].tolist())
-            for begin, end in zip(begins, [*begins[1:], len(owner)]):
-                out["places"].append(places[begin:end].tobytes())
-                out["hashes"].append(hashes[begin:end].tobytes() if answer_hashes else None)
-        return pa.table([pa.array(out[f.name], f.type) for f in found], schema=found)
-
-    return items.mapInArrow(send, PACKED).groupBy("range").applyInArrow(count, FOUND)
+        for own, row in zip(hashes, blocks):
+            keys = np.repeat(np.frombuffer(row["keys"], np.int64), np.frombuffer(row["lengths"], np.uint32))
+            places = from_planes(row["places"], "<i4")
+            if not row["settled"]:
+                hit = np.flatnonzero(twice[at:at + len(own)])
+                at += len(own)
+                keys, places, own = keys[hit], places[hit], own[hit]
+            if len(keys):
+                for name, value in zip(out, (row["block"], keys.tobytes(), places.tobytes(), own.tobytes() if answer_hashes else b"")):
+                    out[name].append(value)
+        return pa.table([pa.array(out[f.name], f.type) for f in answer], schema=answer)
+
+    def put_together(rows: pa.Table) -> pa.Table:
+        keys, places, own = (np.frombuffer(b"".join(rows.column(c).to_pylist()), kind) for c, kind in (("keys", np.int64), ("places", np.int32), ("hashes", np.uint64)))
+        order = np.argsort(keys, kind="stable")
+        keys, places = keys[order], places[order]
+        own = own[order] if answer_hashes else own
+        begins = np.flatnonzero(np.diff(keys, prepend=keys[0] ^ 1))
+        stretches = list(zip(begins.tolist(), [*begins[1:].tolist(), len(keys)]))
+        return pa.table([pa.array(keys[begins]), pa.array([places[a:b].tobytes() for a, b in stretches], pa.binary()),
+                         pa.array([own[a:b].tobytes() for a, b in stretches], pa.binary())], schema=found)
+
+    answers = items.mapInArrow(send, PACKED).groupBy("range").applyInArrow(count, ANSWER)
+    return answers.groupBy("block").applyInArrow(put_together, FOUND)
 
 
 def found_twice(values: np.ndarray) -> np.ndarray:

@@ -17,7 +17,6 @@ dense groups never turn into all their pairs.
 from __future__ import annotations
 
 from functools import cache
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +26,11 @@ from pyspark.sql import functions as F
 
 from shardshift.llm.components import connected_components
 from shardshift.llm.frames import map_arrow, row_key, spare_names, stored, text_bytes, word_count
-from shardshift.llm.hashing import mixed, run_hashes
+from shardshift.llm.hashing import mixed, run_hashes, word_hashes
 from shardshift.llm.shared_hashes import shared_hashes
 
-#: Each first-level part is cut into this many, of which one may differ.
-SECOND_LEVEL, MAY_DIFFER = 3, 1
+#: Each first-level part is cut into this many; the subsets are all that leave one of them out.
+SECOND_LEVEL = 3
 
 #: First-level parts beyond those needed, so that sets can leave out signatures of nothing.
 SPARE_PARTS = 2
@@ -42,8 +41,9 @@ SKETCH_BITS = 512
 
 def shingle_set(text: bytes, words: int) -> np.ndarray:
     """Sorted hashes of the distinct runs of ``words`` lower-case words; a shorter text is one run."""
-    split = text.lower().split()
-    return np.unique(run_hashes(split, min(words, len(split)))) if split else np.zeros(0, np.uint64)
+    hashes = word_hashes(text.lower())
+    runs = np.sort(run_hashes(hashes, max(1, min(words, len(hashes)))))
+    return runs[np.append(True, runs[1:] != runs[:-1])] if len(runs) else runs
 
 
 def node_of(shingles: np.ndarray) -> int:
@@ -78,13 +78,13 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         differ = 2 * ends[level] * (100 - percent) // (100 + percent)
         if not differ:
             continue
-        first = differ // (MAY_DIFFER + 1) + 1 + SPARE_PARTS
+        # of so many parts, all but a few have at most one member that differs
+        first = differ // 2 + 1 + SPARE_PARTS
         at = np.concatenate([[0], np.searchsorted(shingles, part_borders(first * SECOND_LEVEL)), [n]])
         held = np.diff(at).reshape(first, SECOND_LEVEL)
-        parts = (sums[at[1:]] - sums[at[:-1]]).reshape(first, SECOND_LEVEL)
-        subsets = [list(s) for s in combinations(range(SECOND_LEVEL), SECOND_LEVEL - MAY_DIFFER)]
-        sizes = np.stack([held[:, s].sum(axis=1) for s in subsets], axis=1)
-        found = np.stack([parts[:, s].sum(axis=1) for s in subsets], axis=1)
+        parts = np.diff(sums[at]).reshape(first, SECOND_LEVEL)
+        sizes = held.sum(axis=1, keepdims=True) - held
+        found = parts.sum(axis=1, keepdims=True) - parts
         found += mixed(np.arange(found.size, dtype=np.uint64) + np.uint64(level << 40)).reshape(found.shape)
         # with that many parts to spare, a similar set agrees in one that holds something
         leave_out = np.count_nonzero((sizes == 0).any(axis=1)) <= SPARE_PARTS
