@@ -56,22 +56,23 @@ def benchmark_windows(benchmark: DataFrame, length: int) -> DataFrame:
 
 def candidate_starts(index: DataFrame, phrases: DataFrame, slack: int) -> DataFrame:
     """``key, start, phrase`` where the rarest terms of a phrase stand as far apart as in it, give or take ``slack``."""
-    terms = phrases.select("phrase", F.posexplode("phrase").alias("offset", "word")).select("phrase", "offset", F.hash("word").alias("term"))
+    phrases = phrases.select(F.xxhash64("phrase").alias("window"), "phrase")
+    terms = phrases.select("window", F.posexplode("phrase").alias("offset", "word")).select("window", "offset", F.hash("word").alias("term"))
     found = index.groupBy("term").count().join(terms.select("term").distinct(), "term", "left_semi")
     # a window that has a term without postings can't occur
-    ranked = (terms.join(found, "term", "left").groupBy("phrase")
+    ranked = (terms.join(found, "term", "left").groupBy("window")
               .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "term"))).alias("terms"))
               .filter(F.col("terms")[0]["count"] > 0))
-    probes = ranked.select("phrase", F.least(F.size("terms"), F.lit(PROBES)).alias("probes"),
+    probes = ranked.select("window", F.least(F.size("terms"), F.lit(PROBES)).alias("probes"),
                            F.posexplode(F.slice("terms", 1, PROBES)).alias("rank", "probe"))
-    probes = small_side(stored(probes.select("phrase", "probes", "rank", "probe.term", "probe.offset"), "probes"), 50_000)
-    shift = F.when(F.col("rank") == 0, F.array(F.lit(0))).otherwise(F.sequence(F.lit(-slack), F.lit(slack)))
+    probes = small_side(stored(probes.select("window", "probes", "rank", "probe.term", "probe.offset"), "probes"))
     moved = index.join(probes, "term").withColumn("start", F.col("position") - F.col("offset"))
-    moved = moved.select("key", "phrase", "probes", "rank", "start", F.explode(shift).alias("shift")) if slack else moved
-    start = F.col("start") + F.col("shift") if slack else F.col("start")
-    met = (moved.groupBy("key", start.alias("start"), F.xxhash64("phrase").alias("window"))
-           .agg(F.first("phrase").alias("phrase"), F.max("probes").alias("probes"), F.bit_or(F.expr("shiftleft(1, rank)")).alias("ranks")))
-    return met.filter((F.bit_count("ranks") == F.col("probes")) & (F.col("start") >= -slack)).select("key", "start", "phrase")
+    if slack:
+        shift = F.when(F.col("rank") == 0, F.array(F.lit(0))).otherwise(F.sequence(F.lit(-slack), F.lit(slack)))
+        moved = moved.withColumn("shift", F.explode(shift)).withColumn("start", F.col("start") + F.col("shift"))
+    met = (moved.groupBy("key", "start", "window").agg(F.max("probes").alias("probes"), F.bit_or(F.expr("shiftleft(1, rank)")).alias("ranks"))
+           .filter((F.bit_count("ranks") == F.col("probes")) & (F.col("start") >= -slack)))
+    return met.join(phrases, "window").select("key", "start", "phrase")
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = 10, slack: int = 0) -> DataFrame:
