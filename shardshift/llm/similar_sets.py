@@ -7,8 +7,8 @@ it holds in every subset of parts that must agree for some pair, so two similar
 sets always share a signature (the PartEnum scheme).  Sets that share one are
 then compared exactly.
 
-Equal sets are one node from the start.  A group of nodes behind one signature
-is first compared with a single one of them.  Only nodes that this leaves apart
+Equal sets are one node from the start.  Each node is first compared with one other,
+the least that it may be similar to.  Only nodes that this leaves apart
 from the group's largest part are compared with all others, behind a bound on
 the difference that is read off small parity sketches.  No link is lost and
 dense groups never turn into all their pairs.
@@ -149,7 +149,7 @@ def node_components(docs: DataFrame, nodes: DataFrame, words: int, percent: int,
     members = stored(signature_members(docs, words, percent, about), "members")
     pivots = members.groupBy("signature").agg(F.min("node").alias("b"), F.max("node").alias("most")).filter("b != most").drop("most")
     first = (members.withColumnRenamed("node", "a").join(pivots, "signature").filter("a != b").select("a", "b").distinct()
-             .join(side(nodes, "a"), "a").join(side(nodes, "b"), "b").filter(sketches_allow(percent)))
+             .join(side(nodes, "a"), "a").join(side(nodes, "b"), "b").filter(sketches_allow(percent)).groupBy("a").agg(F.min("b").alias("b")))
 
     wanted = members.join(pivots, "signature", "left_semi").select("node").distinct().join(nodes, "node").select("node", "key")
 
