@@ -8,9 +8,9 @@ sets always share a signature (the PartEnum scheme).  Sets that share one are
 then compared exactly.
 
 Equal sets are one node from the start.  Each node is first compared with one other,
-the least that it may be similar to.  Only nodes that this leaves apart
-from the group's largest part are compared with all others, behind a bound on
-the difference that is read off small parity sketches.  No link is lost and
+the least that it may be similar to, and then with the most alike one of each
+component it is still apart from.  Only what remains is compared pair by pair,
+behind a bound on the difference that is read off small parity sketches.  No link is lost and
 dense groups never turn into all their pairs.
 """
 
@@ -35,8 +35,8 @@ SECOND_LEVEL = 3
 #: First-level parts beyond those needed, so that sets can leave out signatures of nothing.
 SPARE_PARTS = 2
 
-#: Bits of a parity sketch, kept as 64-bit integers.
-SKETCH_BITS = 512
+#: Bits of the parity sketches that a first and a closer look compare.
+SKETCH_BITS, FINE_BITS = 512, 4096
 
 
 def shingle_set(text: bytes, words: int) -> np.ndarray:
@@ -93,16 +93,16 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def describe(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id, key, n_shingles, node, sketch`` of every row; texts without words have no node."""
+    """``doc_id, key, n_shingles, node`` and two sketches of every row; texts without words have no node."""
 
     def step(batch: pa.RecordBatch) -> dict[str, object]:
         sets = [shingle_set(t, words) for t in text_bytes(batch)]
-        sketches = [np.packbits((np.bincount(s & np.uint64(SKETCH_BITS - 1), minlength=SKETCH_BITS) & 1).astype(np.uint8)).view(np.int64) for s in sets]
         return {"doc_id": batch.column("doc_id"), "key": batch.column("key"), "n_shingles": [len(s) for s in sets],
-                "node": [node_of(s) if len(s) else None for s in sets], "sketch": sketches}
+                "node": [node_of(s) if len(s) else None for s in sets],
+                "sketch": [sketch_of(s, SKETCH_BITS) for s in sets], "fine_sketch": [sketch_of(s, FINE_BITS) for s in sets]}
 
     rows = docs.select(F.col("doc_id").cast("long"), row_key().alias("key"), "text")
-    return map_arrow(rows, step, "doc_id long, key long, n_shingles long, node long, sketch array<long>")
+    return map_arrow(rows, step, "doc_id long, key long, n_shingles long, node long, sketch array<long>, fine_sketch array<long>")
 
 
 def signature_members(docs: DataFrame, words: int, percent: int, about: int) -> DataFrame:
@@ -126,14 +126,39 @@ def signature_members(docs: DataFrame, words: int, percent: int, about: int) ->
     return map_arrow(found, unpack, "signature long, node long").distinct()
 
 
-def sketches_allow(percent: int) -> Column:
-    """Whether sets ``a`` and ``b`` may be similar: their sketches differ in no more bits than the sets in members."""
-    bits = sum((F.bit_count(F.get("a_sketch", F.lit(i)).bitwiseXOR(F.get("b_sketch", F.lit(i)))) for i in range(SKETCH_BITS // 64)), F.lit(0))
-    return bits * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)
+def sketch_of(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """For each of ``bits`` places whether an odd number of members falls on it, as 64-bit integers."""
+    return np.packbits((np.bincount(shingles & np.uint64(bits - 1), minlength=bits) & 1).astype(np.uint8)).view(np.int64)
 
 
-def side(nodes: DataFrame, name: str) -> DataFrame:
-    return nodes.select(F.col("node").alias(name), F.col("n_shingles").alias(f"{name}_n"), F.col("sketch").alias(f"{name}_sketch"))
+def unlike_bits(a: str, b: str, bits: int) -> Column:
+    """Places where two sketches differ: no more than the sets' members do."""
+    return sum((F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(bits // 64)), F.lit(0))
+
+
+def may_be_similar(unlike: Column, percent: int) -> Column:
+    return unlike * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)
+
+
+def side(nodes: DataFrame, name: str, sketch: str = "sketch") -> DataFrame:
+    return nodes.select(F.col("node").alias(name), F.col("n_shingles").alias(f"{name}_n"), F.col(sketch).alias(f"{name}_sketch"))
+
+
+def pairs_apart(members: DataFrame, found: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """``a, b, b_part, unlike``: nodes that share a signature and may be similar, but that links do not connect yet.
+
+    In the largest component behind a signature no two nodes are paired.
+    """
+    placed = members.join(connected_components(found), "node", "left").select("signature", "node", F.coalesce("root", "node").alias("part"))
+    parts = placed.groupBy("signature", "part").agg(F.count(F.lit(1)).alias("n"))
+    largest = parts.groupBy("signature").agg(F.max(F.struct("n", "part"))["part"].alias("largest"), F.count(F.lit(1)).alias("parts")).filter("parts > 1")
+    rows = stored(placed.join(largest.drop("parts"), "signature").join(nodes.select("node", "n_shingles", "sketch"), "node"), "apart")
+    a, b = (rows.select("signature", F.col("part").alias(f"{x}_part"), F.col("node").alias(x), F.col("n_shingles").alias(f"{x}_n"),
+                        F.col("sketch").alias(f"{x}_sketch"), (F.col("part") == F.col("largest")).alias(f"{x}_in_largest")) for x in "ab")
+    unlike = unlike_bits("a_sketch", "b_sketch", SKETCH_BITS)
+    once = F.col("b_in_largest") | (F.col("a") < F.col("b"))
+    met = a.filter(~F.col("a_in_largest")).join(b, (a["signature"] == b["signature"]) & (F.col("a_part") != F.col("b_part")) & once & may_be_similar(unlike, percent))
+    return met.select("a", "b", "b_part", unlike.alias("unlike")).distinct()
 
 
 def links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -149,7 +174,8 @@ def node_components(docs: DataFrame, nodes: DataFrame, words: int, percent: int,
     members = stored(signature_members(docs, words, percent, about), "members")
     pivots = members.groupBy("signature").agg(F.min("node").alias("b"), F.max("node").alias("most")).filter("b != most").drop("most")
     first = (members.withColumnRenamed("node", "a").join(pivots, "signature").filter("a != b").select("a", "b").distinct()
-             .join(side(nodes, "a"), "a").join(side(nodes, "b"), "b").filter(sketches_allow(percent)).groupBy("a").agg(F.min("b").alias("b")))
+             .join(side(nodes, "a"), "a").join(side(nodes, "b"), "b")
+             .filter(may_be_similar(unlike_bits("a_sketch", "b_sketch", SKETCH_BITS), percent)).groupBy("a").agg(F.min("b").alias("b")))
 
     wanted = members.join(pivots, "signature", "left_semi").select("node").distinct().join(nodes, "node").select("node", "key")
 
@@ -159,19 +185,13 @@ def node_components(docs: DataFrame, nodes: DataFrame, words: int, percent: int,
     texts = docs.select(row_key().alias("key"), "text").join(wanted, "key").select("node", "text")
     sets = stored(map_arrow(texts, shingles, "node long, shingles array<long>").dropDuplicates(["node"]), "sets")
     found = stored(links(first, sets, percent), "links")
-    roots = connected_components(found)
 
-    # what one comparison each has left apart: nodes outside their signature's largest component
-    placed = members.join(roots, "node", "left").select("signature", "node", F.coalesce("root", "node").alias("part"))
-    parts = placed.groupBy("signature", "part").agg(F.count(F.lit(1)).alias("n"))
-    largest = parts.groupBy("signature").agg(F.max(F.struct("n", "part"))["part"].alias("largest"), F.count(F.lit(1)).alias("parts")).filter("parts > 1")
-    open_members = stored(placed.join(largest.drop("parts"), "signature").join(nodes.drop("key"), "node"), "apart")
-    a = open_members.filter("part != largest").select("signature", F.col("part").alias("a_part"), F.col("node").alias("a"), F.col("n_shingles").alias("a_n"), F.col("sketch").alias("a_sketch"))
-    b = open_members.select("signature", F.col("part").alias("b_part"), F.col("node").alias("b"), F.col("n_shingles").alias("b_n"), F.col("sketch").alias("b_sketch"), (F.col("part") == F.col("largest")).alias("b_in_largest"))
-    once = F.col("b_in_largest") | (F.col("a") < F.col("b"))
-    rest = a.join(b, (a["signature"] == b["signature"]) & (F.col("a_part") != F.col("b_part")) & once & sketches_allow(percent))
-    more = links(rest.select("a", "b").distinct(), sets, percent)
-    return connected_components(found.union(more))
+    # then with the most alike node of each other component, and at last with all that are still apart
+    alike = pairs_apart(members, found, nodes, percent).groupBy("a", "b_part").agg(F.min(F.struct("unlike", "b"))["b"].alias("b"))
+    found = stored(found.union(links(alike, sets, percent)), "links")
+    rest = (pairs_apart(members, found, nodes, percent).select("a", "b").join(side(nodes, "a", "fine_sketch"), "a").join(side(nodes, "b", "fine_sketch"), "b")
+            .filter(may_be_similar(unlike_bits("a_sketch", "b_sketch", FINE_BITS), percent)))
+    return connected_components(found.union(links(rest, sets, percent)))
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -186,7 +206,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     """
     found = stored(describe(docs, words), "sets-of-documents")
     nodes = stored(found.filter("node is not null").groupBy("node").agg(
-        F.min("key").alias("key"), F.min("doc_id").alias("least"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "nodes")
+        F.min("key").alias("key"), F.min("doc_id").alias("least"), F.first("n_shingles").alias("n_shingles"), 
+        F.first("sketch").alias("sketch"), F.first("fine_sketch").alias("fine_sketch")), "nodes")
     total = found.agg(F.sum("n_shingles")).first()[0] or 0
     roots = node_components(docs, nodes.drop("least"), words, percent, total * 7 * (100 - percent) // 200)
     placed = nodes.join(roots, "node", "left").select("node", "least", F.coalesce("root", "node").alias("root"))
