@@ -6,9 +6,9 @@ row gets an id whose high bits name its partition, and each group's run of
 rows inside a partition is offset by the sizes of the same group's runs in
 earlier partitions.  The run table holds at most partitions + groups rows.
 
-The ids are computed twice (for the rows and for the run table); because the
-order is total, the range partitioning and the sort give the same ids both
-times, so no materialisation is needed in between.
+The rows with their ids are checkpointed once and both sides are read from
+there: Spark samples the range bounds anew for each evaluation, so computing the
+ids twice would not give the same ones.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
+from shardshift.session import checkpoint
 
 def positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
               name: str = "pos", partitions: int | None = None) -> DataFrame:
@@ -31,6 +31,7 @@ def positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str
     keys = [*group_cols, *order_cols]
     ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     tagged = ordered.withColumn("__rk_id", F.monotonically_increasing_id())
+    tagged = checkpoint(tagged)
     tagged = tagged.withColumn("__rk_part", F.shiftright(F.col("__rk_id"), 33))
     runs = tagged.groupBy("__rk_part", *group_cols).agg(
         F.min("__rk_id").alias("__rk_first"), F.count(F.lit(1)).alias("__rk_n")

@@ -44,15 +44,16 @@ def copy_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The model (``seconds = intercept + sec_per_row * rows``) is fitted on the
     finished copy phases of the run log; each table's size is its catalog row
-    estimate (never-analysed tables count as 0 rows).
+    estimate.  A table that was never analysed has no prediction.
     """
     model = runlog.fit_copy_model(_t(spark, data_dir, "phase_log"))
     rels = _t(spark, data_dir, "relations").filter(F.col("kind").isin("table", "partition"))
     rows = F.greatest(F.coalesce(F.col("row_estimate"), F.lit(0)), F.lit(0)).cast("long")
-    planned = rels.select("rel_id", "db_name", "schema_name", "rel_name", rows.alias("rows_estimate"))
+    planned = rels.select("rel_id", "db_name", "schema_name", "rel_name", rows.alias("rows_estimate"),
+                          F.coalesce(F.col("row_estimate") >= 0, F.lit(False)).alias("analysed"))
     planned = planned.withColumn("method", copy_method_col(F.col("rows_estimate"), COPY_THRESHOLD))
     out = planned.join(model, "method", "left")
-    predicted = F.when(F.col("method") == "skip", F.lit(0.0)).otherwise(
+    predicted = F.when(~F.col("analysed"), F.lit(None)).when(F.col("method") == "skip", F.lit(0.0)).otherwise(
         F.greatest(F.col("intercept_sec") + F.col("sec_per_row") * F.col("rows_estimate"), F.lit(0.0)))
     return out.select("rel_id", "db_name", "schema_name", "rel_name", "rows_estimate", "method",
                       F.coalesce("runs", F.lit(0)).cast("long").alias("training_runs"),

@@ -14,6 +14,8 @@ cycle is never ready.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def dependents(seeds: DataFrame, edges: DataFrame, through: DataFrame, max_steps: int = 10_000) -> DataFrame:
+def dependents(seeds: DataFrame, edges: DataFrame, through: DataFrame) -> DataFrame:
     """Objects reaching a seed through ``through`` objects only, each once per group.
 
     ``seeds(group, id)``; ``through(id)`` lists the objects a chain may pass
@@ -55,7 +57,7 @@ def dependents(seeds: DataFrame, edges: DataFrame, through: DataFrame, max_steps
     e = edges.join(through.select(F.col("id").alias("child")), "child", "left_semi")
     frontier = checkpoint(seeds.select("group", "id").distinct())
     found: list[DataFrame] = []
-    for step in range(1, max_steps + 1):
+    for step in count(1):
         nxt = (frontier.join(e, frontier.id == e.parent)
                .select("group", F.col("child").alias("id")).distinct())
         if found:
@@ -81,7 +83,7 @@ def parents_within(members: DataFrame, edges: DataFrame) -> DataFrame:
     return out.select("group", "id", F.coalesce("depends_on", F.array().cast("array<bigint>")).alias("depends_on"))
 
 
-def dependency_order(nodes: DataFrame, parent_edges: DataFrame, max_steps: int = 10_000) -> DataFrame:
+def dependency_order(nodes: DataFrame, parent_edges: DataFrame) -> DataFrame:
     """Creation order, parents first: ``(group, id, level, create_pos, drop_pos)``.
 
     ``nodes(group, id)``; ``parent_edges(group, child, parent)`` between nodes
@@ -110,7 +112,7 @@ def dependency_order(nodes: DataFrame, parent_edges: DataFrame, max_steps: int =
         "group", "id", F.lit(0).alias("level"), F.array(F.lit(0).cast("long"), F.col("id").cast("long")).alias("key"))
     levels: list[DataFrame] = []
     new, open_edges = _advance(first, pe)
-    for level in range(1, max_steps + 1):
+    for level in count(1):
         if _is_empty(new):
             break
         levels.append(new)

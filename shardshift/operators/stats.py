@@ -9,6 +9,7 @@ and a heavy-hitter sketch for hot keys.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -141,24 +142,23 @@ def _heavy_hitters(capacity: int, key: str):
 def hot_keys(df: DataFrame, key: str, min_share: float, capacity: int = 200) -> DataFrame:
     """Key values holding at least ``min_share`` of all rows (NULLs count in the total).
 
-    Candidates come from per-partition heavy-hitter summaries: a key with a
-    global share above ``1/(capacity+1)`` exceeds it in some partition, so it
-    is a candidate.  The candidate set is at most ``capacity`` keys per input
-    partition, a proven bound, so it is broadcast to count the candidates
-    exactly in one more scan.
+    Candidates come from per-partition heavy-hitter summaries, whose counts add
+    up to a key's true count less at most ``1/(capacity+1)`` of all rows.  Only
+    keys whose sum allows the share stay: a few over ``1/min_share`` of them at
+    any size, which are broadcast to count them exactly in one more scan.
     """
+    capacity = max(capacity, math.ceil(4 / min_share))
     key_type = df.schema[key].dataType.simpleString()
-    parts = df.rdd.getNumPartitions()
-    if capacity * parts > 1_000_000:
-        capacity = max(1, 1_000_000 // parts)
     # NULL keys stay out of the summaries: a batch holding one would turn 64-bit ids into doubles
     keys = df.select(key).filter(F.col(key).isNotNull())
     cand = keys.mapInPandas(_heavy_hitters(capacity, key), f"{key} {key_type}, _nan boolean, _c long")
     value = F.col(key)
     if isinstance(df.schema[key].dataType, (T.FloatType, T.DoubleType)):
         value = F.when(F.col("_nan"), F.lit(float("nan")).cast(key_type)).otherwise(value)
-    cand = cand.select(value.alias(key)).filter(F.col(key).isNotNull()).distinct()
     total = df.select(F.count(F.lit(1))).scalar()
+    least = (min_share - 1 / (capacity + 1)) * df.count()
+    cand = (cand.select(value.alias(key), "_c").filter(F.col(key).isNotNull()).groupBy(key).agg(F.sum("_c").alias("_c"))
+            .filter(F.col("_c") >= least).select(key))
     counted = df.select(key).join(F.broadcast(cand), key, "left_semi").groupBy(key).agg(
         F.count(F.lit(1)).cast("long").alias("est_rows"))
     return counted.filter(F.col("est_rows") >= F.lit(min_share) * total)

@@ -52,7 +52,7 @@ def copy_table(spark: SparkSession, source: DataFrame, target: str, key: Sequenc
     if method == "skip":
         create_empty(spark, source, target)
     elif method == "insert":
-        source.coalesce(1).write.format("parquet").saveAsTable(target)
+        source.repartition(1).write.format("parquet").saveAsTable(target)
     else:
         if key:
             tagged = source.withColumn("_slice", slice_expr(list(key), n, hasher))

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shardshift.operators.layout import repair_partitions
 from shardshift.operators.versions import upsert
@@ -20,12 +21,22 @@ from shardshift.operators.versions import upsert
 def merge_into(spark: SparkSession, source: DataFrame, target: str, key: Sequence[str],
                order: Sequence[str] = ("updated_at", "status")) -> str:
     """Upsert ``source`` into ``target`` by ``key``; returns the target name."""
+    stage, old, quarantine = f"{target}__merge", f"{target}__premerge", f"{target}__quarantine"
+    if not spark.catalog.tableExists(target) and spark.catalog.tableExists(old):
+        # an earlier merge stopped between its two renames
+        spark.sql(f"ALTER TABLE {old} RENAME TO {target}")
+        repair_partitions(spark, target)
     current = spark.table(target)
     merged, quarantined = upsert(source.select(*current.columns), current, key, order)
-    stage, old, quarantine = f"{target}__merge", f"{target}__premerge", f"{target}__quarantine"
     for t in (stage, old):
         spark.sql(f"DROP TABLE IF EXISTS {t}")
-    merged.write.format("parquet").saveAsTable(stage)
+    sent = Observation("merged")
+    merged.observe(sent, F.count(F.lit(1)).alias("rows")).write.format("parquet").saveAsTable(stage)
+    if spark.table(stage).count() != sent.get["rows"]:
+        raise RuntimeError(f"{stage} does not hold all merged rows; {target} was not changed")
+    if spark.catalog.tableExists(quarantine):
+        # rows that an earlier run of the same merge set aside are there already
+        quarantined = quarantined.exceptAll(spark.table(quarantine))
     quarantined.write.mode("append").format("parquet").saveAsTable(quarantine)
     spark.sql(f"ALTER TABLE {target} RENAME TO {old}")
     spark.sql(f"ALTER TABLE {stage} RENAME TO {target}")

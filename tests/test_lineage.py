@@ -138,3 +138,15 @@ def test_view_and_table_order_match_brute_force(spark, dataset):
     for r in plan_rows:
         if r["create_pos"] is not None:
             assert any(tables[(r["batch_id"], s)][1] == r["create_pos"] for s in seeds[r["batch_id"]])
+
+
+def test_positions_are_exact_for_many_rows(spark):
+    from pyspark.sql import functions as F
+
+    from shardshift.functions.ranking import positions
+
+    rows = spark.range(60_000).select((F.col("id") % 2).alias("g"), F.hash("id").alias("h"), "id")
+    found = positions(rows, ["g"], ["h", "id"], partitions=8)
+    expected = "row_number() over (partition by g order by h, id)"
+    assert found.withColumn("want", F.expr(expected)).filter("pos != want").count() == 0
+    assert found.count() == 60_000
