@@ -25,15 +25,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardshift.llm.components import connected_components
-from shardshift.llm.frames import map_arrow, row_key, spare_names, stored, text_bytes, word_count
+from shardshift.llm.frames import map_arrow, row_key, small_side, spare_names, stored, text_bytes, word_count
 from shardshift.llm.hashing import mixed, run_hashes, word_hashes
 from shardshift.llm.shared_hashes import shared_hashes
 
 #: Each first-level part is cut into this many; the subsets are all that leave one of them out.
 SECOND_LEVEL = 3
 
-#: First-level parts beyond those needed, so that sets can leave out signatures of nothing.
-SPARE_PARTS = 2
+#: First-level parts beyond those needed, at least and as a share of the members that may differ.
+#: A set can leave out as many: those where it holds least, which unlike sets share by chance.
+SPARE_PARTS, SPARE_SHARE = 2, 0.1
 
 #: Bits of the parity sketches that a first and a closer look compare.
 SKETCH_BITS, FINE_BITS = 512, 4096
@@ -79,16 +80,18 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         if not differ:
             continue
         # of so many parts, all but a few have at most one member that differs
-        first = differ // 2 + 1 + SPARE_PARTS
+        spare = SPARE_PARTS + int(differ * SPARE_SHARE)
+        first = differ // 2 + 1 + spare
         at = np.concatenate([[0], np.searchsorted(shingles, part_borders(first * SECOND_LEVEL)), [n]])
         held = np.diff(at).reshape(first, SECOND_LEVEL)
         parts = np.diff(sums[at]).reshape(first, SECOND_LEVEL)
         sizes = held.sum(axis=1, keepdims=True) - held
         found = parts.sum(axis=1, keepdims=True) - parts
         found += mixed(np.arange(found.size, dtype=np.uint64) + np.uint64(level << 40)).reshape(found.shape)
-        # with that many parts to spare, a similar set agrees in one that holds something
-        leave_out = np.count_nonzero((sizes == 0).any(axis=1)) <= SPARE_PARTS
-        out.append(mixed(found[sizes > 0] if leave_out else found.ravel()))
+        # at most the spare parts have a subset under this size.  Similar sets agree in one part more, so in one
+        # that the set with the greater bound keeps whole; what agrees there has one size and passes both bounds
+        least = np.sort(sizes.min(axis=1))[spare]
+        out.append(mixed(found[sizes >= least]))
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
@@ -161,37 +164,44 @@ def pairs_apart(members: DataFrame, found: DataFrame, nodes: DataFrame, percent:
     return met.select("a", "b", "b_part", unlike.alias("unlike")).distinct()
 
 
-def links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs (a, b, ...)`` whose fine sketches allow them to be similar, with the places where those differ as ``unlike``."""
+    unlike = unlike_bits("a_sketch", "b_sketch", FINE_BITS)
+    met = pairs.drop("unlike").join(side(nodes, "a", "fine_sketch"), "a").join(side(nodes, "b", "fine_sketch"), "b")
+    return met.filter(may_be_similar(unlike, percent)).withColumn("unlike", unlike).drop("a_n", "b_n", "a_sketch", "b_sketch")
+
+
+def links(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sets are at least ``percent`` percent similar, compared member by member."""
+    pairs = stored(pairs.select("a", "b"), "pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", "key")
+
+    def shingles(batch: pa.RecordBatch) -> dict[str, object]:
+        return {"node": batch.column("node"), "shingles": [shingle_set(t, words).view(np.int64) for t in text_bytes(batch)]}
+
+    texts = docs.select(row_key().alias("key"), "text").join(small_side(stored(wanted, "wanted")), "key").select("node", "text")
+    sets = stored(map_arrow(texts, shingles, "node long, shingles array<long>").dropDuplicates(["node"]), "sets")
     a, b = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
     shared = F.size(F.array_intersect("a_set", "b_set"))
-    compared = pairs.select("a", "b").join(a, "a").join(b, "b").select("a", "b", shared.alias("shared"), (F.size("a_set") + F.size("b_set")).alias("total"))
-    return compared.filter(F.col("shared") * (100 + percent) >= F.col("total") * percent).select("a", "b")
+    compared = pairs.join(a, "a").join(b, "b").select("a", "b", shared.alias("shared"), (F.size("a_set") + F.size("b_set")).alias("total"))
+    return stored(compared.filter(F.col("shared") * (100 + percent) >= F.col("total") * percent).select("a", "b"), "links")
 
 
 def node_components(docs: DataFrame, nodes: DataFrame, words: int, percent: int, about: int) -> DataFrame:
     """``node, root`` for the nodes that links connect with others; ``nodes`` has a row for each distinct set."""
     members = stored(signature_members(docs, words, percent, about), "members")
     pivots = members.groupBy("signature").agg(F.min("node").alias("b"), F.max("node").alias("most")).filter("b != most").drop("most")
-    first = (members.withColumnRenamed("node", "a").join(pivots, "signature").filter("a != b").select("a", "b").distinct()
-             .join(side(nodes, "a"), "a").join(side(nodes, "b"), "b")
-             .filter(may_be_similar(unlike_bits("a_sketch", "b_sketch", SKETCH_BITS), percent)).groupBy("a").agg(F.min("b").alias("b")))
-
-    wanted = members.join(pivots, "signature", "left_semi").select("node").distinct().join(nodes, "node").select("node", "key")
-
-    def shingles(batch: pa.RecordBatch) -> dict[str, object]:
-        return {"node": batch.column("node"), "shingles": [shingle_set(t, words).view(np.int64) for t in text_bytes(batch)]}
-
-    texts = docs.select(row_key().alias("key"), "text").join(wanted, "key").select("node", "text")
-    sets = stored(map_arrow(texts, shingles, "node long, shingles array<long>").dropDuplicates(["node"]), "sets")
-    found = stored(links(first, sets, percent), "links")
+    first = members.withColumnRenamed("node", "a").join(pivots, "signature").filter("a != b").select("a", "b").distinct()
+    found = links(likely(first, nodes, percent).groupBy("a").agg(F.min("b").alias("b")), docs, nodes, words, percent)
 
     # then with the most alike node of each other component, and at last with all that are still apart
-    alike = pairs_apart(members, found, nodes, percent).groupBy("a", "b_part").agg(F.min(F.struct("unlike", "b"))["b"].alias("b"))
-    found = stored(found.union(links(alike, sets, percent)), "links")
-    rest = (pairs_apart(members, found, nodes, percent).select("a", "b").join(side(nodes, "a", "fine_sketch"), "a").join(side(nodes, "b", "fine_sketch"), "b")
-            .filter(may_be_similar(unlike_bits("a_sketch", "b_sketch", FINE_BITS), percent)))
-    return connected_components(found.union(links(rest, sets, percent)))
+    apart = stored(likely(pairs_apart(members, found, nodes, percent), nodes, percent), "likely")
+    alike = apart.groupBy("a", "b_part").agg(F.min(F.struct("unlike", "b"))["b"].alias("b"))
+    found = found.union(links(alike, docs, nodes, words, percent))
+    roots = connected_components(found)
+    a_root, b_root = (roots.select(F.col("node").alias(x), F.col("root").alias(f"{x}_root")) for x in "ab")
+    rest = apart.join(a_root, "a", "left").join(b_root, "b", "left").filter(F.coalesce("a_root", "a") != F.coalesce("b_root", "b"))
+    return connected_components(found.union(links(rest.join(alike, ["a", "b"], "left_anti"), docs, nodes, words, percent)))
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
