@@ -9,7 +9,7 @@ bytes on its way, a fraction of a row's.
 A hash found twice by the task that reads it is settled there and sent once, so
 one that a third of all items share loads no single task.  Hashes travel with 56
 bits besides their range: of ten million million, fewer than a thousand are taken
-for shared by mistake.
+for shared by mistake.  Where the answer is compared exactly afterwards, 40 bits do.
 """
 
 from __future__ import annotations
@@ -28,9 +28,13 @@ RANGE_HASHES = 1_000_000
 #: Hashes that a reading task collects before it packs them.
 BLOCK_HASHES = 1_000_000
 
+#: Bytes of a hash that travel: where the answer counts, and where it only names candidates.
+HASH_BYTES, NAME_BYTES = 7, 5
+
 PACKED = "range int, block long, settled boolean, hashes binary, places binary, keys binary, lengths binary"
-ANSWER = "block long, keys binary, places binary, hashes binary"
-FOUND = "key long, places binary, hashes binary"
+ANSWER = "block long, keys binary, places binary"
+FOUND = "key long, places binary"
+NAMED = "keys binary, names binary"
 
 
 def planes(values: np.ndarray, width: int | None = None) -> bytes:
@@ -52,8 +56,16 @@ def by_item(owner: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[owner[first]], np.diff(first, append=len(owner)).astype(np.uint32)
 
 
-def pack_block(keys: np.ndarray, hashes: list[np.ndarray], ranges: int, turn: int, answer_hashes: bool) -> Iterator[dict[str, object]]:
-    """Rows of ``PACKED`` for some items' hashes: those shared among them as settled, and each value once to be counted."""
+def names_of(hashes: np.ndarray, at: np.ndarray | int) -> np.ndarray:
+    """A hash by its range ``at`` and lowest bytes."""
+    return (hashes & np.uint64((1 << 8 * NAME_BYTES) - 1)) | np.asarray(at).astype(np.uint64) << np.uint64(8 * NAME_BYTES)
+
+
+def pack_block(keys: np.ndarray, hashes: list[np.ndarray], ranges: int, turn: int, named: bool) -> Iterator[dict[str, object]]:
+    """Rows of ``PACKED`` for some items' hashes: those shared among them as settled, and each value once to be counted.
+
+    With ``named`` they hold no places, and what is settled has its names for hashes.
+    """
     lengths = [len(h) for h in hashes]
     every = np.concatenate(hashes)
     owner = np.repeat(np.arange(len(keys), dtype=np.int32), lengths)
@@ -67,8 +79,12 @@ def pack_block(keys: np.ndarray, hashes: list[np.ndarray], ranges: int, turn: in
 
     def row(at: int, mine: np.ndarray, is_settled: bool) -> dict[str, object]:
         items, runs = by_item(owner[mine], keys)
-        return {"range": [at], "block": [int(keys[0]) ^ turn], "settled": [is_settled], "hashes": [planes(every[mine], 7) if not is_settled or answer_hashes else b""],
-                "places": [planes(places[mine])], "keys": [items.tobytes()], "lengths": [runs.tobytes()]}
+        if is_settled:
+            packed = names_of(every[mine], range_of(every[mine], ranges)).tobytes() if named else b""
+        else:
+            packed = planes(every[mine], NAME_BYTES if named else HASH_BYTES)
+        return {"range": [at], "block": [int(keys[0]) ^ turn], "settled": [is_settled], "hashes": [packed],
+                "places": [b"" if named else planes(places[mine])], "keys": [items.tobytes()], "lengths": [runs.tobytes()]}
 
     if settled.any():
         yield row(turn % ranges, np.flatnonzero(settled), True)
@@ -84,18 +100,8 @@ def range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
 
 
-def shared_hashes(items: DataFrame, hashes_of: Callable[[int, bytes], tuple[int, np.ndarray]], about: int,
-                  answer_hashes: bool = False) -> DataFrame:
-    """``key, places, hashes``: the hashes of each item that also occur elsewhere, in it or in another.
-
-    ``hashes_of`` turns a row of ``items (key, text)`` into the item's key and
-    hashes.  ``places`` holds packed 32-bit indexes into those hashes, and
-    ``hashes``, where asked for, the low 56 bits of each as packed 64-bit
-    integers.  An item comes in several rows, and a place may come twice.
-    ``about`` is the expected number of hashes; it only sets how they are spread.
-    """
-    ranges = 1 + about // RANGE_HASHES
-    packed, answer, found = (arrow_schema(items, s) for s in (PACKED, ANSWER, FOUND))
+def sender(hashes_of: Callable[[int, bytes], tuple[int, np.ndarray]], ranges: int, named: bool, packed: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The step that turns rows ``key, text`` into rows of ``PACKED``, a block of items at a time."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys: list[int] = []
@@ -109,45 +115,87 @@ def shared_hashes(items: DataFrame, hashes_of: Callable[[int, bytes], tuple[int,
                     hashes.append(own)
                     waiting += len(own)
                 if waiting >= BLOCK_HASHES:
-                    for row in pack_block(np.array(keys), hashes, ranges, turn, answer_hashes):
+                    for row in pack_block(np.array(keys), hashes, ranges, turn, named):
                         yield record_batch(row, packed)
                     keys, hashes, waiting, turn = [], [], 0, turn + 1
         if waiting:
-            for row in pack_block(np.array(keys), hashes, ranges, turn, answer_hashes):
+            for row in pack_block(np.array(keys), hashes, ranges, turn, named):
                 yield record_batch(row, packed)
 
+    return send
+
+
+def keys_of(row: dict[str, object]) -> np.ndarray:
+    """The key of each hash in a row of ``PACKED``."""
+    return np.repeat(np.frombuffer(row["keys"], np.int64), np.frombuffer(row["lengths"], np.uint32))
+
+
+def shared_hashes(items: DataFrame, hashes_of: Callable[[int, bytes], tuple[int, np.ndarray]], about: int) -> DataFrame:
+    """``key, places``: where each item has hashes that also occur elsewhere, in it or in another.
+
+    ``hashes_of`` turns a row of ``items (key, text)`` into the item's key and
+    hashes.  ``places`` holds packed 32-bit indexes into those hashes.  An item
+    comes in several rows, and a place may come twice.
+    ``about`` is the expected number of hashes; it only sets how they are spread.
+    """
+    packed, answer, found = (arrow_schema(items, s) for s in (PACKED, ANSWER, FOUND))
+
     def count(rows: pa.Table) -> pa.Table:
         blocks = rows.select(["block", "settled", "places", "keys", "lengths"]).to_pylist()
-        hashes = [from_planes(h.as_py(), "<u8", 7) for h in rows.column("hashes")]
-        twice = found_twice(np.concatenate([np.zeros(0, np.uint64), *(h for h, row in zip(hashes, blocks) if not row["settled"])]))
+        hashes = [np.zeros(0, np.uint64), *(from_planes(h.as_py(), "<u8", HASH_BYTES) for h in rows.column("hashes"))]
+        twice = found_twice(np.concatenate(hashes))
         out: dict[str, list] = {f.name: [] for f in answer}
         at = 0
-        for own, row in zip(hashes, blocks):
-            keys = np.repeat(np.frombuffer(row["keys"], np.int64), np.frombuffer(row["lengths"], np.uint32))
-            places = from_planes(row["places"], "<i4")
+        for own, row in zip(hashes[1:], blocks):
+            keys, places = keys_of(row), from_planes(row["places"], "<i4")
             if not row["settled"]:
-                hit = np.flatnonzero(twice[at:at + len(own)])
+                hit = twice[at:at + len(own)]
+                keys, places = keys[hit], places[hit]
                 at += len(own)
-                keys, places, own = keys[hit], places[hit], own[hit]
             if len(keys):
-                for name, value in zip(out, (row["block"], keys.tobytes(), places.tobytes(), own.tobytes() if answer_hashes else b"")):
+                for name, value in zip(out, (row["block"], keys.tobytes(), places.tobytes())):
                     out[name].append(value)
         return pa.table([pa.array(out[f.name], f.type) for f in answer], schema=answer)
 
     def put_together(rows: pa.Table) -> pa.Table:
-        keys, places, own = (np.frombuffer(b"".join(rows.column(c).to_pylist()), kind) for c, kind in (("keys", np.int64), ("places", np.int32), ("hashes", np.uint64)))
+        keys, places = (np.frombuffer(b"".join(rows.column(c).to_pylist()), kind) for c, kind in (("keys", np.int64), ("places", np.int32)))
         order = np.argsort(keys, kind="stable")
         keys, places = keys[order], places[order]
-        own = own[order] if answer_hashes else own
         begins = np.flatnonzero(np.diff(keys, prepend=keys[0] ^ 1))
-        stretches = list(zip(begins.tolist(), [*begins[1:].tolist(), len(keys)]))
-        return pa.table([pa.array(keys[begins]), pa.array([places[a:b].tobytes() for a, b in stretches], pa.binary()),
-                         pa.array([own[a:b].tobytes() for a, b in stretches], pa.binary())], schema=found)
+        stretches = zip(begins.tolist(), [*begins[1:].tolist(), len(keys)])
+        return pa.table([pa.array(keys[begins]), pa.array([places[a:b].tobytes() for a, b in stretches], pa.binary())], schema=found)
 
-    answers = items.mapInArrow(send, PACKED).groupBy("range").applyInArrow(count, ANSWER)
+    answers = items.mapInArrow(sender(hashes_of, 1 + about // RANGE_HASHES, False, packed), PACKED).groupBy("range").applyInArrow(count, ANSWER)
     return answers.groupBy("block").applyInArrow(put_together, FOUND)
 
 
+def named_hashes(items: DataFrame, hashes_of: Callable[[int, bytes], tuple[int, np.ndarray]], about: int) -> DataFrame:
+    """``keys, names``: packed 64-bit item keys and, for each, the name of a hash that also occurs elsewhere.
+
+    Takes what ``shared_hashes`` takes, but elsewhere means under another key.
+    Equal hashes have equal names, and now and then two others have: what
+    shares a name is a candidate.
+    """
+    packed, answer = arrow_schema(items, PACKED), arrow_schema(items, NAMED)
+
+    def count(rows: pa.Table) -> pa.Table:
+        blocks = rows.select(["range", "settled", "hashes", "keys", "lengths"]).to_pylist()
+        out = [(keys_of(row).tobytes(), row["hashes"]) for row in blocks if row["settled"]]
+        counted = [row for row in blocks if not row["settled"]]
+        if counted:
+            hashes = np.concatenate([from_planes(row["hashes"], "<u8", NAME_BYTES) for row in counted])
+            keys = np.concatenate([keys_of(row) for row in counted])
+            order = np.lexsort((keys, hashes))
+            hashes, keys = hashes[order], keys[order]
+            new = np.append(True, (hashes[1:] != hashes[:-1]) | (keys[1:] != keys[:-1]))
+            hashes, keys = hashes[new], keys[new]
+            shared = found_twice(hashes)
+            out.append((keys[shared].tobytes(), names_of(hashes[shared], counted[0]["range"]).tobytes()))
+        return pa.table([pa.array(c, pa.binary()) for c in zip(*out)], schema=answer)
+
+    return items.mapInArrow(sender(hashes_of, 1 + about // RANGE_HASHES, True, packed), PACKED).groupBy("range").applyInArrow(count, NAMED)
+
+
 def found_twice(values: np.ndarray) -> np.ndarray:
     """Marks each value that occurs at least twice."""
     order = np.argsort(values)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from shardshift.llm.components import connected_components
 from shardshift.llm.frames import map_arrow, row_key, small_side, spare_names, stored, text_bytes, word_count
 from shardshift.llm.hashing import mixed, run_hashes, word_hashes
-from shardshift.llm.shared_hashes import shared_hashes
+from shardshift.llm.shared_hashes import named_hashes
 
 #: Each first-level part is cut into this many; the subsets are all that leave one of them out.
 SECOND_LEVEL = 3
@@ -109,7 +109,7 @@ def describe(docs: DataFrame, words: int) -> DataFrame:
 
 
 def signature_members(docs: DataFrame, words: int, percent: int, about: int) -> DataFrame:
-    """``signature, node`` for the signatures that several nodes have."""
+    """``signature, node`` for the signatures that several nodes have; of those that the same nodes have, one stands for all."""
     seen: set[int] = set()
 
     def sign(_: int, text: bytes) -> tuple[int, np.ndarray]:
@@ -120,13 +120,15 @@ def signature_members(docs: DataFrame, words: int, percent: int, about: int) ->
         seen.add(node)
         return node, signatures(shingles, percent)
 
-    found = shared_hashes(docs.select(F.lit(0).cast("long").alias("key"), "text"), sign, about, answer_hashes=True)
+    found = named_hashes(docs.select(F.lit(0).cast("long").alias("key"), "text"), sign, about)
 
     def unpack(batch: pa.RecordBatch) -> dict[str, object]:
-        packed = batch.column("hashes").to_pylist()
-        return {"signature": np.frombuffer(b"".join(packed), np.int64), "node": np.repeat(batch.column("key").to_numpy(), [len(p) // 8 for p in packed])}
+        return {name: np.frombuffer(b"".join(batch.column(c).to_pylist()), np.int64) for name, c in (("signature", "names"), ("node", "keys"))}
 
-    return map_arrow(found, unpack, "signature long, node long").distinct()
+    members = stored(map_arrow(found, unpack, "signature long, node long").distinct(), "signatures")
+    holders = members.groupBy("signature").agg(F.bit_xor(F.xxhash64("node")).alias("all"), F.count(F.lit(1)).alias("n"))
+    one = holders.filter("n > 1").groupBy("all", "n").agg(F.min("signature").alias("signature"))
+    return members.join(one.select("signature"), "signature", "left_semi")
 
 
 def sketch_of(shingles: np.ndarray, bits: int) -> np.ndarray:
