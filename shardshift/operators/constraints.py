@@ -71,10 +71,16 @@ def check_foreign_key(child: DataFrame, cols: Sequence[str], parent: DataFrame,
 
 def with_parent_flag(child: DataFrame, cols: Sequence[str], parent: DataFrame,
                      parent_cols: Sequence[str] | None = None, name: str = "_has_parent") -> DataFrame:
-    """Add a boolean column: the row's key exists in ``parent`` (NULL when a key part is NULL)."""
+    """Add a boolean column: the row's key exists in ``parent`` (NULL when a key part is NULL).
+
+    Parent keys are made distinct only if some repeat: without that step
+    between shuffle and join, AQE can split a hot key or the rows without one.
+    """
     cols = list(cols)
     parent_cols = list(parent_cols or cols)
-    keys = parent.select(*[F.col(p).alias(f"_p{i}") for i, p in enumerate(parent_cols)]).distinct()
+    keys = parent.select(*[F.col(p).alias(f"_p{i}") for i, p in enumerate(parent_cols)])
+    if not check_unique(parent, parent_cols).isEmpty():
+        keys = keys.distinct()
     keys = keys.withColumn(name, F.lit(True))
     cond = None
     for i, c in enumerate(cols):

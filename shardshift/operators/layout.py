@@ -46,8 +46,12 @@ def relayout(df: DataFrame, table: str, spec: TableSpec, mode: str = "overwrite"
     cols = data.columns
     ordered = [c for c in cols if c not in spec.partition_by] + list(spec.partition_by)
     data = data.select(*[F.col(f"`{c}`") for c in ordered])
-    # one reducer per bucket; a reducer writes its bucket's file in every partition it meets
-    shuffled = rebalanced(data, spec.buckets, spec.layout_key)
+    if spec.partition_by:
+        # rows of one file meet in one reducer, so files grow in number with the data, not with the tasks
+        bucket = F.pmod(F.hash(*spec.layout_key), F.lit(spec.buckets))
+        shuffled = data.withColumn("_bucket", bucket).hint("rebalance", *spec.partition_by, "_bucket").drop("_bucket")
+    else:
+        shuffled = rebalanced(data, spec.buckets, spec.layout_key)
     writer = shuffled.write.mode(mode).format("parquet").bucketBy(spec.buckets, *spec.layout_key)
     if spec.order_cols:
         writer = writer.sortBy(*spec.order_cols)

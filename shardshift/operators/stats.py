@@ -29,22 +29,22 @@ def scalar_columns(df: DataFrame) -> list[T.StructField]:
 
 
 def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Exact NULL count, distinct count, minimum and maximum (as text) per scalar column."""
+    """Exact NULL count, distinct count, minimum and maximum (as text) per scalar column.
+
+    Each column is read by itself and counted by value, from which its figures
+    follow; several distinct counts in one pass would copy every row for each.
+    """
     spark = df.sparkSession
     tz = session_time_zone(spark)
-    fields = [f for f in scalar_columns(df) if columns is None or f.name in columns]
-    aggs = []
-    for i, f in enumerate(fields):
-        c = F.col(f"`{f.name}`")
-        aggs += [F.count_if(c.isNull()).alias(f"n{i}"), F.count_distinct(c).alias(f"d{i}"),
-                 F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
-    agg = df.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f"n{i}").cast("long").alias("nulls"),
-                              F.col(f"d{i}").cast("long").alias("ndv"),
-                              value_text(F.col(f"lo{i}"), f.dataType, tz).alias("min_value"),
-                              value_text(F.col(f"hi{i}"), f.dataType, tz).alias("max_value"))
-                     for i, f in enumerate(fields)])
-    return agg.select(F.inline(rows))
+    report = spark.createDataFrame([], PROFILE_SCHEMA)
+    for f in scalar_columns(df):
+        if columns is None or f.name in columns:
+            values = df.groupBy(F.col(f"`{f.name}`").alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+            figures = values.agg(F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0)).alias("nulls"),
+                                 F.count("value").alias("ndv"), F.min("value").alias("least"), F.max("value").alias("most"))
+            report = report.union(figures.select(F.lit(f.name), "nulls", "ndv", value_text(F.col("least"), f.dataType, tz),
+                                                 value_text(F.col("most"), f.dataType, tz)))
+    return report
 
 
 def has_statistics(spark: SparkSession, table: str) -> bool:

@@ -188,3 +188,20 @@ def test_verify_copy_counts_then_content(spark):
     assert counts == {"source_rows": 3, "target_rows": 3, "ok": True}
     content = verify.verify_copy(spark, src, swapped, content=True).first()
     assert (content["missing_rows"], content["extra_rows"], content["ok"]) == (1, 1, False)
+
+
+def test_partitioned_relayout_writes_one_file_for_each_bucket_of_a_partition(spark):
+    db = fresh_database(spark, "t_parts")
+    df = spark.range(0, 4000, 1, 16).select(F.col("id").alias("e"), (F.col("id") % 97).alias("t"), (F.col("id") % 5).cast("string").alias("m"))
+    spec = TableSpec("x", hash_cols=("t",), buckets=4, sort_cols=("e",), partition_by=("m",))
+    table = layout.relayout_partitioned(df, f"{db}.x", spec)
+    assert len(_files(spark, table)) == 5 * 4
+    assert verify.verify_layout(spark, table, ["t"], 4).first()["ok"]
+
+
+def test_column_profile_copies_no_rows(spark):
+    from shardshift.operators.stats import column_profile
+    df = spark.createDataFrame([(1, "b"), (1, None), (None, "a")], "n long, s string")
+    profile = column_profile(df)
+    assert "Expand" not in profile._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, profile.collect())) == [("n", 1, 1, "1", "1"), ("s", 1, 2, "a", "b")]
