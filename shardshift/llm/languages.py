@@ -134,18 +134,19 @@ def learn_languages(docs: DataFrame, learn_from: str = "true", rows_per_language
         return None
     share = F.element_at(F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, rows_per_language / n)]), F.col("lang"))
     draw = F.shiftrightunsigned(F.xxhash64("lang", "text"), 11) / F.lit(float(1 << 53))
-    schema = "lang string, profile array<float>"
+    schema = "lang string, profile binary"
 
     def step(batches):
         for batch in batches:
             found = [profile(t) for t in batch["text"]]
             kept = [p is not None for p in found]
-            yield pd.DataFrame({"lang": batch["lang"][kept], "profile": [p for p in found if p is not None]})
+            yield pd.DataFrame({"lang": batch["lang"][kept], "profile": [p.astype(np.float32).tobytes() for p in found if p is not None]})
 
     sample = known.filter(draw < share).mapInPandas(step, schema).limit(2 * rows_per_language * len(counts)).toPandas()
     if sample.empty:
         return None
-    return LanguageModel.fit(np.stack(sample["profile"].to_numpy()).astype(np.float32), sample["lang"].to_numpy(object))
+    rows = np.frombuffer(b"".join(sample["profile"]), np.float32).reshape(len(sample), -1)
+    return LanguageModel.fit(rows, sample["lang"].to_numpy(object))
 
 
 def language_of(model: LanguageModel | None, text: Column) -> Column:
