@@ -1,8 +1,12 @@
 """Texts of common licences by SPDX identifier, as their authors publish them.
 
 ``-notice`` names the notice that a file under the licence carries in place of the whole text.
+Long texts lie in ``license_files``, one file each.  Those of the GNU licences go by the bare
+version: whether later versions may be used is said by the notice, not by the text.
 """
 
+from importlib.resources import files
+
 LICENSE_TEXTS = {
     "0BSD": """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.
@@ -142,4 +146,4 @@ software.
 
 3. This notice may not be removed or altered from any source distribution.
 """,
-}
+} | {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files("shardshift.llm").joinpath("license_files").iterdir()}

@@ -120,6 +120,20 @@ def test_licences_match_after_normalisation(spark):
     assert found == {1: "MIT", 2: "ISC", 3: None, 4: None, 5: None}
 
 
+def test_licence_files_match_with_and_without_titles(spark):
+    # made up for the test: licence files as projects ship them
+    mit, bsd, apache = (LICENSE_TEXTS[x] for x in ("MIT", "BSD-3-Clause", "Apache-2.0"))
+    texts = {"MIT": ["The MIT License (MIT)\n\nCopyright (c) 2020 Someone\n" + mit, "# MIT Licence\r\n\r\nCopyright Someone\r\n" + mit],
+             "BSD-3-Clause": ["BSD 3-Clause License\n\nCopyright (c) 2020, Someone\nAll rights reserved.\n" + bsd],
+             "Apache-2.0": [apache, apache[apache.index("TERMS AND"):], apache[:apache.index("APPENDIX")]],
+             **{x: [LICENSE_TEXTS[x]] for x in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0")},
+             None: ["MIT License", "All rights reserved.", "license " * 50_000, "The MIT License\n" + mit + "Not for sale."]}
+    rows = [(i, text, name) for i, (name, text) in enumerate((name, text) for name, given in texts.items() for text in given)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, name string")
+    found = {r.doc_id: r.license_id for r in licenses.scan_licenses(docs, licenses.known_licenses(spark)).collect()}
+    assert found == {i: name for i, _, name in rows}
+
+
 def test_archives_give_back_pages_and_revisits(spark):
     body = "<p>é</p>" * 40
     pages = spark.createDataFrame([(3, "http://a/ b", body), (1, None, body), (2, "http://c", "short"), (4, "http://d", "short"), (5, "http://e", None), (None, "http://f", body)],
