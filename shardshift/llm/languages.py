@@ -32,6 +32,9 @@ FAMILIES = {
 
 UNKNOWN = "und"
 
+#: What a text needs for a profile.
+LETTER = r"\p{L}"
+
 #: Trigrams are hashed to this many places.
 PLACES = 4096
 
@@ -172,6 +175,11 @@ def tell_languages(docs: DataFrame, learn_from: str = "true") -> DataFrame:
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is in a language that the corpus names; columns unchanged."""
+    """The rows of ``docs`` whose text is in a language that the corpus names; columns unchanged.
+
+    Where the corpus names no language, every text with a letter is kept.
+    """
     model = learn_languages(docs)
+    if model is None:
+        return docs.filter(F.col("text").rlike(LETTER))
     return docs.filter(language_of(model, F.col("text"))["lang_pred"] != UNKNOWN)

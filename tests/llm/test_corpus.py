@@ -174,3 +174,10 @@ def test_odd_rows_get_defined_answers(corpus, spark):
     told = {r.doc_id: r.lang_pred for r in languages.tell_languages(docs).collect()}
     assert {told[i] for i, t, *_ in rows if not (t or "").strip()} == {"und"}
     assert similar_sets.one_of_each_group(docs).columns == docs.columns
+
+
+def test_unlabelled_corpus_keeps_its_texts(corpus):
+    rows, _, docs = corpus
+    kept = languages.in_known_language(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i, text, *_ in rows if (text or "").strip())
