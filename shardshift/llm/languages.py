@@ -124,28 +124,32 @@ class LanguageModel:
         return names, score
 
 
-def learn_languages(docs: DataFrame, learn_from: str = "true", rows_per_language: int = 400) -> LanguageModel | None:
-    """Fit a model on about ``rows_per_language`` texts of each value of ``lang``; None if there is none.
+def learn_languages(docs: DataFrame, learn_from: str = "true", texts_per_language: int = 400) -> LanguageModel | None:
+    """Fit a model on about ``texts_per_language`` different texts of each value of ``lang``; None if there is none.
 
     Rows need a text with a letter, a ``lang`` and the SQL condition
-    ``learn_from``.  Which are taken is decided by a hash of text and language,
-    so reruns agree.
+    ``learn_from``.  A language of fewer texts gives all of them, and copies
+    count once.  Which are taken is decided by a hash of text and language, so
+    reruns agree.
     """
-    known = docs.filter(learn_from).filter("lang is not null and text is not null").select("lang", "text")
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    known = docs.filter(learn_from).filter(F.col("lang").isNotNull() & F.col("text").rlike(LETTER)).select("lang", "text")
+    place = F.xxhash64("lang", "text")
+    counts = {r["lang"]: r["texts"] for r in known.select("lang", place.alias("place")).distinct().groupBy("lang").agg(F.count("*").alias("texts")).collect()}
     if not counts:
         return None
-    share = F.element_at(F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, rows_per_language / n)]), F.col("lang"))
-    draw = F.shiftrightunsigned(F.xxhash64("lang", "text"), 11) / F.lit(float(1 << 53))
-    schema = "lang string, profile binary"
+    share = F.element_at(F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, texts_per_language / n)]), F.col("lang"))
+    draw = F.shiftrightunsigned(place, 11) / F.lit(float(1 << 53))
+    schema = "lang string, place long, profile binary"
 
     def step(batches):
         for batch in batches:
             found = [profile(t) for t in batch["text"]]
             kept = [p is not None for p in found]
-            yield pd.DataFrame({"lang": batch["lang"][kept], "profile": [p.astype(np.float32).tobytes() for p in found if p is not None]})
+            yield pd.DataFrame({"lang": batch["lang"][kept], "place": batch["place"][kept], "profile": [p.astype(np.float32).tobytes() for p in found if p is not None]})
 
-    sample = known.filter(draw < share).mapInPandas(step, schema).limit(2 * rows_per_language * len(counts)).toPandas()
+    drawn = known.filter(draw < share).distinct().select("lang", "text", place.alias("place"))
+    # the fit depends on the order of its rows, which a shuffle does not keep
+    sample = drawn.mapInPandas(step, schema).toPandas().sort_values(["lang", "place"])
     if sample.empty:
         return None
     rows = np.frombuffer(b"".join(sample["profile"]), np.float32).reshape(len(sample), -1)

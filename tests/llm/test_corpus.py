@@ -181,3 +181,17 @@ def test_unlabelled_corpus_keeps_its_texts(corpus):
     kept = languages.in_known_language(docs.withColumn("lang", F.lit(None).cast("string")))
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i, text, *_ in rows if (text or "").strip())
+
+
+def test_languages_of_few_texts_with_many_copies_are_learned(spark):
+    # made up for the test: each language has its own letters, most of them few texts in many copies
+    rng = random.Random(5)
+    letters = {"en": "abcdef", "fr": "ghijkl", "fi": "mnopqr", "tr": "stuvwx", "cy": "yzaeim", "hu": "bdhlpt"}
+    texts = {name: [" ".join("".join(rng.choices(own, k=5)) for _ in range(30)) for _ in range(900 if name == "en" else 3)] for name, own in letters.items()}
+    rows = [(i, text, name) for i, (name, text) in enumerate((name, text) for name, own in texts.items() for text in own * (1 if name == "en" else 3000))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = languages.learn_languages(docs)
+    assert {name for vote in model.members.values() for name in vote.names} == set(letters)
+    one_each = docs.dropDuplicates(["text"])
+    told = one_each.select("lang", languages.language_of(model, F.col("text"))["lang_pred"].alias("told"))
+    assert told.filter("told != lang").count() == 0
