@@ -55,7 +55,7 @@ def benchmark_windows(benchmark: DataFrame, length: int) -> DataFrame:
 
 
 def candidate_starts(index: DataFrame, phrases: DataFrame, slack: int) -> DataFrame:
-    """``key, start, phrase`` where the rarest terms of a phrase stand as far apart as in it, give or take ``slack``."""
+    """``key, start, phrase`` for every start from which the rarest terms of a phrase stand in their places, give or take ``slack``."""
     phrases = phrases.select(F.xxhash64("phrase").alias("window"), "phrase")
     terms = phrases.select("window", F.posexplode("phrase").alias("offset", "word")).select("window", "offset", F.hash("word").alias("term"))
     found = index.groupBy("term").count().join(terms.select("term").distinct(), "term", "left_semi")
@@ -68,8 +68,8 @@ def candidate_starts(index: DataFrame, phrases: DataFrame, slack: int) -> DataFr
     probes = small_side(stored(probes.select("window", "probes", "rank", "probe.term", "probe.offset"), "probes"))
     moved = index.join(probes, "term").withColumn("start", F.col("position") - F.col("offset"))
     if slack:
-        shift = F.when(F.col("rank") == 0, F.array(F.lit(0))).otherwise(F.sequence(F.lit(-slack), F.lit(slack)))
-        moved = moved.withColumn("shift", F.explode(shift)).withColumn("start", F.col("start") + F.col("shift"))
+        shifts = F.sequence(F.lit(-slack), F.lit(slack))
+        moved = moved.withColumn("shift", F.explode(shifts)).withColumn("start", F.col("start") + F.col("shift"))
     met = (moved.groupBy("key", "start", "window").agg(F.max("probes").alias("probes"), F.bit_or(F.expr("shiftleft(1, rank)")).alias("ranks"))
            .filter((F.bit_count("ranks") == F.col("probes")) & (F.col("start") >= -slack)))
     return met.join(phrases, "window").select("key", "start", "phrase")
@@ -81,7 +81,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = 10, slack
     An item's windows are its runs of ``length`` words, or all its words if it
     has fewer.  With ``slack`` 0 a window occurs where its words stand in a row;
     otherwise where all of them stand within ``slack`` words of their place, in
-    any order.  ``n_hit`` counts the document's words inside occurrences and
+    any order.  ``n_hit`` counts the document's words that belong to occurrences and
     ``item_ids`` lists the items that have some, sorted as strings.  NULL and
     empty texts have no words, and items without words match nothing.
     """
@@ -92,13 +92,28 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = 10, slack
     words = evaluated_once(docs.join(small_side(by_text, 10_000), row_key() == F.col("key"), "left"), doc_id=F.col("doc_id"), key=row_key(),
                            words=word_list(F.col("text")), places=F.coalesce("places", F.array().cast(by_text.schema["places"].dataType)))
 
+    def met_at(place: Column) -> Column:
+        """Where each word of the phrase stands within ``slack`` of its place; -1 for one that does not."""
+        def nearby(word: Column, offset: Column) -> Column:
+            begin = F.greatest(place["start"] + offset - slack, F.lit(0))
+            found = F.array_position(F.slice("words", begin + 1, place["start"] + offset + slack - begin + 1), word).cast("int")
+            return F.when(found > 0, begin + found - 1).otherwise(-1)
+
+        return F.transform(place["phrase"], nearby)
+
     def occurs(place: Column) -> Column:
-        begin = F.greatest(place["start"] - slack, F.lit(0))
-        there = F.slice("words", begin + 1, F.size(place["phrase"]) + place["start"] - begin + slack)
-        return F.size(F.array_except(place["phrase"], there)) == 0 if slack else there == place["phrase"]
+        if slack:
+            return ~F.array_contains(met_at(place), -1)
+        return F.slice("words", place["start"] + 1, F.size(place["phrase"])) == place["phrase"]
 
-    compared = evaluated_once(words, doc_id=F.col("doc_id"), key=F.col("key"), n_words=F.size("words").cast("long"), found=F.filter("places", occurs))
-    covered = F.flatten(F.transform("found", lambda p: F.sequence(F.greatest(p["start"], F.lit(0)), p["start"] + F.size(p["phrase"]) - 1)))
+    def covers(place: Column) -> Column:
+        return place["at"] if slack else F.sequence(place["start"], place["start"] + F.size(place["phrase"]) - 1)
+
+    found = F.filter("places", occurs)
+    if slack:
+        found = F.transform(found, lambda p: F.struct(met_at(p).alias("at"), p["phrase"].alias("phrase")))
+    compared = evaluated_once(words, doc_id=F.col("doc_id"), key=F.col("key"), n_words=F.size("words").cast("long"), found=found)
+    covered = F.flatten(F.transform("found", covers))
     counted = stored(compared.select("doc_id", "key", "n_words", F.size(F.array_distinct(covered)).cast("long").alias("n_hit"),
                                      F.array_distinct(F.transform("found", lambda p: p["phrase"])).alias("phrases")), "occurrences")
     items = (counted.filter("n_hit > 0").select("key", F.explode("phrases").alias("phrase")).distinct().join(windows, "phrase")

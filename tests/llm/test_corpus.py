@@ -84,6 +84,14 @@ def test_benchmark_passages_are_found_whole_and_with_slack(spark, corpus):
     assert decontamination.find_passages(one, benchmark, slack=2).first().n_hit > 0
 
 
+def test_slack_finds_rare_neighbours_that_swapped_places(spark):
+    # made up for the test: "d" and "e" are the rarest words
+    docs = spark.createDataFrame([(1, "x a b c e d f y"), (2, "x a b c d e f y"), (3, "a b c f a b c f"), (4, "e b c d a f"), (5, "e d f a b c")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
+    found = {r.doc_id: r.n_hit for r in decontamination.find_passages(docs, benchmark, length=6, slack=1).collect()}
+    assert found == {1: 6, 2: 6, 3: 0, 4: 0, 5: 0}
+
+
 def test_mix_meets_targets_and_keeps_columns(corpus):
     rows, _, docs = corpus
     plan = mixing.mixing_plan(docs).collect()
