@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardshift.llm import anomaly_rules, archives, decontamination, languages, licenses, mixing, quality_trees, repeated_passages, similar_sets, token_files
+from shardshift.llm import (anomaly_rules, archives, decontamination, divergence, languages, licenses, merge_replay, mixing, quality_trees,
+                            repeated_passages, similar_sets, token_files, whitening)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,3 +80,20 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = decontamination.find_passages(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight strongest whitened components of every usable embedding."""
+    return whitening.whiten(table(spark, data_dir, "embeddings"), components=8)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are from each other in their words, and the words each one favours."""
+    return divergence.source_divergence(table(spark, data_dir, "documents"), min_docs=30, top=50)
+
+
+def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    decoded = merge_replay.decode_documents(merge_replay.encode_documents(table(spark, data_dir, "documents"), ranks), ranks)
+    return decoded.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
