@@ -61,9 +61,9 @@ def relayout_partitioned_ledger(spark: SparkSession, data_dir: str) -> DataFrame
     return layout.rows_per_partition(spark, final, "month")
 
 
-def _indexed_ledger(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+def _indexed_ledger(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     db = fresh_database(spark, "index")
-    led = read_table(spark, data_dir, "ledger_entries")
+    led = layout.relayout(read_table(spark, data_dir, "ledger_entries"), f"{db}.ledger_entries", LEDGER_LAYOUT)
     index = layout.index_table_name(f"{db}.ledger_entries", ACCOUNT_INDEX)
     for _ in range(2):  # the second call finds the index and skips
         layout.build_index(spark, led, index, ["account_id"], ["tenant_id", "entry_id"], buckets=8)
@@ -77,7 +77,7 @@ def build_account_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All ledger rows of account 100001, found through the account index."""
+    """All ledger rows of account 100001, found through the account index of the bucketed ledger."""
     led, index = _indexed_ledger(spark, data_dir)
     return layout.lookup_by_index(spark, led, index, ["account_id"], ["tenant_id", "entry_id"], [100001])
 

@@ -17,8 +17,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardshift.functions.hashing import bucket_of, file_bucket_id
+from shardshift.operators.verify import TABLE_BUCKET, table_layout
 from shardshift.spec import TableSpec
 
+#: Property of an index: the layout of the table whose buckets it names.
+INDEXED_LAYOUT = "shardshift.indexed_layout"
+
 
 def with_generated(df: DataFrame, generated: dict[str, str]) -> DataFrame:
     """Recompute stored generated columns from their expressions."""
@@ -110,8 +115,10 @@ def build_index(spark: SparkSession, source: DataFrame | str, index_table: str,
     """Build a secondary access path ``cols -> key`` as a side table, unless it exists.
 
     The side table holds one row per source row, bucketed and sorted on
-    ``cols``, so an equality lookup reads one bucket.  ``unique`` first checks
-    that ``cols`` hold no repeated non-NULL value.  Returns ``built`` or ``skipped``.
+    ``cols``, so an equality lookup reads one bucket.  For a bucketed catalog
+    table each entry also names the bucket of the table that holds its row.
+    ``unique`` first checks that ``cols`` hold no repeated non-NULL value.
+    Returns ``built`` or ``skipped``.
     """
     if spark.catalog.tableExists(index_table):
         return "skipped"
@@ -120,12 +127,21 @@ def build_index(spark: SparkSession, source: DataFrame | str, index_table: str,
         from shardshift.operators.constraints import check_unique
         if check_unique(df, cols).limit(1).count() > 0:
             raise ValueError(f"cannot build unique index {index_table}: repeated values in {list(cols)}")
-    side = df.select(*cols, *key)
+    side = df.select(*cols, *[k for k in key if k not in cols])
+    stored = table_layout(spark, source) if isinstance(source, str) else None
+    if stored and stored["buckets"]:
+        side = df.select(*side.columns, bucket_of(stored["hash_cols"], stored["buckets"]).alias(TABLE_BUCKET))
     (rebalanced(side, buckets, cols).write.format("parquet").bucketBy(buckets, *cols).sortBy(*cols)
      .saveAsTable(index_table))
+    if stored and stored["buckets"]:
+        set_properties(spark, index_table, {INDEXED_LAYOUT: _layout_text(stored)})
     return "built"
 
 
+def _layout_text(layout: dict) -> str:
+    return ",".join([str(layout["buckets"]), *layout["hash_cols"]])
+
+
 def _equals(cols: Sequence[str], values: Sequence[object]) -> Column:
     cond = F.lit(True)
     for c, v in zip(cols, values):
@@ -133,16 +149,29 @@ def _equals(cols: Sequence[str], values: Sequence[object]) -> Column:
     return cond
 
 
+def only_buckets(spark: SparkSession, table: str, buckets: Sequence[int]) -> DataFrame:
+    """The rows of a bucketed table that lie in ``buckets``; files of other buckets are not opened."""
+    return spark.table(table).filter(file_bucket_id(F.col("_metadata.file_name")).isin(list(buckets)))
+
+
 def lookup_by_index(spark: SparkSession, table: DataFrame | str, index_table: str, cols: Sequence[str],
                     key: Sequence[str], values: Sequence[object]) -> DataFrame:
     """Rows of ``table`` whose ``cols`` equal ``values``, found through the index.
 
-    The index read is bucket-pruned to one bucket; its keys select the rows by
-    a NULL-safe semi join (repeats of a row are kept, never multiplied), and
-    the row itself must match too.
+    The index read is bucket-pruned to one bucket.  If the index knows the
+    buckets of ``table``, only those with a match are read; an index from before
+    the table got another layout doesn't count on them.  Its keys select the
+    rows by a NULL-safe semi join (repeats of a row are kept, never
+    multiplied), and the row itself must match too.
     """
+    entries = spark.table(index_table).filter(_equals(cols, values))
     base = spark.table(table) if isinstance(table, str) else table
-    hits = spark.table(index_table).filter(_equals(cols, values)).select(*[F.col(k).alias(f"_k_{k}") for k in key])
+    if isinstance(table, str) and TABLE_BUCKET in entries.columns:
+        stored = table_layout(spark, table)
+        if table_properties(spark, index_table).get(INDEXED_LAYOUT) == _layout_text(stored):
+            # no more values than the table has buckets
+            base = only_buckets(spark, table, [r[0] for r in entries.select(TABLE_BUCKET).distinct().collect()])
+    hits = entries.select(*[F.col(k).alias(f"_k_{k}") for k in key])
     cond = None
     for k in key:
         e = base[k].eqNullSafe(hits[f"_k_{k}"])

@@ -1,9 +1,11 @@
 """Copy verification: counts, row multisets, per-slice and per-key differences, layout.
 
-Multiset comparison tags each side, unions them and groups on every column
-(NULL equal to NULL, arrays and structs by value).  The partial aggregation
-collapses repeats before the shuffle, so one very frequent row costs nothing
-extra.  Maps cannot be grouped; they are compared as sorted entry arrays.
+Every row is reduced to a 128-bit hash of its values (NULL equal to NULL,
+arrays and structs by value, maps as sorted entries).  Hashes add up in any
+order, so both sides are first compared by digest: the rows fall into parts by
+their hash, and each part keeps its row count and the sum of its hashes.  Equal
+tables are proven equal by these few rows.  Only rows of parts whose digests
+differ are then compared one by one, and only their hashes are shuffled.
 """
 
 from __future__ import annotations
@@ -15,6 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shardshift.functions.hashing import bucket_of, file_bucket_id
+from shardshift.session import checkpoint
+
+
+#: Column of an index that names the bucket of the table where the row lies.
+TABLE_BUCKET = "table_bucket"
+
+#: Parts that rows are dealt into by their hash; a changed row makes two of them differ.
+DIGEST_PARTS = 1024
 
 
 def _comparable(df: DataFrame) -> DataFrame:
@@ -27,6 +37,25 @@ def _comparable(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
+def _null_marks(value: Column, dtype: T.DataType) -> list[Column]:
+    """What a hash of ``value`` leaves out: which of its parts are NULL, and how long its arrays are."""
+    marks = [value.isNull()]
+    if isinstance(dtype, T.StructType):
+        for f in dtype.fields:
+            marks += _null_marks(value[f.name], f.dataType)
+    elif isinstance(dtype, T.ArrayType):
+        marks += [F.size(value), F.transform(value, lambda x: F.struct(*_null_marks(x, dtype.elementType)))]
+    return marks
+
+
+def row_hashes(df: DataFrame) -> tuple[Column, Column]:
+    """Two independent 64-bit hashes of a row of ``df``, whose maps are entry arrays already."""
+    values = [F.col(f"`{f.name}`") for f in df.schema.fields]
+    marks = [m for f, v in zip(df.schema.fields, values) for m in _null_marks(v, f.dataType)]
+    first = F.xxhash64(*values, *marks)
+    return first, F.xxhash64(F.lit(1), *reversed(marks), *reversed(values))
+
+
 def count_rows(df: DataFrame) -> Column:
     return df.select(F.count(F.lit(1))).scalar()
 
@@ -37,34 +66,51 @@ def verify_counts(spark: SparkSession, source: DataFrame, target: DataFrame) ->
     return row.withColumn("ok", F.col("source_rows") == F.col("target_rows"))
 
 
-def row_multiplicities(source: DataFrame, target: DataFrame, cols: Sequence[str] | None = None,
-                       extra: Sequence[Column] = ()) -> DataFrame:
-    """Distinct rows of either side with ``src_n`` and ``tgt_n`` copies.
+def hashed_rows(source: DataFrame, target: DataFrame, cols: Sequence[str] | None = None,
+                group: Sequence[Column] = ()) -> DataFrame:
+    """``(*group, _h1, _h2, _part, _s, _t)`` for every row of both sides; ``_s`` and ``_t`` name its side by a 1.
 
-    ``extra`` adds grouping expressions that are functions of the row (a slice id).
+    ``group`` holds expressions over the row's columns, such as a slice id.
+    Types that differ between the sides are brought together first.
     """
     cols = list(cols or source.columns)
-    s = _comparable(source.select(*cols)).withColumn("_s", F.lit(1)).withColumn("_t", F.lit(0))
-    t = _comparable(target.select(*cols)).withColumn("_s", F.lit(0)).withColumn("_t", F.lit(1))
-    both = s.unionByName(t)
-    keys = [F.col(f"`{c}`") for c in cols] + list(extra)
-    return both.groupBy(*keys).agg(F.sum("_s").cast("long").alias("src_n"), F.sum("_t").cast("long").alias("tgt_n"))
+    both = _comparable(source.select(*cols)).withColumn("_s", F.lit(1)).unionByName(
+        _comparable(target.select(*cols)).withColumn("_s", F.lit(0)))
+    first, second = row_hashes(both.drop("_s"))
+    return both.select(*group, first.alias("_h1"), second.alias("_h2"), F.pmod(first, F.lit(DIGEST_PARTS)).cast("int").alias("_part"),
+                       "_s", (F.lit(1) - F.col("_s")).alias("_t"))
+
 
+def _multiplicities(rows: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    return rows.groupBy(*group, "_h1", "_h2").agg(F.sum("_s").cast("long").alias("src_n"), F.sum("_t").cast("long").alias("tgt_n"))
 
-def _diff_sums(m: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    missing = F.sum(F.greatest(F.col("src_n") - F.col("tgt_n"), F.lit(0)))
-    extra = F.sum(F.greatest(F.col("tgt_n") - F.col("src_n"), F.lit(0)))
-    aggs = [F.coalesce(F.sum("src_n"), F.lit(0)).cast("long").alias("source_rows"),
-            F.coalesce(F.sum("tgt_n"), F.lit(0)).cast("long").alias("target_rows"),
-            F.coalesce(missing, F.lit(0)).cast("long").alias("missing_rows"),
-            F.coalesce(extra, F.lit(0)).cast("long").alias("extra_rows")]
-    out = m.groupBy(*group).agg(*aggs) if group else m.agg(*aggs)
-    return out.withColumn("ok", (F.col("missing_rows") == 0) & (F.col("extra_rows") == 0))
 
+def verify_content(source: DataFrame, target: DataFrame, group: Sequence[Column] = ()) -> DataFrame:
+    """``source_rows, target_rows, missing_rows, extra_rows, ok`` as multisets.
 
-def verify_content(source: DataFrame, target: DataFrame) -> DataFrame:
-    """One row: ``source_rows, target_rows, missing_rows, extra_rows, ok`` as multisets."""
-    return _diff_sums(row_multiplicities(source, target))
+    One row, or one for each value of the ``group`` expressions.  The digests of
+    all parts are computed when this is called; the rows of the parts that
+    differ are compared when the result is read.
+    """
+    rows = hashed_rows(source, target, group=group)
+    names = rows.columns[:len(group)]
+    sign = F.col("_s") - F.col("_t")
+    digests = rows.groupBy(*names, "_part").agg(
+        F.sum("_s").cast("long").alias("source_rows"), F.sum("_t").cast("long").alias("target_rows"),
+        *[F.sum(sign * F.col(h).cast("decimal(20,0)")).alias(h) for h in ("_h1", "_h2")])
+    digests = checkpoint(digests)
+    differs = (F.col("source_rows") != F.col("target_rows")) | (F.col("_h1") != 0) | (F.col("_h2") != 0)
+    apart = [r["_part"] for r in digests.filter(differs).select("_part").distinct().collect()]
+    n = _multiplicities(rows.filter(F.col("_part").isin(apart)), names)
+    differences = n.filter("src_n != tgt_n").select(
+        *names, F.lit(0).cast("long").alias("source_rows"), F.lit(0).cast("long").alias("target_rows"),
+        F.greatest(F.col("src_n") - F.col("tgt_n"), F.lit(0)).alias("missing_rows"),
+        F.greatest(F.col("tgt_n") - F.col("src_n"), F.lit(0)).alias("extra_rows"))
+    none = F.lit(0).cast("long")
+    counted = digests.select(*names, "source_rows", "target_rows", none.alias("missing_rows"), none.alias("extra_rows"))
+    every = counted.unionByName(differences) if apart else counted
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("source_rows", "target_rows", "missing_rows", "extra_rows")]
+    return every.groupBy(*names).agg(*sums).withColumn("ok", (F.col("missing_rows") == 0) & (F.col("extra_rows") == 0))
 
 
 def verify_copy(spark: SparkSession, source: DataFrame, target: DataFrame, content: bool = False) -> DataFrame:
@@ -76,18 +122,11 @@ def verify_copy(spark: SparkSession, source: DataFrame, target: DataFrame, conte
     return verify_content(source, target) if content else verify_counts(spark, source, target)
 
 
-def _zero(c: str) -> Column:
-    return F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-
-
 def verify_slices(source: DataFrame, target: DataFrame, slice_col: Column, n: int) -> DataFrame:
     """Per slice 0..n-1: counts and multiset differences, so only bad slices are recopied."""
-    spark = source.sparkSession
-    m = row_multiplicities(source, target, extra=[slice_col.alias("_slice")])
-    per = _diff_sums(m, ["_slice"]).withColumnRenamed("_slice", "slice")
-    grid = spark.range(n).select(F.col("id").cast("int").alias("slice"))
-    out = grid.join(per, "slice", "left")
-    out = out.select("slice", *[_zero(c) for c in ("source_rows", "target_rows", "missing_rows", "extra_rows")])
+    per = verify_content(source, target, [slice_col.alias("slice")]).drop("ok")
+    grid = source.sparkSession.range(n).select(F.col("id").cast("int").alias("slice"))
+    out = grid.join(per, "slice", "left").fillna(0)
     return out.withColumn("ok", (F.col("missing_rows") == 0) & (F.col("extra_rows") == 0)).orderBy("slice")
 
 
@@ -101,12 +140,13 @@ def _key_not_null(key: Sequence[str]) -> Column:
 def changed_rows_by_key(source: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keys on both sides whose row multisets differ: ``(*key, source_rows, target_rows)``.
 
-    Both aggregations are partial, so a key with many rows is reduced map-side.
+    Keys travel with the hashes of their rows.  Both aggregations are partial,
+    so a key with many rows is reduced map-side.
     """
     key = list(key)
     s = source.filter(_key_not_null(key))
     t = target.filter(_key_not_null(key))
-    m = row_multiplicities(s, t)
+    m = _multiplicities(hashed_rows(s, t, group=[F.col(k) for k in key]), key)
     per_key = m.groupBy(*key).agg(
         F.sum("src_n").cast("long").alias("source_rows"),
         F.sum("tgt_n").cast("long").alias("target_rows"),
@@ -178,7 +218,6 @@ def verify_layout(spark: SparkSession, table: str, hash_cols: Sequence[str], buc
     )
 
 
-
 def verify_index(spark: SparkSession, table: DataFrame | str, index_table: str, cols: Sequence[str],
                  key: Sequence[str]) -> DataFrame:
     """One row ``table_rows, index_rows, missing_rows, extra_rows, misplaced, ok`` for a secondary index.
@@ -186,12 +225,18 @@ def verify_index(spark: SparkSession, table: DataFrame | str, index_table: str,
     The index must hold the table's ``(cols, key)`` projection as a multiset
     (one entry per table row, no stale entry) and be bucketed on ``cols`` with
     every entry in the bucket its values hash to, since a lookup reads only
-    that bucket.  A missing or unbucketed index fails with NULL ``misplaced``.
+    that bucket.  An index that names the buckets of the table must name the right one
+    in every entry.  A missing or unbucketed index fails with NULL ``misplaced``.
     """
     df = spark.table(table) if isinstance(table, str) else table
+    index = spark.table(index_table) if spark.catalog.tableExists(index_table) else df.select(*cols, *key).limit(0)
     proj = [*cols, *key]
-    index = spark.table(index_table) if spark.catalog.tableExists(index_table) else df.select(*proj).limit(0)
-    diff = _diff_sums(row_multiplicities(df.select(*proj), index.select(*proj)))
+    if TABLE_BUCKET in index.columns:
+        stored = table_layout(spark, table) if isinstance(table, str) else None
+        bucket = bucket_of(stored["hash_cols"], stored["buckets"]) if stored and stored["buckets"] else F.lit(None).cast("int")
+        df = df.withColumn(TABLE_BUCKET, bucket)
+        proj.append(TABLE_BUCKET)
+    diff = verify_content(df.select(*proj), index.select(*proj))
     layout = table_layout(spark, index_table)
     bucketed = layout is not None and layout["buckets"] is not None
     misplaced = None

@@ -26,6 +26,8 @@ def _scan_rows(df) -> int:
     def walk(p):
         if p.nodeName() == "AdaptiveSparkPlan":
             p = p.executedPlan()
+        if p.nodeName().endswith("QueryStage"):
+            p = p.plan()
         if p.nodeName().startswith("WholeStageCodegen"):
             yield from walk(p.child())
             return
@@ -205,3 +207,25 @@ def test_column_profile_copies_no_rows(spark):
     profile = column_profile(df)
     assert "Expand" not in profile._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, profile.collect())) == [("n", 1, 1, "1", "1"), ("s", 1, 2, "a", "b")]
+
+
+def test_index_lookup_reads_only_buckets_with_a_match(spark):
+    db = fresh_database(spark, "t_prune")
+    rows = spark.range(4000).select(F.col("id").alias("tenant_id"), (F.col("id") % 1000).alias("entry_id"),
+                                    F.when(F.col("id") % 2000 == 5, 7).otherwise(F.col("id") + 100).alias("account_id"))
+    table = layout.relayout(rows, f"{db}.led", TableSpec("led", hash_cols=("tenant_id",), buckets=16, sort_cols=("entry_id",)))
+    args = (["account_id"], ["tenant_id", "entry_id"])
+    layout.build_index(spark, table, f"{db}.by_account", *args, buckets=4)
+    assert verify.verify_index(spark, table, f"{db}.by_account", *args).first()["ok"]
+
+    found = layout.lookup_by_index(spark, table, f"{db}.by_account", *args, [7])
+    assert sorted(r.tenant_id for r in found.collect()) == [5, 2005]
+    bucket = F.pmod(F.hash("tenant_id"), F.lit(16))
+    matches = [r[0] for r in rows.filter("account_id = 7").select(bucket).distinct().collect()]
+    assert _scan_rows(found) == rows.filter(bucket.isin(matches)).count() < 1000
+    assert layout.lookup_by_index(spark, table, f"{db}.by_account", *args, [3]).count() == 0
+
+    # with another bucket count the index's buckets are out of date: rows are still found, and the check tells
+    layout.relayout(rows, table, TableSpec("led", hash_cols=("tenant_id",), buckets=5))
+    assert layout.lookup_by_index(spark, table, f"{db}.by_account", *args, [7]).count() == 2
+    assert not verify.verify_index(spark, table, f"{db}.by_account", *args).first()["ok"]
