@@ -2,14 +2,13 @@
 
 The graphs are ``edges(child, parent)`` DataFrames (``child`` reads or
 references ``parent``) over any lineage export, here a catalog snapshot.
-Reachability runs as a frontier loop: one join of the new frontier with the
-edges per step, an anti join against what was already reached, and a
-checkpoint so that the plan stays one step deep however long the chain is.
-Ordering peels one level per step, carrying only the last level and the
-edges still open.  Every loop is keyed by a ``group`` column (a request
-batch), so all batches advance together in the same jobs.
-Cycles end the loops: nothing is reached twice, and a node on or after a
-cycle is never ready.
+Both reachability and ordering pass messages along the edges.  Every node also
+has an edge to itself, which carries its own state on, so a step is one join and
+one aggregation of the same rows, and several steps make one plan that grows by as much each time.
+A checkpoint after ``HOPS`` steps keeps what is still needed.  Every loop is
+keyed by a ``group`` column (a request batch), so all batches advance together
+in the same jobs.  Cycles end the loops: nothing is reached twice, and a node on
+or after a cycle is never ready.
 """
 
 from __future__ import annotations
@@ -22,6 +21,12 @@ from pyspark.sql import functions as F
 from shardshift.functions.ranking import positions
 from shardshift.session import checkpoint
 
+#: Steps along the edges between two checkpoints.
+HOPS = 8
+
+#: Levels after which sort keys, which grow by an entry a level, are replaced by ranks.
+RANKED_LEVELS = 16
+
 
 def view_edges(view_deps: DataFrame) -> DataFrame:
     """Distinct normal dependencies ``child -> parent`` without self edges."""
@@ -51,25 +56,29 @@ def dependents(seeds: DataFrame, edges: DataFrame, through: DataFrame) -> DataFr
 
     ``seeds(group, id)``; ``through(id)`` lists the objects a chain may pass
     (views).  Returns ``(group, id, step)`` with the fewest edges to a seed.
-    Each step checkpoints only its new frontier; the reached set is the union
-    of the frontiers, so no step rewrites what earlier steps found.
+    Each checkpoint holds only what its ``HOPS`` steps newly reached, and the
+    next steps start from the farthest of it.
     """
-    e = edges.join(through.select(F.col("id").alias("child")), "child", "left_semi")
-    frontier = checkpoint(seeds.select("group", "id").distinct())
+    ways = edges.join(through.select(F.col("id").alias("child")), "child", "left_semi").select("parent", "child", F.lit(1).alias("length")).distinct()
+    nodes = ways.select("parent").union(ways.select("child")).union(seeds.select("id")).distinct()
+    links = checkpoint(ways.union(nodes.select("parent", "parent", F.lit(0))))
+    reached = seeds.select("group", "id", F.lit(0).alias("step")).distinct()
     found: list[DataFrame] = []
-    for step in count(1):
-        nxt = (frontier.join(e, frontier.id == e.parent)
-               .select("group", F.col("child").alias("id")).distinct())
+    for last in count(HOPS, HOPS):
+        for _ in range(HOPS):
+            reached = (reached.join(links, F.col("id") == F.col("parent"))
+                       .groupBy("group", F.col("child").alias("id")).agg(F.min(F.col("step") + F.col("length")).alias("step")))
         if found:
-            nxt = nxt.join(_union(found).select("group", "id"), ["group", "id"], "left_anti")
-        nxt = checkpoint(nxt.withColumn("step", F.lit(step)))
-        if _is_empty(nxt):
+            reached = reached.join(_union(found).select("group", "id"), ["group", "id"], "left_anti")
+        found.append(checkpoint(reached))
+        reached = found[-1].filter(F.col("step") == last)
+        if _is_empty(reached):
             break
-        found.append(nxt)
-        frontier = nxt.select("group", "id")
-    if not found:
-        return seeds.sparkSession.createDataFrame([], "group bigint, id bigint, step int")
-    return _union(found)
+    # a seed is a dependent only where a way leads back to it
+    every = _union(found)
+    back = (every.join(links.filter("length > 0"), F.col("id") == F.col("parent")).select("group", F.col("child").alias("id"), F.col("step") + 1)
+            .join(seeds.select("group", "id").distinct(), ["group", "id"], "left_semi").toDF("group", "id", "step"))
+    return every.filter("step > 0").union(back.groupBy("group", "id").agg(F.min("step").alias("step")))
 
 
 def parents_within(members: DataFrame, edges: DataFrame) -> DataFrame:
@@ -91,60 +100,52 @@ def dependency_order(nodes: DataFrame, parent_edges: DataFrame) -> DataFrame:
     greatest parent level.  Nodes are positioned by (level, greatest parent
     position, id); a node on or after a cycle gets NULL level and positions.
 
-    One level is placed per step.  Instead of ranking every level, each node
-    gets a sort key ``[level] + key(best parent) + [id]``, the best parent
-    being the one with the greatest key.  Keys of one level have equal length,
-    so ordering by key equals ordering by (level, greatest parent position,
-    id); positions are ranked once at the end.
-
-    A node placed at level ``k`` has all parents placed and at least one at
-    level ``k - 1``, which also holds its best parent.  So a step needs only
-    the level just placed and the edges whose parent is still unplaced: the
-    children of the last level with no such edge form the next level.  Both
-    go into one checkpoint per step; the open edges shrink as levels are placed.
+    A step places the nodes whose parents are all placed, and sends their sort
+    keys to their children.  A key is the best parent's key followed by the
+    node's id, so keys of one level have equal length, and ordering by (level,
+    key) equals the order above.  Every ``RANKED_LEVELS`` levels the last level's
+    keys become its positions.  A checkpoint keeps the last level and what is
+    still unplaced.
     """
-    spark = nodes.sparkSession
-    nodes = checkpoint(nodes.select("group", "id").distinct())
-    pe = parent_edges.select("group", "child", "parent").distinct()
-    pe = pe.join(nodes.select("group", F.col("id").alias("child")), ["group", "child"], "left_semi")
-    pe = checkpoint(pe.join(nodes.select("group", F.col("id").alias("parent")), ["group", "parent"], "left_semi"))
-    first = nodes.join(pe.select("group", F.col("child").alias("id")), ["group", "id"], "left_anti").select(
-        "group", "id", F.lit(0).alias("level"), F.array(F.lit(0).cast("long"), F.col("id").cast("long")).alias("key"))
-    levels: list[DataFrame] = []
-    new, open_edges = _advance(first, pe)
-    for level in count(1):
-        if _is_empty(new):
+    nodes = nodes.select("group", "id").distinct()
+    edges = parent_edges.select("group", "parent", "child").distinct()
+    for end in ("child", "parent"):
+        edges = edges.join(nodes.select("group", F.col("id").alias(end)), ["group", end], "left_semi")
+    edges = edges.select("group", "parent", "child", F.lit(False).alias("itself"))
+    links = checkpoint(edges.union(nodes.select("group", "id", "id", F.lit(True))))
+    waits = links.groupBy("group", F.col("child").alias("id")).agg(F.count_if(~F.col("itself")).alias("missing"))
+    first = F.col("missing") == 0
+    state = waits.withColumns({"level": F.when(first, 0), "key": F.when(first, F.array(F.col("id").cast("bigint")))})
+    placed: list[DataFrame] = []
+    for last in count(HOPS, HOPS):
+        for level in range(last - HOPS + 1, last + 1):
+            state = _next_level(state, links, level)
+        state = checkpoint(state)
+        placed.append(state.filter(F.col("level") > (last - HOPS if placed else -1)).select("group", "id", "level", "key"))
+        newest = state.filter(F.col("level") == last)
+        if _is_empty(newest):
             break
-        levels.append(new)
-        best = (pe.join(new.select("group", F.col("id").alias("parent"), F.col("key").alias("_pk")), ["group", "parent"])
-                .groupBy("group", F.col("child").alias("id")).agg(F.max("_pk").alias("_best")))
-        ready = best.join(open_edges.select("group", F.col("child").alias("id")), ["group", "id"], "left_anti")
-        ready = ready.select("group", "id", F.lit(level).alias("level"),
-                             F.concat(F.array(F.lit(level).cast("long")), F.col("_best"),
-                                      F.array(F.col("id").cast("long"))).alias("key"))
-        new, open_edges = _advance(ready, open_edges)
-    if levels:
-        placed = positions(_union(levels), ["group"], ["key"], name="create_pos")
-    else:
-        placed = spark.createDataFrame([], "group bigint, id bigint, level int, key array<bigint>, create_pos int")
-    counts = placed.groupBy("group").agg(F.count(F.lit(1)).alias("_n"))
-    out = nodes.join(placed, ["group", "id"], "left").join(counts, "group", "left")
+        if last % RANKED_LEVELS == 0:
+            ranks = positions(newest, ["group"], ["key"], name="rank")
+            newest = ranks.select("group", "id", "missing", "level", F.array(F.col("rank").cast("bigint")).alias("key"))
+        state = newest.union(state.filter("level is null"))
+    order = positions(_union(placed), ["group"], ["level", "key"], name="create_pos")
+    counts = order.groupBy("group").agg(F.count(F.lit(1)).alias("_n"))
+    out = nodes.join(order, ["group", "id"], "left").join(counts, "group", "left")
     return out.select("group", "id", F.col("level").cast("int"), F.col("create_pos").cast("int"),
                       (F.col("_n") + 1 - F.col("create_pos")).cast("int").alias("drop_pos"))
 
 
-def _advance(level_rows: DataFrame, open_edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Checkpoint a newly placed level together with the edges still waiting on an unplaced parent."""
-    still_open = open_edges.join(level_rows.select("group", F.col("id").alias("parent")), ["group", "parent"],
-                                 "left_anti")
-    both = level_rows.select(F.lit(True).alias("_placed"), "group", "id", F.lit(None).cast("bigint").alias("parent"),
-                             "level", "key").unionByName(
-        still_open.select(F.lit(False).alias("_placed"), "group", F.col("child").alias("id"), "parent",
-                          F.lit(None).cast("int").alias("level"), F.lit(None).cast("array<bigint>").alias("key")))
-    both = checkpoint(both)
-    placed = both.filter(F.col("_placed")).select("group", "id", "level", "key")
-    still = both.filter(~F.col("_placed")).select("group", F.col("id").alias("child"), "parent")
-    return placed, still
+def _next_level(state: DataFrame, links: DataFrame, level: int) -> DataFrame:
+    """``state (group, id, missing, level, key)`` once the nodes that wait for no parent any more are placed."""
+    own = F.col("itself")
+    sent = (state.withColumnRenamed("id", "parent").join(links, ["group", "parent"]).filter(own | (F.col("level") == level - 1))
+            .groupBy("group", F.col("child").alias("id")).agg(
+                F.sum(F.when(own, F.col("missing")).otherwise(-1)).alias("missing"), F.max(F.when(own, F.col("level"))).alias("level"),
+                F.max(F.when(own, F.col("key"))).alias("key"), F.max(F.when(~own, F.col("key"))).alias("best")))
+    ready = F.col("level").isNull() & (F.col("missing") == 0)
+    return sent.select("group", "id", "missing", F.when(ready, level).otherwise(F.col("level")).alias("level"),
+                       F.when(ready, F.concat("best", F.array(F.col("id").cast("bigint")))).otherwise(F.col("key")).alias("key"))
 
 
 def reach_counts(roots: DataFrame, edges: DataFrame, through: DataFrame) -> DataFrame:

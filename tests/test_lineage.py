@@ -150,3 +150,27 @@ def test_positions_are_exact_for_many_rows(spark):
     expected = "row_number() over (partition by g order by h, id)"
     assert found.withColumn("want", F.expr(expected)).filter("pos != want").count() == 0
     assert found.count() == 60_000
+
+
+def test_long_chains_take_few_checkpoints(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(lineage, "checkpoint", lambda df, keep=lineage.checkpoint: written.append(1) or keep(df))
+    n = 65
+    chain = [(1, i + 1, i) for i in range(n)] + [(1, 1000 + i, i) for i in range(0, n, 9)] + [(1, 7, 3), (1, 64, 2)]
+    got = spark_order(spark, {1: [*range(n + 1), *range(1000, 1000 + n, 9)]}, chain)
+    parents = defaultdict(set)
+    for _, child, parent in chain:
+        parents[child].add(parent)
+    level, pos, count = brute_order([v for _, v in got], parents)
+    assert {v: p[:2] for (_, v), p in got.items()} == {v: (level[v], pos[v]) for v in pos}
+    assert len(written) < n / 3
+    written.clear()
+    ids = spark.range(n + 1)
+    edges = spark.createDataFrame([(c, p) for _, c, p in chain if c < 1000] + [(0, 20)], "child long, parent long")
+    found = lineage.dependents(spark.createDataFrame([(5, 0), (6, 60)], "group long, id long"), edges, ids)
+    steps = {(r["group"], r["id"]): r["step"] for r in found.collect()}
+    # 3 leads to 7 and 2 to 64; 20 leads back to 0
+    expected = {i: min(i, i - 3 if i >= 7 else i) for i in range(1, n + 1)} | {64: 3, 65: 4, 0: 18}
+    assert {i: s for (g, i), s in steps.items() if g == 5} == expected
+    assert {i: s for (g, i), s in steps.items() if g == 6} == {61: 1, 62: 2, 63: 3, 64: 4, 65: 5}
+    assert len(written) < n / 5
