@@ -27,6 +27,9 @@ FOLD = bytes(b if chr(b).isalpha() or b > 0x7F else 0x20 for b in bytes(range(25
 #: Different terms that a task counts before it writes them out.
 HELD_TERMS = 1_000_000
 
+#: Rows of a language and a digest, some 64 bytes each in memory, that are broadcast to filter counts where they are read.
+FEW_TERMS = 1_000_000
+
 #: Shares are counted in billionths, with this much added to every count.
 UNITS, ADDED = 1_000_000_000, 5
 
@@ -71,15 +74,15 @@ def kept_terms(counted: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]
     """
     often = F.sum("docs") >= min_docs
     kept = stored(counted.groupBy("lang", "term").agg(often.alias("often")).filter("often").select("lang", "term"), "kept-terms")
-    names = stored(counted.select("lang", "term", "word").join(small_side(kept), ["lang", "term"]).groupBy("lang", "term")
+    names = stored(counted.select("lang", "term", "word").join(small_side(kept, FEW_TERMS), ["lang", "term"]).groupBy("lang", "term")
                    .agg(F.min("word").alias("word"), F.max("word").alias("last")), "term-words")
     single = names.filter("word = last").select("lang", "term", F.lit("").alias("twin"), "word")
-    counts = (counted.select("lang", "source", "term", "count").join(small_side(single.select("lang", "term")), ["lang", "term"])
+    counts = (counted.select("lang", "source", "term", "count").join(small_side(single.select("lang", "term"), FEW_TERMS), ["lang", "term"])
               .groupBy("lang", "source", "term").agg(F.sum("count").alias("count")).select("lang", "source", "term", F.lit("").alias("twin"), "count"))
     shared = names.filter("word != last").select("lang", "term")
     if shared.isEmpty():
         return counts, single
-    twins = counted.join(small_side(shared), ["lang", "term"])
+    twins = counted.join(small_side(shared, FEW_TERMS), ["lang", "term"])
     split = stored(twins.groupBy("lang", "term", F.col("word").alias("twin")).agg(often.alias("often")).filter("often").drop("often"), "split-terms")
     counts_of_twins = (twins.withColumnRenamed("word", "twin").join(small_side(split), ["lang", "term", "twin"])
                        .groupBy("lang", "source", "term", "twin").agg(F.sum("count").alias("count")))
