@@ -29,8 +29,8 @@ from shardshift.llm.frames import arrow_schema, map_arrow, record_batch, text_by
 #: The pattern that public byte-level vocabularies of about 50,000 tokens split texts with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Bytes of text that are cut into pieces at a time, and bytes of pieces that a worker remembers.
-BLOCK_BYTES, TABLE_BYTES = 1 << 22, 1 << 25
+#: Bytes of text that are cut into pieces at a time, and pieces that a worker remembers, of some 250 bytes each.
+BLOCK_BYTES, TABLE_PIECES = 1 << 21, 1_000_000
 
 
 def merge_pieces(pieces: list[bytes], ranks: dict[bytes, int], first_pairs: np.ndarray) -> list[bytes]:
@@ -130,24 +130,21 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class ReplayEncoder:
-    """Encodes blocks of texts and remembers the pieces it has seen, up to ``TABLE_BYTES`` of them."""
+    """Encodes blocks of texts and remembers about ``TABLE_PIECES`` of the pieces it has seen."""
 
     def __init__(self, path: str, pattern: str):
         self.ranks = read_ranks(path)
         self.first_pairs = np.array([self.ranks.get(bytes(pair), -1) for pair in itertools.product(range(256), repeat=2)])
         self.cut = splitter(pattern).findall
         self.table: dict[str, bytes] = {}
-        self.held = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
-        if self.held > TABLE_BYTES:
+        if len(self.table) > TABLE_PIECES:
             self.table.clear()
-            self.held = 0
         cut = [self.cut(t) for t in texts]
         new = list(set().union(*cut).difference(self.table))
         raw = [p.encode() for p in new]
-        self.held += sum(map(len, raw))
         whole = {p: self.ranks[r] for p, r in zip(new, raw) if r in self.ranks}
         self.table.update((p, rank.to_bytes(4, "little")) for p, rank in whole.items())
         rest = [(p, r) for p, r in zip(new, raw) if p not in whole]
