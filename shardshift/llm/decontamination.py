@@ -19,6 +19,9 @@ GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+#: Places, each with its phrase of some 500 bytes, that are broadcast to the texts.
+FEW_PLACES = 200_000
+
 #: Terms of a window whose postings are intersected.
 PROBES = 2
 
@@ -89,7 +92,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = 10, slack
     candidates = candidate_starts(build_index(docs), windows.select("phrase").distinct(), slack)
     by_text = stored(candidates.groupBy("key").agg(F.collect_list(F.struct("start", "phrase")).alias("places")), "candidates")
 
-    words = evaluated_once(docs.join(small_side(by_text, 10_000), row_key() == F.col("key"), "left"), doc_id=F.col("doc_id"), key=row_key(),
+    few = (by_text.agg(F.sum(F.size("places"))).first()[0] or 0) <= FEW_PLACES
+    texts = docs.select("doc_id", "text")
+    words = evaluated_once(texts.join(F.broadcast(by_text) if few else by_text, row_key() == F.col("key"), "left"), doc_id=F.col("doc_id"), key=row_key(),
                            words=word_list(F.col("text")), places=F.coalesce("places", F.array().cast(by_text.schema["places"].dataType)))
 
     def met_at(place: Column) -> Column:

@@ -62,12 +62,13 @@ def spread(df: DataFrame, rows_per_task: int = 1) -> DataFrame:
 
 
 def map_arrow(df: DataFrame, step: Callable[[pa.RecordBatch], dict[str, object]], schema: str) -> DataFrame:
-    """Apply ``step`` to each Arrow batch of ``df``; it returns the columns of ``schema`` by name."""
+    """Apply ``step`` to ``df``, a thousand rows at a time; it returns the columns of ``schema`` by name."""
     types = arrow_schema(df, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield record_batch(step(batch), types)
+            for at in range(0, len(batch), 1000):
+                yield record_batch(step(batch.slice(at, 1000)), types)
 
     return df.mapInArrow(run, schema)
 

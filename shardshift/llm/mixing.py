@@ -46,7 +46,7 @@ def source_rates(sizes: DataFrame, weight: Column | None = None, max_repeat: flo
     per = per.withColumn("level", left / open_weight)
     # the share of a unit of weight once every source at its limit is set aside
     full = F.col("limit") < F.col("level") * F.col("weight")
-    level = F.min(F.when(~full, F.struct(F.col("limit") / F.col("weight"), F.col("level")))).over(every)["level"]
+    level = F.max(F.when(~full, F.col("level"))).over(every)
     per = per.withColumn("target", F.when(full, F.col("limit")).otherwise(level * F.col("weight")))
     rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(max_repeat))))
     return per.select("source", "source_size", "target", F.coalesce(rate, F.lit(0.0)).alias("rate"))
@@ -62,7 +62,7 @@ def mixing_plan(docs: DataFrame, weight: Column | None = None, max_repeat: float
     """One row per document: ``doc_id, size, source_size, target, copies``.
 
     ``size`` is the number of words (NULL text: 0).  Repeated rows are drawn
-    alike.  ``docs`` needs ``doc_id, text, source``; other columns are ignored.
+    alike.  A source of few documents can miss its target by about one of them.  ``docs`` needs ``doc_id, text, source``; other columns are ignored.
     """
     sizes = docs.select("doc_id", "source", row_key().alias("key"), word_count(F.col("text")).alias("size"))
     rates = small_side(stored(source_rates(sizes, weight, max_repeat), "source-rates"))

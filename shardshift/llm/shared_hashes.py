@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame
 from shardshift.llm.frames import arrow_schema, record_batch, text_bytes
 
 #: Hashes that one range holds on average: what a task counts at a time.
-RANGE_HASHES = 1_000_000
+RANGE_HASHES = 500_000
 
 #: Hashes that a reading task collects before it packs them.
-BLOCK_HASHES = 1_000_000
+BLOCK_HASHES = 500_000
 
 #: Bytes of a hash that travel: where the answer counts, and where it only names candidates.
 HASH_BYTES, NAME_BYTES = 7, 5

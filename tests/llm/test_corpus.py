@@ -103,6 +103,32 @@ def test_mix_meets_targets_and_keeps_columns(corpus):
     assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in plan)
 
 
+def test_targets_equal_a_plain_loop_on_ties(spark):
+    rng = random.Random(4)
+    for sizes in ([10, 20, 30], [10, 21, 30], [5, 5, 5, 5], [0, 0, 7], [0], [1, 100, 3, 3, 40, 1], *([rng.randint(0, 12) for _ in range(rng.randint(1, 7))] for _ in range(12))):
+        weights, limits, left, open_ones = [i % 3 + 1 for i in range(len(sizes))], [3 * s for s in sizes], float(sum(sizes)), set(range(len(sizes)))
+        expected = [0.0] * len(sizes)
+        while open_ones:
+            level = left / sum(weights[i] for i in open_ones)
+            full = {i for i in open_ones if limits[i] < level * weights[i] - 1e-9}
+            for i in full or open_ones:
+                expected[i] = limits[i] if full else level * weights[i]
+            left -= sum(expected[i] for i in full)
+            open_ones -= full or open_ones
+        found = mixing.source_rates(spark.createDataFrame([(f"s{i}", s) for i, s in enumerate(sizes)], "source string, size long"))
+        assert [r.target for r in found.orderBy("source").collect()] == pytest.approx(expected), sizes
+
+
+def test_columns_named_like_those_of_the_operators_do_no_harm(spark, corpus):
+    names = ["key", "places", "words", "term", "position", "start", "rate", "target", "size", "node", "group", "ids", "starts", "n_words", "lang_pred"]
+    docs = corpus[2].select("doc_id", "text", "lang", "source", *[F.lit("x").alias(n) for n in names])
+    benchmark = spark.createDataFrame([(1, corpus[1])], "item_id long, text string")
+    assert decontamination.find_passages(docs, benchmark).filter("n_hit > 0").count() == 4
+    for kept in (decontamination.without_passages(docs, benchmark), mixing.mix(docs), similar_sets.one_of_each_group(docs), languages.in_known_language(docs)):
+        assert kept.columns == docs.columns and kept.count() > 0
+    assert repeated_passages.remove_repeats(docs).count() == mixing.mixing_plan(docs).count() == docs.count()
+
+
 def test_token_files_give_back_every_id(spark, corpus):
     import os
 
