@@ -20,6 +20,21 @@ from pyspark.sql import functions as F
 
 from shardshift.session import checkpoint
 
+
+def running_sums(df: DataFrame, order_cols: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows before each row by ``order_cols``, which must order them totally.
+
+    Each task adds up one range of the rows; only one sum a range is ordered in one task.
+    """
+    ordered = checkpoint(df.repartitionByRange(*order_cols).withColumn("__rs_part", F.spark_partition_id()))
+    ranges = ordered.groupBy("__rs_part").agg(F.sum(value).alias("__rs_sum"))
+    earlier = Window.orderBy("__rs_part").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select("__rs_part", F.coalesce(F.sum("__rs_sum").over(earlier), F.lit(0)).alias("__rs_offset"))
+    within = Window.partitionBy("__rs_part").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    summed = ordered.withColumn(name, F.coalesce(F.sum(value).over(within), F.lit(0)))
+    return summed.join(ranges, "__rs_part").withColumn(name, F.col(name) + F.col("__rs_offset")).drop("__rs_part", "__rs_offset")
+
+
 def positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
               name: str = "pos", partitions: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row in its group by ``order_cols``.

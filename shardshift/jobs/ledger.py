@@ -47,6 +47,11 @@ def slice_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return slices.slice_balance(_t(spark, data_dir, "ledger_entries"), "tenant_id", SLICES)
 
 
+def plan_even_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of four copy workers moves which tenant, so that all move about as many ledger rows."""
+    return slices.even_slices(_t(spark, data_dir, "ledger_entries"), "tenant_id", SLICES)
+
+
 def slice_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fullest and emptiest slice for 4, 8 and 16 slices of accounts and ledger."""
     a = slices.slice_skew(_t(spark, data_dir, "accounts"), "account_id", [4, 8, 16], "accounts")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shardshift.functions.hashing import bucket_of, file_bucket_id
 from shardshift.operators.verify import TABLE_BUCKET, table_layout
+from shardshift.sources.files import scan_copyable
 from shardshift.spec import TableSpec
 
 #: Property of an index: the layout of the table whose buckets it names.
@@ -26,11 +27,15 @@ INDEXED_LAYOUT = "shardshift.indexed_layout"
 
 
 def with_generated(df: DataFrame, generated: dict[str, str]) -> DataFrame:
-    """Recompute stored generated columns from their expressions."""
-    out = df
-    for name, expr in generated.items():
-        out = out.withColumn(name, F.expr(expr))
-    return out
+    """``df`` with its stored generated columns computed afresh from its ordinary ones, in the same column order.
+
+    What ``df`` holds in a generated column is never read.  Fails when no ordinary column is left to copy.
+    """
+    if not generated:
+        return df
+    copied = scan_copyable(df, generated)
+    computed = copied.withColumns({name: F.expr(expr) for name, expr in generated.items()})
+    return computed.select(*df.columns, *[name for name in generated if name not in df.columns])
 
 
 def rebalanced(df: DataFrame, buckets: int, cols: Sequence[str]) -> DataFrame:
@@ -85,6 +90,24 @@ def relayout_partitioned(df: DataFrame, table: str, spec: TableSpec, mode: str =
     return relayout(df, table, spec, mode, properties)
 
 
+def write_like(spark: SparkSession, df: DataFrame, table: str, model: str) -> str:
+    """Write ``df`` as the new ``table`` with the buckets, sort order and partitions of the table ``model``."""
+    layout = table_layout(spark, model)
+    if layout["buckets"]:
+        return relayout(df, table, TableSpec(table, hash_cols=tuple(layout["hash_cols"]), buckets=layout["buckets"],
+                                             sort_cols=tuple(layout["sort_cols"]), partition_by=tuple(layout["partition_cols"])))
+    df.write.format("parquet").partitionBy(*layout["partition_cols"]).saveAsTable(table)
+    return table
+
+
+def replace_table(spark: SparkSession, new: str, table: str, old: str) -> None:
+    """Give ``new`` the name of ``table``, which is called ``old`` meanwhile and dropped at the end."""
+    spark.sql(f"ALTER TABLE {table} RENAME TO {old}")
+    spark.sql(f"ALTER TABLE {new} RENAME TO {table}")
+    repair_partitions(spark, table)
+    spark.sql(f"DROP TABLE {old}")
+
+
 def set_properties(spark: SparkSession, table: str, properties: dict[str, str]) -> None:
     if not properties:
         return

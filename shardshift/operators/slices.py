@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardshift.functions.hashing import slice_expr
+from shardshift.functions.ranking import running_sums
 from shardshift.operators.transfer import COPY_THRESHOLD, copy_method_col
 
 
@@ -45,6 +46,25 @@ def slice_balance(df: DataFrame, key: str | Sequence[str], n: int, hasher: str =
     return counts.select("slice", "rows", even.cast("long").alias("expected_rows")).orderBy("slice")
 
 
+def even_slices(df: DataFrame, key: str, n: int) -> DataFrame:
+    """Assign whole key values to ``n`` slices of about equal size: ``(key, rows, slice, slice_rows)``.
+
+    Values are lined up from the largest to the smallest and cut where another
+    ``n``-th of all rows is reached.  A slice with several values therefore
+    exceeds the even split by less than the rows of its smallest one; only a
+    value that is larger itself fills more.  NULL is a value.  Rows are counted by
+    value before the shuffle, and the running sums are added up range by range.
+    """
+    if n < 1:
+        raise ValueError("the slice count must be at least 1")
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    lined_up = running_sums(per_key.withColumn("_falling", -F.col("rows")), ["_falling", key], "rows", "_before")
+    total = lined_up.select(F.sum("rows")).scalar()
+    placed = lined_up.withColumn("slice", F.floor(F.col("_before").cast("decimal(20,0)") * n / total).cast("int"))
+    sizes = placed.groupBy("slice").agg(F.sum("rows").alias("slice_rows"))
+    return placed.join(sizes, "slice").select(key, "rows", "slice", "slice_rows")
+
+
 def slice_skew(df: DataFrame, key: str | Sequence[str], counts_n: Sequence[int], table_name: str,
                hasher: str = "md5") -> DataFrame:
     """For each slice count: fullest and emptiest slice against an even split.

@@ -69,6 +69,72 @@ def refresh_stats(spark: SparkSession, table: str, had_stats: bool | None = None
     return column_profile(spark.table(table), names)
 
 
+def refresh_partition_stats(spark: SparkSession, table: str, partition: str, changed: Sequence[object] | None = None) -> DataFrame:
+    """Column statistics of a partitioned table, per partition and in total, reading only partitions that ``changed``.
+
+    Beside the table lie two summaries, partitioned alike: ``<table>__figures``
+    with each column's number of NULLs, minimum and maximum, and
+    ``<table>__values`` with each column's different values.  Both merge over partitions, so
+    the total is exact.  The summaries of changed partitions are replaced; with ``None``, or
+    without summaries yet, all partitions are read.  Returns ``partition,
+    column_name, rows, nulls, ndv, min_value, max_value, refreshed``; the row of
+    the whole table has a NULL partition.
+    """
+    figures, values = f"{table}__figures", f"{table}__values"
+    fresh = not spark.catalog.tableExists(figures) or not spark.catalog.tableExists(values)
+    part = F.col(f"`{partition}`")
+    read = spark.table(table)
+    every = fresh or changed is None
+    if not every:
+        read = read.filter(part.isin(list(changed)))
+    fields = [f for f in scalar_columns(read) if f.name != partition]
+    tz = session_time_zone(spark)
+
+    cells = [F.struct(F.lit(f.name).alias("column_name"), value_text(F.col(f"`{f.name}`"), f.dataType, tz).alias("value")) for f in fields]
+    distinct = read.select(F.inline(F.array(*cells)), part.alias(partition)).filter("value is not null").distinct()
+    sums = [F.count(F.lit(1)).alias("rows")]
+    for i, f in enumerate(fields):
+        c = F.col(f"`{f.name}`")
+        sums += [F.count_if(c.isNull()).alias(f"nulls_{i}"), F.min(c).alias(f"min_{i}"), F.max(c).alias(f"max_{i}")]
+    summed = read.groupBy(part.alias(partition)).agg(*sums)
+    for name, summary in ((figures, summed), (values, distinct)):
+        summary = summary.select(*[c for c in summary.columns if c != partition], partition)
+        if every:
+            summary.write.mode("overwrite").format("parquet").partitionBy(partition).saveAsTable(name)
+        else:
+            _replace_partitions(spark, summary, name)
+
+    stored = spark.table(figures)
+    merged = [F.coalesce(F.sum("rows"), F.lit(0)).alias("rows")]
+    for i in range(len(fields)):
+        merged += [F.coalesce(F.sum(f"nulls_{i}"), F.lit(0)).alias(f"nulls_{i}"), F.min(f"min_{i}").alias(f"min_{i}"), F.max(f"max_{i}").alias(f"max_{i}")]
+    whole = stored.agg(*merged).withColumn(partition, F.lit(None).cast(stored.schema[partition].dataType))
+    lines = [F.struct(F.lit(f.name).alias("column_name"), F.col(f"nulls_{i}").alias("nulls"), value_text(F.col(f"min_{i}"), f.dataType, tz).alias("min_value"),
+                      value_text(F.col(f"max_{i}"), f.dataType, tz).alias("max_value")) for i, f in enumerate(fields)]
+    report = stored.unionByName(whole).select(part.alias("partition"), "rows", F.inline(F.array(*lines)))
+    known = spark.table(values)
+    ndv = known.groupBy(part.alias("partition"), "column_name").agg(F.count(F.lit(1)).alias("ndv")).unionByName(
+        known.select("column_name", "value").distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("ndv"))
+        .withColumn("partition", F.lit(None).cast(stored.schema[partition].dataType)))
+    r, d = report.alias("r"), ndv.alias("d")
+    met = r.join(d, F.col("r.partition").eqNullSafe(F.col("d.partition")) & (F.col("r.column_name") == F.col("d.column_name")), "left")
+    refreshed = F.lit(every or len(changed) > 0) if every or not changed else F.col("r.partition").isNull() | F.col("r.partition").isin(list(changed))
+    return met.select("r.partition", "r.column_name", "rows", "nulls", F.coalesce("ndv", F.lit(0)).alias("ndv"), "min_value", "max_value",
+                      refreshed.alias("refreshed"))
+
+
+def _replace_partitions(spark: SparkSession, df: DataFrame, table: str) -> None:
+    """Overwrite only those partitions of ``table`` that ``df`` has rows for."""
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        df.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(setting, before)
+    spark.catalog.refreshTable(table)
+
+
 def _sketch_input(c, dtype):
     """An injective long or string image of a value, in a type the HLL sketch takes.
 

@@ -10,12 +10,16 @@ counted, so the report states what is stored.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardshift.functions.hashing import slice_expr
+from shardshift.operators.layout import replace_table, with_generated, write_like
+from shardshift.operators.verify import verify_slices
+from shardshift.session import checkpoint
 
 COPY_THRESHOLD = 100_000
 DEFAULT_SLICES = 4
@@ -39,14 +43,17 @@ def create_empty(spark: SparkSession, source: DataFrame, target: str) -> None:
 
 
 def copy_table(spark: SparkSession, source: DataFrame, target: str, key: Sequence[str] | None,
-               n: int = DEFAULT_SLICES, threshold: int = COPY_THRESHOLD, hasher: str = "md5") -> dict:
+               n: int = DEFAULT_SLICES, threshold: int = COPY_THRESHOLD, hasher: str = "md5",
+               generated: dict[str, str] | None = None) -> dict:
     """Copy every row of ``source`` into the new table ``target``; returns the report row.
 
     ``key`` is the slice key; without one the parallel copy falls back to
-    round-robin slices.
+    round-robin slices.  ``generated`` columns are not copied but computed from
+    their expressions.
     """
     if n < 1:
         raise ValueError("the slice count must be at least 1")
+    source = with_generated(source, generated or {})
     rows = source.count()
     method = copy_method(rows, threshold)
     if method == "skip":
@@ -101,3 +108,32 @@ def size_report(spark: SparkSession, tables: dict[str, DataFrame | str], analyze
         out = out.unionByName(p)
     return out.select("table_name", "rows", copy_method_col(F.col("rows"), threshold).alias("method"),
                       "had_stats", (F.col("had_stats") & F.lit(analyze)).alias("will_analyze"))
+
+
+def recopy_slices(spark: SparkSession, source: DataFrame, target: str, key: Sequence[str], n: int = DEFAULT_SLICES) -> DataFrame:
+    """Repair a copy: find the slices of ``target`` that differ from ``source`` and copy only those again.
+
+    The good slices' rows and the fresh copies go into a stage table, which is
+    compared with the source before it takes the target's name; a failure
+    leaves the target as it was.  One row per slice: ``slice, source_rows,
+    target_rows_before, target_rows_after, action, missing_after, extra_after``.
+    """
+    run = uuid.uuid4().hex[:8]
+    stage, old = f"{target}__repair_{run}", f"{target}__damaged_{run}"
+    piece = slice_expr(list(key), n)
+    before = checkpoint(verify_slices(source, spark.table(target), piece, n))
+    bad = [r["slice"] for r in before.filter(~F.col("ok")).select("slice").collect()]
+    after = before
+    if bad:
+        kept = spark.table(target)
+        repaired = kept.filter(~piece.isin(bad)).unionByName(source.select(*kept.columns).filter(piece.isin(bad)))
+        write_like(spark, repaired, stage, target)
+        after = checkpoint(verify_slices(source, spark.table(stage), piece, n))
+        if not after.filter(~F.col("ok")).isEmpty():
+            spark.sql(f"DROP TABLE {stage}")
+            raise RuntimeError(f"the repaired rows of {target} differ from the source; it was not changed")
+        replace_table(spark, stage, target, old)
+    then = after.select("slice", F.col("target_rows").alias("target_rows_after"), F.col("missing_rows").alias("missing_after"), F.col("extra_rows").alias("extra_after"))
+    action = F.when(F.col("slice").isin(bad), "recopied").otherwise("kept")
+    return before.join(then, "slice").select("slice", "source_rows", F.col("target_rows").alias("target_rows_before"), "target_rows_after",
+                                             action.alias("action"), "missing_after", "extra_after")

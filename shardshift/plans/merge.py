@@ -2,7 +2,7 @@
 
 The merged rows are written to a stage table, counted, and swapped in under
 the target's name; the old target is kept until the swap succeeded and then
-dropped.  Rows with a NULL key part cannot be merged and go to
+dropped.  A bucketed target keeps its buckets.  Rows with a NULL key part cannot be merged and go to
 ``<target>__quarantine``.  Running the merge again changes nothing: keys in
 the source take the same latest version, and target-only keys stay.
 """
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shardshift.operators.layout import repair_partitions
+from shardshift.operators.layout import repair_partitions, replace_table, write_like
 from shardshift.operators.versions import upsert
 
 
@@ -31,15 +31,12 @@ def merge_into(spark: SparkSession, source: DataFrame, target: str, key: Sequenc
     for t in (stage, old):
         spark.sql(f"DROP TABLE IF EXISTS {t}")
     sent = Observation("merged")
-    merged.observe(sent, F.count(F.lit(1)).alias("rows")).write.format("parquet").saveAsTable(stage)
+    write_like(spark, merged.observe(sent, F.count(F.lit(1)).alias("rows")), stage, target)
     if spark.table(stage).count() != sent.get["rows"]:
         raise RuntimeError(f"{stage} does not hold all merged rows; {target} was not changed")
     if spark.catalog.tableExists(quarantine):
         # rows that an earlier run of the same merge set aside are there already
         quarantined = quarantined.exceptAll(spark.table(quarantine))
     quarantined.write.mode("append").format("parquet").saveAsTable(quarantine)
-    spark.sql(f"ALTER TABLE {target} RENAME TO {old}")
-    spark.sql(f"ALTER TABLE {stage} RENAME TO {target}")
-    repair_partitions(spark, target)
-    spark.sql(f"DROP TABLE {old}")
+    replace_table(spark, stage, target, old)
     return target
