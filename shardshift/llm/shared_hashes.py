@@ -3,7 +3,8 @@
 Reading tasks collect the hashes of many items in a block and send them, in
 packed arrays, to the tasks that own the ranges of hash values.  Those count
 them and answer each block with the places of the ones found twice, and the
-answers to a block are put together by item.  A packed hash takes about ten
+answers to a block are put together by item.  Items go by their number in the
+block, and the block's keys travel once.  A packed hash takes about ten
 bytes on its way, a fraction of a row's.
 
 A hash found twice by the task that reads it is settled there and sent once, so
@@ -32,14 +33,14 @@ BLOCK_HASHES = 500_000
 HASH_BYTES, NAME_BYTES = 7, 5
 
 PACKED = "range int, block long, settled boolean, hashes binary, places binary, keys binary, lengths binary"
-ANSWER = "block long, keys binary, places binary"
+ANSWER = "block long, keys binary, places binary, every_key binary"
 FOUND = "key long, places binary"
 NAMED = "keys binary, names binary"
 
 
 def planes(values: np.ndarray, width: int | None = None) -> bytes:
     """The bytes of ``values`` with all lowest bytes first, then the next ones, which compresses better."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1)[:, :width].T).tobytes()
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize)[:, :width].T).tobytes()
 
 
 def from_planes(raw: bytes, kind: str, width: int | None = None) -> np.ndarray:
@@ -65,6 +66,7 @@ def pack_block(keys: np.ndarray, hashes: list[np.ndarray], ranges: int, turn: in
     """Rows of ``PACKED`` for some items' hashes: those shared among them as settled, and each value once to be counted.
 
     With ``named`` they hold no places, and what is settled has its names for hashes.
+    Otherwise items are numbers, and the settled row has the keys of all items for hashes.
     """
     lengths = [len(h) for h in hashes]
     every = np.concatenate(hashes)
@@ -78,15 +80,15 @@ def pack_block(keys: np.ndarray, hashes: list[np.ndarray], ranges: int, turn: in
     once[order[1:][equal]] = False
 
     def row(at: int, mine: np.ndarray, is_settled: bool) -> dict[str, object]:
-        items, runs = by_item(owner[mine], keys)
+        items, runs = by_item(owner[mine], keys if named else np.arange(len(keys)))
         if is_settled:
-            packed = names_of(every[mine], range_of(every[mine], ranges)).tobytes() if named else b""
+            packed = names_of(every[mine], range_of(every[mine], ranges)).tobytes() if named else keys.tobytes()
         else:
             packed = planes(every[mine], NAME_BYTES if named else HASH_BYTES)
         return {"range": [at], "block": [int(keys[0]) ^ turn], "settled": [is_settled], "hashes": [packed],
-                "places": [b"" if named else planes(places[mine])], "keys": [items.tobytes()], "lengths": [runs.tobytes()]}
+                "places": [b"" if named else planes(places[mine])], "keys": [planes(items)], "lengths": [planes(runs)]}
 
-    if settled.any():
+    if settled.any() or not named:
         yield row(turn % ranges, np.flatnonzero(settled), True)
     sent = np.flatnonzero(once)
     at = range_of(every[sent], ranges)
@@ -127,7 +129,7 @@ def sender(hashes_of: Callable[[int, bytes], tuple[int, np.ndarray]], ranges: in
 
 def keys_of(row: dict[str, object]) -> np.ndarray:
     """The key of each hash in a row of ``PACKED``."""
-    return np.repeat(np.frombuffer(row["keys"], np.int64), np.frombuffer(row["lengths"], np.uint32))
+    return np.repeat(from_planes(row["keys"], "<i8"), from_planes(row["lengths"], "<u4"))
 
 
 def shared_hashes(items: DataFrame, hashes_of: Callable[[int, bytes], tuple[int, np.ndarray]], about: int) -> DataFrame:
@@ -141,8 +143,8 @@ def shared_hashes(items: DataFrame, hashes_of: Callable[[int, bytes], tuple[int,
     packed, answer, found = (arrow_schema(items, s) for s in (PACKED, ANSWER, FOUND))
 
     def count(rows: pa.Table) -> pa.Table:
-        blocks = rows.select(["block", "settled", "places", "keys", "lengths"]).to_pylist()
-        hashes = [np.zeros(0, np.uint64), *(from_planes(h.as_py(), "<u8", HASH_BYTES) for h in rows.column("hashes"))]
+        blocks = rows.to_pylist()
+        hashes = [np.zeros(0, np.uint64), *(from_planes(b"" if row["settled"] else row["hashes"], "<u8", HASH_BYTES) for row in blocks)]
         twice = found_twice(np.concatenate(hashes))
         out: dict[str, list] = {f.name: [] for f in answer}
         at = 0
@@ -152,18 +154,19 @@ def shared_hashes(items: DataFrame, hashes_of: Callable[[int, bytes], tuple[int,
                 hit = twice[at:at + len(own)]
                 keys, places = keys[hit], places[hit]
                 at += len(own)
-            if len(keys):
-                for name, value in zip(out, (row["block"], keys.tobytes(), places.tobytes())):
+            if len(keys) or row["settled"]:
+                for name, value in zip(out, (row["block"], keys.tobytes(), places.tobytes(), row["hashes"] if row["settled"] else None)):
                     out[name].append(value)
         return pa.table([pa.array(out[f.name], f.type) for f in answer], schema=answer)
 
     def put_together(rows: pa.Table) -> pa.Table:
         keys, places = (np.frombuffer(b"".join(rows.column(c).to_pylist()), kind) for c, kind in (("keys", np.int64), ("places", np.int32)))
+        every_key = np.frombuffer(b"".join(filter(None, rows.column("every_key").to_pylist())), np.int64)
         order = np.argsort(keys, kind="stable")
         keys, places = keys[order], places[order]
-        begins = np.flatnonzero(np.diff(keys, prepend=keys[0] ^ 1))
+        begins = np.flatnonzero(np.diff(keys, prepend=-1))
         stretches = zip(begins.tolist(), [*begins[1:].tolist(), len(keys)])
-        return pa.table([pa.array(keys[begins]), pa.array([places[a:b].tobytes() for a, b in stretches], pa.binary())], schema=found)
+        return pa.table([pa.array(every_key[keys[begins]]), pa.array([places[a:b].tobytes() for a, b in stretches], pa.binary())], schema=found)
 
     answers = items.mapInArrow(sender(hashes_of, 1 + about // RANGE_HASHES, False, packed), PACKED).groupBy("range").applyInArrow(count, ANSWER)
     return answers.groupBy("block").applyInArrow(put_together, FOUND)
