@@ -198,6 +198,44 @@ def migration_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
     return blockers(spark, data_dir, s, members)
 
 
+def complete_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables that must join a batch so that no foreign key enters from outside, and whether they can."""
+    seeds = _batch_seeds(spark, data_dir)
+    edges = lineage.fk_edges(_t(spark, data_dir, "fk_constraints"))
+    found = lineage.dependents(seeds, edges, edges.select(F.col("child").alias("id")).distinct())
+    added = found.join(seeds, ["group", "id"], "left_anti")
+    movable = (_t(spark, data_dir, "relations").filter(F.col("kind").isin("table", "partition") & F.col("colocated"))
+               .select(F.col("rel_id").alias("id"), F.lit(True).alias("can_join")))
+    return added.join(movable, "id", "left").select(F.col("group").alias("batch_id"), F.col("id").alias("rel_id"), F.col("step").cast("int").alias("hops"),
+                                                    F.coalesce("can_join", F.lit(False)).alias("can_join"))
+
+
+def schedule_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which batches can run at the same time, and which wait for earlier ones that replace the same tables or views.
+
+    Batches also conflict when a foreign key leads from a table of one to a
+    table of the other.  A batch runs one wave after the last one it waits for.
+    """
+    requests = _t(spark, data_dir, "migration_requests")
+    batches = requests.groupBy("batch_id").agg(F.min("requested_at").alias("first_at"))
+    seeds = _batch_seeds(spark, data_dir)
+    views = batch_view_sets(seeds, seed_view_sets(spark, data_dir, seeds))
+    touched = seeds.select("group", "id").unionByName(views).distinct()
+    keys = lineage.fk_edges(_t(spark, data_dir, "fk_constraints"))
+    one, other = (df.select(F.col("group").alias(name), F.col("id").alias(key)) for df, name, key in ((touched, "a", "id"), (touched, "b", "id")))
+    child, parent = seeds.select(F.col("group").alias("a"), F.col("id").alias("child")), seeds.select(F.col("group").alias("b"), F.col("id").alias("parent"))
+    met = one.join(other, "id").select("a", "b").unionByName(keys.join(child, "child").join(parent, "parent").select("a", "b"))
+    met = met.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    a, b = (batches.select(F.col("batch_id").alias(x), F.struct("first_at", "batch_id").alias(f"{x}_order")) for x in "ab")
+    later = F.col("a_order") > F.col("b_order")
+    waits = met.join(a, "a").join(b, "b").select(F.when(later, F.col("a")).otherwise(F.col("b")).alias("child"), F.when(later, F.col("b")).otherwise(F.col("a")).alias("parent"))
+    all_of_them = F.lit(0).cast("bigint").alias("group")
+    order = lineage.dependency_order(batches.select(all_of_them, F.col("batch_id").alias("id")), waits.select(all_of_them, "child", "parent"))
+    lists = waits.groupBy(F.col("child").alias("id")).agg(F.sort_array(F.collect_list("parent")).alias("waits_for"))
+    return order.join(lists, "id", "left").select(F.col("id").alias("batch_id"), (F.col("level") + 1).alias("wave"),
+                                                  F.coalesce("waits_for", F.array().cast("array<bigint>")).alias("waits_for"))
+
+
 def dependents_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table: views depending on it through chains of views, and the longest chain."""
     relations = _t(spark, data_dir, "relations")

@@ -169,6 +169,17 @@ def changed_rows_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
                                       LEDGER_KEY)
 
 
+def column_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ledger column, the keys whose latest version differs between the ledger and its copy."""
+    source, target = (versions.latest_version(_t(spark, data_dir, name), LEDGER_KEY, versions_col=None) for name in ("ledger_entries", "ledger_loaded"))
+    return verify.column_differences(source, target, LEDGER_KEY)
+
+
+def column_stats_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fresh statistics of the ledger's columns beside the last ones kept of the original."""
+    return stats.stats_drift(_t(spark, data_dir, "ledger_entries"), _t(spark, data_dir, "ledger_stats"))
+
+
 def missing_keys_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys the copy lacks, and keys only the copy has."""
     return verify.missing_keys(_t(spark, data_dir, "ledger_entries"), _t(spark, data_dir, "ledger_loaded"), LEDGER_KEY)

@@ -29,6 +29,11 @@ def inflight_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return runlog.inflight_tables(_t(spark, data_dir, "phase_log"))
 
 
+def host_copy_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most slices that copied on each database node at the same time."""
+    return runlog.host_copy_peaks(_t(spark, data_dir, "copy_progress"))
+
+
 def copy_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do the slices' final counters add up to the rows each finished copy reported?"""
     return runlog.copy_completeness(_t(spark, data_dir, "copy_progress"), _t(spark, data_dir, "phase_log"))

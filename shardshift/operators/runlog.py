@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shardshift.functions.ranking import running_sums
+
 SLICE = ["run_id", "rel_id", "slice"]
 
 
@@ -93,6 +95,23 @@ def copy_rate_by_slice(copy_progress: DataFrame) -> DataFrame:
                       F.when(secs != 0, F.col("_last.tuples_done") / secs).cast("double").alias("rows_per_sec"))
 
 
+def host_copy_peaks(copy_progress: DataFrame) -> DataFrame:
+    """Per host: its slices, the most of them active at one instant, and the first such instant.
+
+    A slice is active on a host from its first to its last sample there.  Each
+    start counts 1 and each end -1; a host's changes add up to 0, so one running sum
+    over all hosts in order gives the active slices of each.
+    """
+    spans = samples(copy_progress).groupBy("host", *SLICE).agg(F.min("sampled_at").alias("start"), F.max("sampled_at").alias("end"))
+    # at one instant starts come before ends
+    turns = F.array(F.struct(F.col("start").alias("at"), F.lit(0).alias("is_end"), F.lit(1).alias("change")),
+                    F.struct(F.col("end").alias("at"), F.lit(1).alias("is_end"), F.lit(-1).alias("change")))
+    changes = spans.select("host", *SLICE, F.inline(turns))
+    active = running_sums(changes, ["host", "at", "is_end", *SLICE], "change", "before").filter("is_end = 0")
+    peak = F.max(F.struct((F.col("before") + 1).alias("n"), (-F.unix_micros("at")).alias("sooner"), F.col("at")))
+    return active.groupBy("host").agg(F.count(F.lit(1)).alias("slices"), peak.alias("peak")).select("host", "slices", F.col("peak.n").alias("peak"), F.col("peak.at").alias("peak_at"))
+
+
 def copy_completeness(copy_progress: DataFrame, phase_log: DataFrame) -> DataFrame:
     ev = events(phase_log).filter((F.col("phase") == "copy") & (F.col("status") == "ok") & (F.col("method") == "copy"))
     expected = ev.groupBy("run_id", "rel_id").agg(F.max("rows").alias("expected_rows"))

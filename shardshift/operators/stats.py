@@ -13,7 +13,7 @@ import math
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -135,6 +135,41 @@ def _replace_partitions(spark: SparkSession, df: DataFrame, table: str) -> None:
     spark.catalog.refreshTable(table)
 
 
+def _bound(text: str | None, dtype: T.DataType) -> Column:
+    """A bound kept as text, as a value of the column's type; NULL if it is none.  Timestamps are in UTC."""
+    if isinstance(dtype, T.StringType):
+        return F.lit(text).cast("string")
+    bare = F.btrim(F.lit(text).cast("string"), F.lit(" \t\n\r"))
+    if isinstance(dtype, T.TimestampType):
+        return F.try_to_timestamp(F.concat(bare, F.lit("Z")))
+    kind = "decimal(38,9)" if isinstance(dtype, T.NumericType) and not isinstance(dtype, (T.FloatType, T.DoubleType)) else dtype.simpleString()
+    return bare.try_cast(kind)
+
+
+def stats_drift(df: DataFrame, kept: DataFrame) -> DataFrame:
+    """Fresh statistics of each scalar column of ``df`` beside the last ones kept of it.
+
+    ``kept`` has a row for each column and collection (``stat_id, column_name,
+    collected_at, null_frac, n_distinct, min_value, max_value``), a few rows a
+    column; the latest one counts.  ``outside_rows`` counts the values below its
+    minimum or above its maximum.
+    """
+    fields = scalar_columns(df)
+    last = kept.filter(F.col("column_name").isin([f.name for f in fields])).groupBy("column_name").agg(F.max_by(
+        F.struct("null_frac", "n_distinct", "min_value", "max_value"), F.struct("collected_at", "stat_id")).alias("old")).select("column_name", "old.*")
+    old = {r["column_name"]: r for r in last.collect()}  # a row a column
+    outside = []
+    for i, f in enumerate(fields):
+        value, bounds = F.col(f"`{f.name}`"), old.get(f.name)
+        low, high = (_bound(bounds[b] if bounds else None, f.dataType) for b in ("min_value", "max_value"))
+        outside.append(F.count_if((value < low) | (value > high)).alias(f"o{i}"))
+    lines = [F.struct(F.lit(f.name).alias("column_name"), F.col("rows"), F.col(f"o{i}").alias("outside_rows")) for i, f in enumerate(fields)]
+    counted = df.agg(F.count(F.lit(1)).alias("rows"), *outside).select(F.inline(F.array(*lines)))
+    fresh = counted.join(column_profile(df), "column_name").join(last, "column_name", "left")
+    return fresh.select("column_name", F.col("null_frac").alias("old_null_frac"), F.when(F.col("rows") > 0, F.col("nulls") / F.col("rows")).alias("new_null_frac"),
+                        F.col("n_distinct").alias("old_n_distinct"), F.col("ndv").alias("new_n_distinct"), "outside_rows")
+
+
 def _sketch_input(c, dtype):
     """An injective long or string image of a value, in a type the HLL sketch takes.
 

@@ -156,6 +156,23 @@ def changed_rows_by_key(source: DataFrame, target: DataFrame, key: Sequence[str]
         .drop("_differs")
 
 
+def column_differences(source: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per column outside ``key``: keys on both sides whose values differ: ``(column_name, compared, differing, source_null, target_null)``.
+
+    Both sides have at most one row a key.  NULL equals NULL, maps compare by
+    their entries.  All columns are counted in one aggregation.
+    """
+    cols = [c for c in source.columns if c not in key]
+    a, b = (_comparable(df.select(*key, *cols)).toDF(*key, *[f"{side}{i}" for i in range(len(cols))]) for df, side in ((source, "a"), (target, "b")))
+    counts = [F.count(F.lit(1)).alias("compared")]
+    for i in range(len(cols)):
+        x, y = F.col(f"a{i}"), F.col(f"b{i}")
+        counts += [F.count_if(~x.eqNullSafe(y)).alias(f"d{i}"), F.count_if(x.isNull() & y.isNotNull()).alias(f"s{i}"), F.count_if(x.isNotNull() & y.isNull()).alias(f"t{i}")]
+    lines = [F.struct(F.lit(c).alias("column_name"), F.col("compared"), F.col(f"d{i}").alias("differing"), F.col(f"s{i}").alias("source_null"),
+                      F.col(f"t{i}").alias("target_null")) for i, c in enumerate(cols)]
+    return a.join(b, list(key)).agg(*counts).select(F.inline(F.array(*lines)))
+
+
 def missing_keys(source: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keys on one side only: ``(*key, side, rows)`` with side ``missing`` or ``extra``."""
     key = list(key)

@@ -10,7 +10,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["tenants", "accounts", "ledger_entries", "ledger_loaded", "relations", "rel_columns", "view_deps",
+TABLES = ["tenants", "accounts", "ledger_entries", "ledger_loaded", "ledger_stats", "relations", "rel_columns", "view_deps",
           "fk_constraints", "migration_requests", "phase_log", "copy_progress"]
 
 

@@ -174,3 +174,37 @@ def test_long_chains_take_few_checkpoints(spark, monkeypatch):
     assert {i: s for (g, i), s in steps.items() if g == 5} == expected
     assert {i: s for (g, i), s in steps.items() if g == 6} == {61: 1, 62: 2, 63: 3, 64: 4, 65: 5}
     assert len(written) < n / 5
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_completed_and_scheduled_batches_match_a_plain_search(spark, dataset):
+    data_dir = f"{data_root()}/{dataset}"
+    con = duckdb.connect()
+    fks = {(int(c), int(p)) for c, p in con.execute(f"SELECT child_id, parent_id FROM read_parquet('{data_dir}/fk_constraints.parquet')").fetchall() if c != p}
+    kinds = dict(con.execute(f"SELECT rel_id, kind IN ('table', 'partition') AND coalesce(colocated, false) FROM read_parquet('{data_dir}/relations.parquet')").fetchall())
+    first_at = dict(con.execute(f"SELECT batch_id, min(requested_at) FROM read_parquet('{data_dir}/migration_requests.parquet') GROUP BY 1").fetchall())
+    seeds, views = defaultdict(set), defaultdict(set)
+    for r in catalog.eligibility_check(spark, data_dir).collect():
+        if r["eligible"]:
+            seeds[r["batch_id"]].add(r["source_rel_id"])
+    for r in catalog.dependent_views(spark, data_dir).collect():
+        views[r["batch_id"]].add(r["view_id"])
+
+    expected = set()
+    for b, own in seeds.items():
+        reached, step, last = set(own), 0, set(own)
+        while last:
+            step += 1
+            last = {c for c, p in fks if p in last} - reached
+            reached |= last
+            expected |= {(b, i, step, kinds.get(i, False)) for i in last}
+    assert {tuple(r) for r in catalog.complete_batches(spark, data_dir).collect()} == expected
+
+    order = sorted(first_at, key=lambda b: (first_at[b], b))
+    waves = {}
+    for n, b in enumerate(order):
+        waits = sorted(a for a in order[:n] if seeds[a] & seeds[b] or views[a] & views[b]
+                       or any((c in seeds[a] and p in seeds[b]) or (c in seeds[b] and p in seeds[a]) for c, p in fks))
+        waves[b] = (1 + max((waves[a][0] for a in waits), default=0), waits)
+    found = {r["batch_id"]: (r["wave"], r["waits_for"]) for r in catalog.schedule_batches(spark, data_dir).collect()}
+    assert found == waves
