@@ -256,8 +256,8 @@ def hot_keys(df: DataFrame, key: str, min_share: float, capacity: int = 200) ->
     value = F.col(key)
     if isinstance(df.schema[key].dataType, (T.FloatType, T.DoubleType)):
         value = F.when(F.col("_nan"), F.lit(float("nan")).cast(key_type)).otherwise(value)
-    total = df.select(F.count(F.lit(1))).scalar()
-    least = (min_share - 1 / (capacity + 1)) * df.count()
+    total = df.count()
+    least = (min_share - 1 / (capacity + 1)) * total
     cand = (cand.select(value.alias(key), "_c").filter(F.col(key).isNotNull()).groupBy(key).agg(F.sum("_c").alias("_c"))
             .filter(F.col("_c") >= least).select(key))
     counted = df.select(key).join(F.broadcast(cand), key, "left_semi").groupBy(key).agg(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared folder for job state, read from ``spark.checkpoint.dir``."""
+    """The shared folder for job state, read from ``spark.checkpoint.dir``, with its scheme."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
@@ -20,7 +20,17 @@ def scratch_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
-    return root.rstrip("/")
+    return with_scheme(spark, root)
+
+
+def with_scheme(spark: SparkSession, folder: str) -> str:
+    """``folder`` as Spark reads it: without a scheme it lies in the cluster's default store.
+
+    Tasks that open files themselves then look there too.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.makeQualified(path).toString().rstrip("/")
 
 
 def new_folder(spark: SparkSession, prefix: str) -> str:

@@ -296,3 +296,19 @@ def test_slice_plan_random_tables_match_arithmetic(spark):
         else:
             want = [("copy", s, est // n + (1 if s < est % n else 0)) for s in range(n)]
         assert sorted(got[t], key=lambda x: (x[1] is None, x[1])) == want, (t, est, n)
+
+
+def test_a_bare_folder_lies_in_the_default_store(spark):
+    from shardshift.session import new_folder, with_scheme
+
+    assert new_folder(spark, "x").startswith("file:/")
+    assert with_scheme(spark, "/shared/state/") == "file:/shared/state"
+    settings = spark._jsc.hadoopConfiguration()
+    settings.set("fs.viewfs.mounttable.cluster.link./shared", "file:///tmp")
+    before = settings.get("fs.defaultFS")
+    settings.set("fs.defaultFS", "viewfs://cluster/")
+    try:
+        assert with_scheme(spark, "/shared/state") == "viewfs://cluster/shared/state"
+        assert with_scheme(spark, "file:///own") == "file:/own"
+    finally:
+        settings.set("fs.defaultFS", before)
