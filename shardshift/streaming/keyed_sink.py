@@ -3,14 +3,16 @@
 Some results depend on the order of a group's events (a slice's counter
 restarts, a batch's latest run), and late events may land anywhere in that
 order, so a streaming aggregate cannot produce them.  This sink keeps every
-distinct event in a store and, per micro-batch, recomputes only the touched
-groups:
+distinct event in a store and, per micro-batch, recomputes only what the new
+events belong to:
 
-* each event is tagged with a part ``pmod(hash(group), parts)``;
+* store and result have a folder for each value of ``part_col``, which decides a
+  group's run or batch; those end at some time, so a micro-batch reads and
+  writes the folders of the active ones only, however long the history is;
 * events whose id is not yet stored are appended to the store (the anti join
   makes a replayed micro-batch append nothing);
-* the touched parts are recomputed from the store and written into the
-  result table with dynamic partition overwrite, so every other part is left
+* the touched folders are recomputed from the store and written into the
+  result table with dynamic partition overwrite, so every other one is left
   alone.
 
 Store, result and the stream's checkpoint live under one folder; a job
@@ -21,7 +23,7 @@ result as an uninterrupted run.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,10 +35,9 @@ from pyspark.sql import types as T
 class KeyedSink:
     root: str
     id_col: str
-    group_cols: Sequence[str]
+    part_col: str
     compute: Callable[[DataFrame], DataFrame]
     schema: T.StructType
-    parts: int = 16
 
     @property
     def store_path(self) -> str:
@@ -58,7 +59,7 @@ class KeyedSink:
 
     @property
     def store_schema(self) -> T.StructType:
-        return T.StructType([*self.schema.fields, T.StructField("_part", T.IntegerType())])
+        return T.StructType([*self.schema.fields, T.StructField("_part", T.StringType())])
 
     def stored(self, spark: SparkSession) -> DataFrame:
         if self._exists(spark, self.store_path):
@@ -66,7 +67,7 @@ class KeyedSink:
         return spark.createDataFrame([], self.store_schema)
 
     def part_of(self) -> F.Column:
-        return F.pmod(F.hash(*[F.col(c) for c in self.group_cols]), F.lit(self.parts)).cast("int")
+        return F.concat(F.lit("p"), F.coalesce(F.col(self.part_col).cast("string"), F.lit("")))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

@@ -9,19 +9,16 @@ from shardshift.sources.files import COPY_PROGRESS_SCHEMA, PHASE_LOG_SCHEMA
 from shardshift.streaming.keyed_sink import KeyedSink, file_stream, run_to_end
 
 
-def slice_state_sink(root: str, parts: int = 16) -> KeyedSink:
-    return KeyedSink(root, "sample_id", runlog.SLICE, lambda df: runlog.slice_state(df, deduped=True),
-                     COPY_PROGRESS_SCHEMA, parts)
+def slice_state_sink(root: str) -> KeyedSink:
+    return KeyedSink(root, "sample_id", "run_id", lambda df: runlog.slice_state(df, deduped=True), COPY_PROGRESS_SCHEMA)
 
 
-def throughput_sink(root: str, parts: int = 16) -> KeyedSink:
-    return KeyedSink(root, "sample_id", ["run_id", "rel_id"],
-                     lambda df: runlog.throughput_windows(df, deduped=True), COPY_PROGRESS_SCHEMA, parts)
+def throughput_sink(root: str) -> KeyedSink:
+    return KeyedSink(root, "sample_id", "run_id", lambda df: runlog.throughput_windows(df, deduped=True), COPY_PROGRESS_SCHEMA)
 
 
-def batch_monitor_sink(root: str, parts: int = 16) -> KeyedSink:
-    return KeyedSink(root, "log_id", ["batch_id"], lambda df: runlog.batch_monitor(df, deduped=True),
-                     PHASE_LOG_SCHEMA, parts)
+def batch_monitor_sink(root: str) -> KeyedSink:
+    return KeyedSink(root, "log_id", "batch_id", lambda df: runlog.batch_monitor(df, deduped=True), PHASE_LOG_SCHEMA)
 
 
 def follow(spark: SparkSession, source_path: str, sink: KeyedSink, max_files: int | None = None) -> DataFrame:
