@@ -124,9 +124,12 @@ class LanguageModel:
         return names, score
 
 
-def learn_languages(docs: DataFrame, learn_from: str = "true", texts_per_language: int = 400) -> LanguageModel | None:
+def learn_languages(docs: DataFrame, learn_from: str = "true", texts_per_language: int = 400, max_texts: int = 8000) -> LanguageModel | None:
     """Fit a model on about ``texts_per_language`` different texts of each value of ``lang``; None if there is none.
 
+    The sample goes to the driver, 16 KB a text.  With so many languages that it
+    would exceed ``max_texts``, each gives an equal share of those, ten at least.
+
     Rows need a text with a letter, a ``lang`` and the SQL condition
     ``learn_from``.  A language of fewer texts gives all of them, and copies
     count once.  Which are taken is decided by a hash of text and language, so
@@ -137,7 +140,8 @@ def learn_languages(docs: DataFrame, learn_from: str = "true", texts_per_languag
     counts = {r["lang"]: r["texts"] for r in known.select("lang", place.alias("place")).distinct().groupBy("lang").agg(F.count("*").alias("texts")).collect()}
     if not counts:
         return None
-    share = F.element_at(F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, texts_per_language / n)]), F.col("lang"))
+    wanted = min(texts_per_language, max(10, max_texts // len(counts)))
+    share = F.element_at(F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, wanted / n)]), F.col("lang"))
     draw = F.shiftrightunsigned(place, 11) / F.lit(float(1 << 53))
     schema = "lang string, place long, profile binary"
 

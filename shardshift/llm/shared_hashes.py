@@ -8,9 +8,10 @@ block, and the block's keys travel once.  A packed hash takes about ten
 bytes on its way, a fraction of a row's.
 
 A hash found twice by the task that reads it is settled there and sent once, so
-one that a third of all items share loads no single task.  Hashes travel with 56
-bits besides their range: of ten million million, fewer than a thousand are taken
-for shared by mistake.  Where the answer is compared exactly afterwards, 40 bits do.
+one that a third of all items share loads no single task.  Hashes have 64 bits,
+with their range, or fewer where the answer is compared exactly afterwards.  Of ten
+thousand million different ones (some 60 GB of text) about five are taken for
+shared by mistake, and the number grows with the square of theirs.
 """
 
 from __future__ import annotations
