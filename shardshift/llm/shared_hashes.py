@@ -36,7 +36,7 @@ HASH_BYTES, NAME_BYTES = 7, 5
 PACKED = "range int, block long, settled boolean, hashes binary, places binary, keys binary, lengths binary"
 ANSWER = "block long, keys binary, places binary, every_key binary"
 FOUND = "key long, places binary"
-NAMED = "keys binary, names binary"
+NAMED = "key long, name long"
 
 
 def planes(values: np.ndarray, width: int | None = None) -> bytes:
@@ -174,7 +174,7 @@ def shared_hashes(items: DataFrame, hashes_of: Callable[[int, bytes], tuple[int,
 
 
 def named_hashes(items: DataFrame, hashes_of: Callable[[int, bytes], tuple[int, np.ndarray]], about: int) -> DataFrame:
-    """``keys, names``: packed 64-bit item keys and, for each, the name of a hash that also occurs elsewhere.
+    """``key, name``: an item's key and the name of one of its hashes that also occurs elsewhere.
 
     Takes what ``shared_hashes`` takes, but elsewhere means under another key.
     Equal hashes have equal names, and now and then two others have: what
@@ -184,7 +184,7 @@ def named_hashes(items: DataFrame, hashes_of: Callable[[int, bytes], tuple[int,
 
     def count(rows: pa.Table) -> pa.Table:
         blocks = rows.select(["range", "settled", "hashes", "keys", "lengths"]).to_pylist()
-        out = [(keys_of(row).tobytes(), row["hashes"]) for row in blocks if row["settled"]]
+        out = [(keys_of(row), np.frombuffer(row["hashes"], np.int64)) for row in blocks if row["settled"]]
         counted = [row for row in blocks if not row["settled"]]
         if counted:
             hashes = np.concatenate([from_planes(row["hashes"], "<u8", NAME_BYTES) for row in counted])
@@ -194,8 +194,8 @@ def named_hashes(items: DataFrame, hashes_of: Callable[[int, bytes], tuple[int,
             new = np.append(True, (hashes[1:] != hashes[:-1]) | (keys[1:] != keys[:-1]))
             hashes, keys = hashes[new], keys[new]
             shared = found_twice(hashes)
-            out.append((keys[shared].tobytes(), names_of(hashes[shared], counted[0]["range"]).tobytes()))
-        return pa.table([pa.array(c, pa.binary()) for c in zip(*out)], schema=answer)
+            out.append((keys[shared], names_of(hashes[shared], counted[0]["range"]).view(np.int64)))
+        return pa.table([pa.array(np.concatenate(c)) for c in zip(*out)], schema=answer)
 
     return items.mapInArrow(sender(hashes_of, 1 + about // RANGE_HASHES, True, packed), PACKED).groupBy("range").applyInArrow(count, NAMED)
 

@@ -122,10 +122,7 @@ def signature_members(docs: DataFrame, words: int, percent: int, about: int) ->
 
     found = named_hashes(docs.select(F.lit(0).cast("long").alias("key"), "text"), sign, about)
 
-    def unpack(batch: pa.RecordBatch) -> dict[str, object]:
-        return {name: np.frombuffer(b"".join(batch.column(c).to_pylist()), np.int64) for name, c in (("signature", "names"), ("node", "keys"))}
-
-    members = stored(map_arrow(found, unpack, "signature long, node long").distinct(), "signatures")
+    members = stored(found.select(F.col("name").alias("signature"), F.col("key").alias("node")).distinct(), "signatures")
     holders = members.groupBy("signature").agg(F.bit_xor(F.xxhash64("node")).alias("all"), F.count(F.lit(1)).alias("n"))
     one = holders.filter("n > 1").groupBy("all", "n").agg(F.min("signature").alias("signature"))
     return members.join(one.select("signature"), "signature", "left_semi")
