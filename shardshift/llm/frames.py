@@ -14,6 +14,9 @@ from shardshift.session import new_folder
 #: The white space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = " \t\n\x0b\f\r"
 
+#: Texts can be long: the usual ten thousand of a batch take up to a hundred megabytes outside the heap, in every task.
+BATCH_SETTING, ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1000
+
 
 def word_count(text: Column) -> Column:
     """Number of runs of non-blank characters in ``text``; NULL counts as no text."""
@@ -42,10 +45,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet into a new folder below the shared checkpoint folder and read it back.
 
     The rows are then computed once, whoever reads them and whatever executor is lost.
+    Python steps get them ``ARROW_ROWS`` at a time meanwhile.
     """
     spark = df.sparkSession
     path = new_folder(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, ARROW_ROWS)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
