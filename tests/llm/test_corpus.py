@@ -192,6 +192,16 @@ def test_models_on_held_out_rows(spark, sf001):
     assert kept[1] > 0.9 and kept[0] < 0.2
 
 
+def test_rules_are_calibrated_on_every_label(spark):
+    # made up for the test: random words, and a few bad texts of symbols whose ids have the greatest hashes of all
+    ids = spark.range(25_000).selectExpr("id as doc_id", "int(row_number() over (order by xxhash64(id) desc) > 10) as quality")
+    word = "if(quality = 1, substr(md5(concat(doc_id, '-', i)), 1, int(3 + (doc_id + i) % 5)), concat('#$%&|', i))"
+    docs = ids.selectExpr("doc_id", "quality", f"concat_ws(' ', transform(sequence(1, 12), i -> {word})) as text")
+    found = anomaly_rules.anomaly_verdicts(docs.select("doc_id", "text"), ids).join(ids, "doc_id")
+    kept = {r.quality: r.kept for r in found.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert kept[0] == 0 and kept[1] >= 0.995
+
+
 def test_empty_tables(spark, corpus):
     docs = corpus[2].limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int")
