@@ -69,6 +69,42 @@ def refresh_stats(spark: SparkSession, table: str, had_stats: bool | None = None
     return column_profile(spark.table(table), names)
 
 
+def partition_figures(df: DataFrame, partition: str, fields: Sequence[T.StructField]) -> DataFrame:
+    """Per partition its ``rows``, and ``nulls_i, min_i, max_i`` of each of the ``fields``.
+
+    The ends of texts are looked for among the different ones, as Spark sorts what it
+    takes the least text of: a task would hold all the rows it reads.
+    """
+    part = F.col(f"`{partition}`")
+    texts = [i for i, f in enumerate(fields) if isinstance(f.dataType, T.StringType)]
+    sums = [F.count(F.lit(1)).alias("rows")]
+    for i, f in enumerate(fields):
+        c = F.col(f"`{f.name}`")
+        sums += [F.count_if(c.isNull()).alias(f"nulls_{i}"), *([] if i in texts else [F.min(c).alias(f"min_{i}"), F.max(c).alias(f"max_{i}")])]
+    found = df.groupBy(part.alias("_part")).agg(*sums)
+    for i in texts:
+        different = df.select(part.alias("_of"), F.col(f"`{fields[i].name}`").alias("value")).distinct()
+        ends = different.groupBy("_of").agg(F.min("value").alias(f"min_{i}"), F.max("value").alias(f"max_{i}"))
+        found = found.join(ends, F.col("_part").eqNullSafe(F.col("_of")), "left").drop("_of")
+    figures = [f"{x}_{i}" for i in range(len(fields)) for x in ("nulls", "min", "max")]
+    return found.select("rows", *figures, F.col("_part").alias(partition))
+
+
+def partition_values(df: DataFrame, partition: str, fields: Sequence[T.StructField]) -> DataFrame:
+    """``column_name, value`` and the partition: the different values of each of the ``fields`` as text, NULL left out.
+
+    Each column is read by itself, so that a task holds the values of one column in one piece
+    of a file.  Were rows turned into a line a column, Spark would read each bucket of a table in one task.
+    """
+    tz = session_time_zone(df.sparkSession)
+    found = None
+    for f in fields:
+        value = value_text(F.col(f"`{f.name}`"), f.dataType, tz)
+        own = df.select(F.lit(f.name).alias("column_name"), value.alias("value"), F.col(f"`{partition}`").alias(partition)).filter("value is not null").distinct()
+        found = own if found is None else found.union(own)
+    return found
+
+
 def refresh_partition_stats(spark: SparkSession, table: str, partition: str, changed: Sequence[object] | None = None) -> DataFrame:
     """Column statistics of a partitioned table, per partition and in total, reading only partitions that ``changed``.
 
@@ -89,15 +125,7 @@ def refresh_partition_stats(spark: SparkSession, table: str, partition: str, cha
         read = read.filter(part.isin(list(changed)))
     fields = [f for f in scalar_columns(read) if f.name != partition]
     tz = session_time_zone(spark)
-
-    cells = [F.struct(F.lit(f.name).alias("column_name"), value_text(F.col(f"`{f.name}`"), f.dataType, tz).alias("value")) for f in fields]
-    distinct = read.select(F.inline(F.array(*cells)), part.alias(partition)).filter("value is not null").distinct()
-    sums = [F.count(F.lit(1)).alias("rows")]
-    for i, f in enumerate(fields):
-        c = F.col(f"`{f.name}`")
-        sums += [F.count_if(c.isNull()).alias(f"nulls_{i}"), F.min(c).alias(f"min_{i}"), F.max(c).alias(f"max_{i}")]
-    summed = read.groupBy(part.alias(partition)).agg(*sums)
-    for name, summary in ((figures, summed), (values, distinct)):
+    for name, summary in ((figures, partition_figures(read, partition, fields)), (values, partition_values(read, partition, fields))):
         summary = summary.select(*[c for c in summary.columns if c != partition], partition)
         if every:
             summary.write.mode("overwrite").format("parquet").partitionBy(partition).saveAsTable(name)
@@ -113,8 +141,10 @@ def refresh_partition_stats(spark: SparkSession, table: str, partition: str, cha
                       value_text(F.col(f"max_{i}"), f.dataType, tz).alias("max_value")) for i, f in enumerate(fields)]
     report = stored.unionByName(whole).select(part.alias("partition"), "rows", F.inline(F.array(*lines)))
     known = spark.table(values)
+    # most values are in one partition only: dealt out at once, no task gathers those of the files it reads
+    dealt = known.select("column_name", "value").repartition("column_name", "value")
     ndv = known.groupBy(part.alias("partition"), "column_name").agg(F.count(F.lit(1)).alias("ndv")).unionByName(
-        known.select("column_name", "value").distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("ndv"))
+        dealt.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("ndv"))
         .withColumn("partition", F.lit(None).cast(stored.schema[partition].dataType)))
     r, d = report.alias("r"), ndv.alias("d")
     met = r.join(d, F.col("r.partition").eqNullSafe(F.col("d.partition")) & (F.col("r.column_name") == F.col("d.column_name")), "left")

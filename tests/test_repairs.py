@@ -132,3 +132,18 @@ def test_statistics_merge_over_partitions_and_read_only_changed_ones(spark):
     before = found([])[0]
     frame([(1000, 1, "unseen", None, "2026-01")]).write.insertInto(table)
     assert found([]) == (before, set()) and found(["2026-01"])[0] == expected()
+
+
+def test_partition_statistics_read_pieces_of_files_not_whole_buckets(spark, capsys):
+    table = f"{fresh_database(spark, 'buckets')}.ledger"
+    rows = spark.range(100).selectExpr("id", "concat('s', id % 7) as status", "concat('2026-0', 1 + id % 3) as month")
+    rows.write.format("parquet").partitionBy("month").bucketBy(2, "id").saveAsTable(table)
+    stored = spark.table(table)
+    fields = [f for f in stored.schema.fields if f.name != "month"]
+    stats.partition_values(stored, "month", fields).explain()
+    stats.partition_figures(stored, "month", fields).explain()
+    plans = capsys.readouterr().out
+    assert "Bucketed: false" in plans and "Bucketed: true" not in plans
+    # a line a column, which is what the values are, would keep the buckets together
+    stored.selectExpr("inline(array(struct(status as value), struct(string(id) as value)))").distinct().explain()
+    assert "Bucketed: true" in capsys.readouterr().out
