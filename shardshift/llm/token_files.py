@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -97,6 +98,52 @@ def decode_file(raw: bytes) -> tuple[list[int | None], np.ndarray, np.ndarray]:
     return [i if k else None for i, k in zip(ids.tolist(), known)], counts, tokens
 
 
+def packed(ids: list[int]) -> bytes:
+    """``ids`` as little-endian 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class Pieces(dict):
+    """The ids of pieces of text; a piece that is asked for the first time is encoded and kept.
+
+    Most new pieces are a word with the punctuation after it, or several of them on
+    lines of their own.  The tokenizer always cuts those between letters, punctuation and
+    line feed, so their parts go straight to its merges, which takes half the time.
+    """
+
+    #: A word of Latin letters and the punctuation after it.
+    WORD = re.compile(r"( ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u017F]+)([!-/:-@\[-`{-~]*)")
+
+    #: A line feed between two characters that are not white space.
+    LINE = re.compile(r"(?<=\S)\n(?=\S)")
+
+    #: The characters that stand for bytes in the vocabulary of a byte-level tokenizer, where they are not the bytes' own.
+    SHOWN = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
+
+    def __init__(self, tokenizer: object):
+        super().__init__()
+        self.tokenizer, self.merge = tokenizer, tokenizer.model.tokenize
+        added = tokenizer.get_added_tokens_decoder().values()
+        #: No added token can lie in a word with its punctuation, or reach over a line feed.
+        self.cuts = not any(t.lstrip or t.rstrip or "\n" in t.content or self.WORD.fullmatch(t.content) or self.WORD.fullmatch(f"a{t.content}") for t in added)
+
+    def __missing__(self, piece: str) -> bytes:
+        if self.cuts and (word := self.WORD.fullmatch(piece)):
+            ids = self[word[1]] + self.merged(word[2]) if word[2] else self.merged(piece)
+        elif self.cuts and self.LINE.search(piece):
+            ids = self["\n"].join(map(self.__getitem__, self.LINE.split(piece)))
+        else:
+            (found,) = self.tokenizer.encode_batch_fast([piece], add_special_tokens=False)
+            ids = packed(found.ids)
+        self[piece] = ids
+        return ids
+
+    def merged(self, part: str) -> bytes:
+        """The ids of a part that the tokenizer does not cut, straight from its vocabulary and merges."""
+        shown = part.replace(" ", "\u0120") if part.isascii() else part.encode().decode("latin-1").translate(self.SHOWN)
+        return packed([t.id for t in self.merge(shown)])
+
+
 class PieceEncoder:
     """Encodes texts with a byte-level BPE tokenizer file, looking repeated words up.
 
@@ -114,7 +161,7 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.max_pieces = max_pieces
-        self.pieces: dict[str, bytes] = {}
+        self.pieces = Pieces(self.tokenizer)
         kind = str(self.tokenizer.pre_tokenizer)
         self.by_piece = self.tokenizer.normalizer is None and kind.startswith("ByteLevel(") and "use_regex=True" in kind and "add_prefix_space=False" in kind
 
@@ -129,8 +176,6 @@ class PieceEncoder:
         if len(self.pieces) > self.max_pieces:
             self.pieces.clear()
         cut = [None if self.RUN.search(t) else t.replace(" ", "\0 ").split("\0") if "\0" not in t else None for t in texts]
-        new = list({p for pieces in cut if pieces for p in pieces if p not in self.pieces})
-        self.pieces.update(zip(new, self.whole(new)))
         rest = iter(self.whole([t for t, pieces in zip(texts, cut) if pieces is None]))
         look_up = self.pieces.__getitem__
         return [next(rest) if pieces is None else b"".join(map(look_up, pieces)) for pieces in cut]
