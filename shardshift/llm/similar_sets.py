@@ -8,8 +8,9 @@ sets always share a signature (the PartEnum scheme).  Sets that share one are
 then compared exactly.
 
 Equal sets are one node from the start.  Each node is first compared with one other,
-the least that it may be similar to, and then with the most alike one of each
-component it is still apart from.  Only what remains is compared pair by pair,
+the least that it may be similar to.  Nodes outside large components then meet a few
+nodes of those, which joins most of a dense group in time that grows with its size.
+What is left is compared with the most alike one of each component it is still apart from.  Only what remains is compared pair by pair,
 behind a bound on the difference that is read off small parity sketches.  No link is lost and
 dense groups never turn into all their pairs.
 """
@@ -17,6 +18,7 @@ dense groups never turn into all their pairs.
 from __future__ import annotations
 
 from functools import cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,9 @@ SPARE_PARTS, SPARE_SHARE = 2, 0.1
 #: Bits of the parity sketches that a first and a closer look compare.
 SKETCH_BITS, FINE_BITS = 512, 4096
 
+#: Pairs for each member of a signature that are compared at once, without trying to join components first.
+PAIRS_A_MEMBER = 10
+
 
 def shingle_set(text: bytes, words: int) -> np.ndarray:
     """Sorted hashes of the distinct runs of ``words`` lower-case words; a shorter text is one run."""
@@ -146,15 +151,43 @@ def side(nodes: DataFrame, name: str, sketch: str = "sketch") -> DataFrame:
     return nodes.select(F.col("node").alias(name), F.col("n_shingles").alias(f"{name}_n"), F.col(sketch).alias(f"{name}_sketch"))
 
 
-def pairs_apart(members: DataFrame, found: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """``a, b, b_part, unlike``: nodes that share a signature and may be similar, but that links do not connect yet.
+def members_apart(members: DataFrame, found: DataFrame) -> DataFrame:
+    """``signature, node, part, largest, n``: the members of signatures whose nodes the links ``found`` leave in several components.
 
-    In the largest component behind a signature no two nodes are paired.
+    ``part`` is the node's component, ``largest`` the one with most members behind the signature, which has ``n`` in all.
     """
     placed = members.join(connected_components(found), "node", "left").select("signature", "node", F.coalesce("root", "node").alias("part"))
     parts = placed.groupBy("signature", "part").agg(F.count(F.lit(1)).alias("n"))
-    largest = parts.groupBy("signature").agg(F.max(F.struct("n", "part"))["part"].alias("largest"), F.count(F.lit(1)).alias("parts")).filter("parts > 1")
-    rows = stored(placed.join(largest.drop("parts"), "signature").join(nodes.select("node", "n_shingles", "sketch"), "node"), "apart")
+    largest = parts.groupBy("signature").agg(F.max(F.struct("n", "part"))["part"].alias("largest"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("parts"))
+    return stored(placed.join(largest.filter("parts > 1").drop("parts"), "signature"), "members-apart")
+
+
+def joined_to_largest(members: DataFrame, found: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """``found`` with links into the largest component behind each signature, and the ``members_apart`` that are left.
+
+    In each round a node meets one node of that component for every signature
+    they share, another one each time, and is compared with the most alike.
+    Rounds go on while they spare a quarter of the pairs, if those are many for the members.
+    """
+    before = None
+    for again in count():
+        apart = members_apart(members, found)
+        rows, pairs = apart.agg(F.count(F.lit(1)), F.sum(F.when(F.col("part") != F.col("largest"), F.col("n")))).first()
+        if not pairs or pairs <= PAIRS_A_MEMBER * rows or before and pairs > before * 3 / 4:
+            return found, apart
+        before = pairs
+        drawn = apart.filter("part = largest").groupBy("signature").agg(F.min_by("node", F.xxhash64("node", "signature", F.lit(again))).alias("b"))
+        met = apart.filter("part != largest").select("signature", F.col("node").alias("a")).join(drawn, "signature").select("a", "b").distinct()
+        alike = likely(met, nodes, percent).groupBy("a").agg(F.min(F.struct("unlike", "b"))["b"].alias("b"))
+        found = found.union(links(alike, docs, nodes, words, percent))
+
+
+def pairs_apart(apart: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """``a, b, b_part, unlike``: nodes ``apart`` that share a signature and may be similar.
+
+    In the largest component behind a signature no two nodes are paired.
+    """
+    rows = stored(apart.drop("n").join(nodes.select("node", "n_shingles", "sketch"), "node"), "apart")
     a, b = (rows.select("signature", F.col("part").alias(f"{x}_part"), F.col("node").alias(x), F.col("n_shingles").alias(f"{x}_n"),
                         F.col("sketch").alias(f"{x}_sketch"), (F.col("part") == F.col("largest")).alias(f"{x}_in_largest")) for x in "ab")
     unlike = unlike_bits("a_sketch", "b_sketch", SKETCH_BITS)
@@ -193,8 +226,9 @@ def node_components(docs: DataFrame, nodes: DataFrame, words: int, percent: int,
     first = members.withColumnRenamed("node", "a").join(pivots, "signature").filter("a != b").select("a", "b").distinct()
     found = links(likely(first, nodes, percent).groupBy("a").agg(F.min("b").alias("b")), docs, nodes, words, percent)
 
-    # then with the most alike node of each other component, and at last with all that are still apart
-    apart = stored(likely(pairs_apart(members, found, nodes, percent), nodes, percent), "likely")
+    # then with nodes of the largest component, with the most alike node of each other one, and at last with all that are still apart
+    found, left = joined_to_largest(members, found, docs, nodes, words, percent)
+    apart = stored(likely(pairs_apart(left, nodes, percent), nodes, percent), "likely")
     alike = apart.groupBy("a", "b_part").agg(F.min(F.struct("unlike", "b"))["b"].alias("b"))
     found = found.union(links(alike, docs, nodes, words, percent))
     roots = connected_components(found)
