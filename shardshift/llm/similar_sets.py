@@ -7,18 +7,17 @@ it holds in every subset of parts that must agree for some pair, so two similar
 sets always share a signature (the PartEnum scheme).  Sets that share one are
 then compared exactly.
 
-Equal sets are one node from the start.  Each node is first compared with one other,
-the least that it may be similar to.  Nodes outside large components then meet a few
-nodes of those, which joins most of a dense group in time that grows with its size.
-What is left is compared with the most alike one of each component it is still apart from.  Only what remains is compared pair by pair,
-behind a bound on the difference that is read off small parity sketches.  No link is lost and
-dense groups never turn into all their pairs.
+Equal sets are one node from the start.  Each node is first compared with the most
+typical one behind each of its signatures, which joins most of a dense group in time
+that grows with its size.  Two nodes that this leaves apart can only be similar if they
+differ from the typical one in much the same way, so nodes are then paired by single
+differences, and these pairs compared exactly.  No link is lost and dense groups never
+turn into all their pairs.
 """
 
 from __future__ import annotations
 
 from functools import cache
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -38,11 +37,8 @@ SECOND_LEVEL = 3
 #: A set can leave out as many: those where it holds least, which unlike sets share by chance.
 SPARE_PARTS, SPARE_SHARE = 2, 0.1
 
-#: Bits of the parity sketches that a first and a closer look compare.
-SKETCH_BITS, FINE_BITS = 512, 4096
-
-#: Pairs for each member of a signature that are compared at once, without trying to join components first.
-PAIRS_A_MEMBER = 10
+#: About how many sets tell which changes to a typical set are frequent.
+ORDER_SETS = 50
 
 
 def shingle_set(text: bytes, words: int) -> np.ndarray:
@@ -101,16 +97,15 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def describe(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id, key, n_shingles, node`` and two sketches of every row; texts without words have no node."""
+    """``doc_id, key, n_shingles, node`` of every row; texts without words have no node."""
 
     def step(batch: pa.RecordBatch) -> dict[str, object]:
         sets = [shingle_set(t, words) for t in text_bytes(batch)]
         return {"doc_id": batch.column("doc_id"), "key": batch.column("key"), "n_shingles": [len(s) for s in sets],
-                "node": [node_of(s) if len(s) else None for s in sets],
-                "sketch": [sketch_of(s, SKETCH_BITS) for s in sets], "fine_sketch": [sketch_of(s, FINE_BITS) for s in sets]}
+                "node": [node_of(s) if len(s) else None for s in sets]}
 
     rows = docs.select(F.col("doc_id").cast("long"), row_key().alias("key"), "text")
-    return map_arrow(rows, step, "doc_id long, key long, n_shingles long, node long, sketch array<long>, fine_sketch array<long>")
+    return map_arrow(rows, step, "doc_id long, key long, n_shingles long, node long")
 
 
 def signature_members(docs: DataFrame, words: int, percent: int, about: int) -> DataFrame:
@@ -133,108 +128,98 @@ def signature_members(docs: DataFrame, words: int, percent: int, about: int) ->
     return members.join(one.select("signature"), "signature", "left_semi")
 
 
-def sketch_of(shingles: np.ndarray, bits: int) -> np.ndarray:
-    """For each of ``bits`` places whether an odd number of members falls on it, as 64-bit integers."""
-    return np.packbits((np.bincount(shingles & np.uint64(bits - 1), minlength=bits) & 1).astype(np.uint8)).view(np.int64)
-
+def shingle_sets(members: DataFrame, docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """``node, shingles``: the sorted set of every node of ``members``."""
+    wanted = members.select("node").distinct().join(nodes, "node").select("node", "key")
 
-def unlike_bits(a: str, b: str, bits: int) -> Column:
-    """Places where two sketches differ: no more than the sets' members do."""
-    return sum((F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(bits // 64)), F.lit(0))
+    def shingles(batch: pa.RecordBatch) -> dict[str, object]:
+        return {"node": batch.column("node"), "shingles": [shingle_set(t, words).view(np.int64) for t in text_bytes(batch)]}
 
+    texts = docs.select(row_key().alias("key"), "text").join(small_side(stored(wanted, "wanted")), "key").dropDuplicates(["node"]).select("node", "text")
+    return stored(map_arrow(texts, shingles, "node long, shingles array<long>"), "sets")
 
-def may_be_similar(unlike: Column, percent: int) -> Column:
-    return unlike * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)
 
+def with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs (a, b)`` with the sets of both."""
+    a, b = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
+    return pairs.join(a, "a").join(b, "b")
 
-def side(nodes: DataFrame, name: str, sketch: str = "sketch") -> DataFrame:
-    return nodes.select(F.col("node").alias(name), F.col("n_shingles").alias(f"{name}_n"), F.col(sketch).alias(f"{name}_sketch"))
 
+def similar(unlike: Column, total: Column, percent: int) -> Column:
+    """Whether sets of ``total`` members together, of which ``unlike`` are in one only, are at least ``percent`` percent similar."""
+    return unlike * (100 + percent) <= total * (100 - percent)
 
-def members_apart(members: DataFrame, found: DataFrame) -> DataFrame:
-    """``signature, node, part, largest, n``: the members of signatures whose nodes the links ``found`` leave in several components.
 
-    ``part`` is the node's component, ``largest`` the one with most members behind the signature, which has ``n`` in all.
-    """
-    placed = members.join(connected_components(found), "node", "left").select("signature", "node", F.coalesce("root", "node").alias("part"))
-    parts = placed.groupBy("signature", "part").agg(F.count(F.lit(1)).alias("n"))
-    largest = parts.groupBy("signature").agg(F.max(F.struct("n", "part"))["part"].alias("largest"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("parts"))
-    return stored(placed.join(largest.filter("parts > 1").drop("parts"), "signature"), "members-apart")
+def typical_members(members: DataFrame) -> DataFrame:
+    """``a, b``: each node with the most typical other one behind each of its signatures, that with most signatures."""
+    held = members.groupBy("node").agg(F.count(F.lit(1)).alias("held"))
+    typical = members.join(held, "node").groupBy("signature").agg(F.max(F.struct("held", "node"))["node"].alias("b"))
+    return members.withColumnRenamed("node", "a").join(typical, "signature").filter("a != b").select("a", "b").distinct()
 
 
-def joined_to_largest(members: DataFrame, found: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """``found`` with links into the largest component behind each signature, and the ``members_apart`` that are left.
+def differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b, n, linked, changes``: how the set ``a``, of ``n`` members, differs from the typical set ``b``.
 
-    In each round a node meets one node of that component for every signature
-    they share, another one each time, and is compared with the most alike.
-    Rounds go on while they spare a quarter of the pairs, if those are many for the members.
-    """
-    before = None
-    for again in count():
-        apart = members_apart(members, found)
-        rows, pairs = apart.agg(F.count(F.lit(1)), F.sum(F.when(F.col("part") != F.col("largest"), F.col("n")))).first()
-        if not pairs or pairs <= PAIRS_A_MEMBER * rows or before and pairs > before * 3 / 4:
-            return found, apart
-        before = pairs
-        drawn = apart.filter("part = largest").groupBy("signature").agg(F.min_by("node", F.xxhash64("node", "signature", F.lit(again))).alias("b"))
-        met = apart.filter("part != largest").select("signature", F.col("node").alias("a")).join(drawn, "signature").select("a", "b").distinct()
-        alike = likely(met, nodes, percent).groupBy("a").agg(F.min(F.struct("unlike", "b"))["b"].alias("b"))
-        found = found.union(links(alike, docs, nodes, words, percent))
-
-
-def pairs_apart(apart: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """``a, b, b_part, unlike``: nodes ``apart`` that share a signature and may be similar.
-
-    In the largest component behind a signature no two nodes are paired.
+    ``changes`` holds the members that only one of them has, those of ``a`` first.
     """
-    rows = stored(apart.drop("n").join(nodes.select("node", "n_shingles", "sketch"), "node"), "apart")
-    a, b = (rows.select("signature", F.col("part").alias(f"{x}_part"), F.col("node").alias(x), F.col("n_shingles").alias(f"{x}_n"),
-                        F.col("sketch").alias(f"{x}_sketch"), (F.col("part") == F.col("largest")).alias(f"{x}_in_largest")) for x in "ab")
-    unlike = unlike_bits("a_sketch", "b_sketch", SKETCH_BITS)
-    once = F.col("b_in_largest") | (F.col("a") < F.col("b"))
-    met = a.filter(~F.col("a_in_largest")).join(b, (a["signature"] == b["signature"]) & (F.col("a_part") != F.col("b_part")) & once & may_be_similar(unlike, percent))
-    return met.select("a", "b", "b_part", unlike.alias("unlike")).distinct()
+    n, changes = F.size("a_set"), F.concat(F.array_except("a_set", "b_set"), F.array_except("b_set", "a_set"))
+    found = with_sets(pairs, sets).select("a", "b", n.alias("n"), (n + F.size("b_set")).alias("total"), changes.alias("changes"))
+    return stored(found.select("a", "b", "n", similar(F.size("changes"), F.col("total"), percent).alias("linked"), "changes"), "differences")
 
 
-def likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs (a, b, ...)`` whose fine sketches allow them to be similar, with the places where those differ as ``unlike``."""
-    unlike = unlike_bits("a_sketch", "b_sketch", FINE_BITS)
-    met = pairs.drop("unlike").join(side(nodes, "a", "fine_sketch"), "a").join(side(nodes, "b", "fine_sketch"), "b")
-    return met.filter(may_be_similar(unlike, percent)).withColumn("unlike", unlike).drop("a_n", "b_n", "a_sketch", "b_sketch")
+def frequent_changes(compared: DataFrame) -> DataFrame:
+    """``b, frequent``: the changes that many sets have made to the typical set ``b``, rarest first.
 
+    They are told from some ``ORDER_SETS`` sets each, as they only set an order.
+    """
+    some = compared.filter(F.pmod(F.xxhash64("a"), F.ceil(F.col("others") / ORDER_SETS)) == 0)
+    counts = some.select("b", F.explode("changes").alias("change")).groupBy("b", "change").agg(F.count(F.lit(1)).alias("n"))
+    return counts.filter(F.col("n") > ORDER_SETS // 10).groupBy("b").agg(F.array_sort(F.collect_list(F.struct("n", "change")))["change"].alias("frequent"))
 
-def links(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets are at least ``percent`` percent similar, compared member by member."""
-    pairs = stored(pairs.select("a", "b"), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", "key")
 
-    def shingles(batch: pa.RecordBatch) -> dict[str, object]:
-        return {"node": batch.column("node"), "shingles": [shingle_set(t, words).view(np.int64) for t in text_bytes(batch)]}
+def pairs_apart(compared: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: nodes in different components that may be similar, judged by how they differ from a typical set.
 
-    texts = docs.select(row_key().alias("key"), "text").join(small_side(stored(wanted, "wanted")), "key").select("node", "text")
-    sets = stored(map_arrow(texts, shingles, "node long, shingles array<long>").dropDuplicates(["node"]), "sets")
-    a, b = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
-    shared = F.size(F.array_intersect("a_set", "b_set"))
-    compared = pairs.join(a, "a").join(b, "b").select("a", "b", shared.alias("shared"), (F.size("a_set") + F.size("b_set")).alias("total"))
-    return stored(compared.filter(F.col("shared") * (100 + percent) >= F.col("total") * percent).select("a", "b"), "links")
+    Two sets are unlike in the changes that only one of them has made to the typical one.  Unless both
+    link with that, similar sets share more than ``percent / (100 + percent)`` of the changes of either,
+    and lack no more than their sizes allow.  So among the first changes of each, in one order for all,
+    is one that they share, and the number of those bounds how many they share at all.  Frequent changes
+    come last, which keeps the number of pairs low.
+    """
+    # a typical set that links with all others has joined them
+    far = compared.groupBy("b").agg(F.bool_and("linked").alias("done"), F.count(F.lit(1)).alias("others")).filter("not done and others > 1")
+    unsettled = compared.join(far.drop("done"), "b")
+    frequent = F.coalesce("frequent", F.array().cast("array<long>"))
+    ordered = F.concat(F.array_except("changes", frequent), F.array_intersect(frequent, "changes"))
+    made, may_lack = F.size("changes"), F.floor(F.col("n") * (100 - percent) / percent).cast("int")
+    placed = unsettled.join(frequent_changes(unsettled), "b", "left").join(roots.withColumnRenamed("node", "a"), "a", "left").select(
+        "a", "b", "n", "linked", F.coalesce("root", "a").alias("part"), made.alias("made"), F.least(made, may_lack + 1).alias("first"),
+        F.posexplode(F.slice(ordered, F.lit(1), may_lack + 1)).alias("at", "change"))
+    changes = stored(placed, "changes")
+    x, y = (changes.select("b", "change", *[F.col(c).alias(f"{side}_{c}") for c in ("a", "n", "linked", "part", "made", "first", "at")]) for side in "xy")
+    x = x.withColumn("x_first", F.least("x_first", F.col("x_made") - F.floor(F.col("x_made") * percent / (100 + percent)))).filter("x_at < x_first")
+    once = F.col("x_linked") | (F.col("x_a") < F.col("y_a"))
+    met = x.join(y.filter("not y_linked"), ["b", "change"]).filter((F.col("x_part") != F.col("y_part")) & once)
+    sizes = ["x_n", "y_n", "x_made", "y_made", "x_first", "y_first"]
+    # what else they share lies after the last of these, and beyond the first changes of one of them
+    beyond = F.greatest(F.col("x_made") - F.col("x_first"), F.col("y_made") - F.col("y_first"))
+    shared = F.col("met") + F.least(beyond, F.col("x_made") - F.col("x_last") - 1, F.col("y_made") - F.col("y_last") - 1)
+    may_be = similar(F.col("x_made") + F.col("y_made") - 2 * shared, F.col("x_n") + F.col("y_n"), percent)
+    pairs = met.groupBy("b", "x_a", "y_a", *sizes).agg(F.count(F.lit(1)).alias("met"), F.max("x_at").alias("x_last"), F.max("y_at").alias("y_last")).filter(may_be)
+    return pairs.select(F.least("x_a", "y_a").alias("a"), F.greatest("x_a", "y_a").alias("b")).distinct()
 
 
 def node_components(docs: DataFrame, nodes: DataFrame, words: int, percent: int, about: int) -> DataFrame:
     """``node, root`` for the nodes that links connect with others; ``nodes`` has a row for each distinct set."""
     members = stored(signature_members(docs, words, percent, about), "members")
-    pivots = members.groupBy("signature").agg(F.min("node").alias("b"), F.max("node").alias("most")).filter("b != most").drop("most")
-    first = members.withColumnRenamed("node", "a").join(pivots, "signature").filter("a != b").select("a", "b").distinct()
-    found = links(likely(first, nodes, percent).groupBy("a").agg(F.min("b").alias("b")), docs, nodes, words, percent)
-
-    # then with nodes of the largest component, with the most alike node of each other one, and at last with all that are still apart
-    found, left = joined_to_largest(members, found, docs, nodes, words, percent)
-    apart = stored(likely(pairs_apart(left, nodes, percent), nodes, percent), "likely")
-    alike = apart.groupBy("a", "b_part").agg(F.min(F.struct("unlike", "b"))["b"].alias("b"))
-    found = found.union(links(alike, docs, nodes, words, percent))
-    roots = connected_components(found)
-    a_root, b_root = (roots.select(F.col("node").alias(x), F.col("root").alias(f"{x}_root")) for x in "ab")
-    rest = apart.join(a_root, "a", "left").join(b_root, "b", "left").filter(F.coalesce("a_root", "a") != F.coalesce("b_root", "b"))
-    return connected_components(found.union(links(rest.join(alike, ["a", "b"], "left_anti"), docs, nodes, words, percent)))
+    sets = shingle_sets(members, docs, nodes, words)
+    compared = differences(typical_members(members), sets, percent)
+    roots = connected_components(compared.filter("linked").select("a", "b"))
+    apart = with_sets(stored(pairs_apart(compared, roots, percent), "apart"), sets)
+    total = F.size("a_set") + F.size("b_set")
+    unlike = total - 2 * F.size(F.array_intersect("a_set", "b_set"))
+    found = stored(apart.filter(similar(unlike, total, percent)).select("a", "b"), "links")
+    return connected_components(roots.toDF("a", "b").union(found)) if found.head(1) else roots
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -249,8 +234,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     """
     found = stored(describe(docs, words), "sets-of-documents")
     nodes = stored(found.filter("node is not null").groupBy("node").agg(
-        F.min("key").alias("key"), F.min("doc_id").alias("least"), F.first("n_shingles").alias("n_shingles"), 
-        F.first("sketch").alias("sketch"), F.first("fine_sketch").alias("fine_sketch")), "nodes")
+        F.min("key").alias("key"), F.min("doc_id").alias("least")), "nodes")
     total = found.agg(F.sum("n_shingles")).first()[0] or 0
     roots = node_components(docs, nodes.drop("least"), words, percent, total * 7 * (100 - percent) // 200)
     placed = nodes.join(roots, "node", "left").select("node", "least", F.coalesce("root", "node").alias("root"))
