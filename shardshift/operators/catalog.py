@@ -75,7 +75,8 @@ def generated_columns(relations: DataFrame, rel_columns: DataFrame) -> DataFrame
 
 
 def _names(relations: DataFrame, prefix: str) -> DataFrame:
-    return relations.select(
+    """All objects by name, to be joined by shuffles: compressed files look small enough to broadcast long after their rows are not."""
+    return relations.hint("merge").select(
         F.col("db_name").alias(f"{prefix}db"), F.col("schema_name").alias(f"{prefix}schema"),
         F.col("rel_name").alias(f"{prefix}name"), F.col("rel_id").alias(f"{prefix}id"),
         F.col("kind").alias(f"{prefix}kind"), F.col("colocated").alias(f"{prefix}colocated"),

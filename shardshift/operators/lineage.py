@@ -29,15 +29,15 @@ RANKED_LEVELS = 16
 
 
 def view_edges(view_deps: DataFrame) -> DataFrame:
-    """Distinct normal dependencies ``child -> parent`` without self edges."""
+    """Distinct normal dependencies ``child -> parent`` without self edges, to be joined by shuffles."""
     return (view_deps.filter((F.col("dep_type") == "n") & (F.col("view_id") != F.col("ref_id")))
-            .select(F.col("view_id").alias("child"), F.col("ref_id").alias("parent")).distinct())
+            .select(F.col("view_id").alias("child"), F.col("ref_id").alias("parent")).distinct().hint("merge"))
 
 
 def fk_edges(fk_constraints: DataFrame) -> DataFrame:
-    """Foreign-key edges ``child -> parent`` without self references."""
+    """Foreign-key edges ``child -> parent`` without self references, to be joined by shuffles."""
     return (fk_constraints.filter(F.col("child_id") != F.col("parent_id"))
-            .select(F.col("child_id").alias("child"), F.col("parent_id").alias("parent")).distinct())
+            .select(F.col("child_id").alias("child"), F.col("parent_id").alias("parent")).distinct().hint("merge"))
 
 
 def _is_empty(df: DataFrame) -> bool:

@@ -4,8 +4,10 @@ from collections import defaultdict
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from shardshift.jobs import catalog, plan
+from shardshift.operators import catalog as objects
 from shardshift.operators import lineage
 from tests.conftest import data_root
 
@@ -208,3 +210,20 @@ def test_completed_and_scheduled_batches_match_a_plain_search(spark, dataset):
         waves[b] = (1 + max((waves[a][0] for a in waits), default=0), waits)
     found = {r["batch_id"]: (r["wave"], r["waits_for"]) for r in catalog.schedule_batches(spark, data_dir).collect()}
     assert found == waves
+
+
+def test_catalog_tables_are_joined_by_shuffles(spark, tmp_path):
+    def table(name, rows, schema):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}")
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    relations = table("relations", [(1, "app", "public", "orders", "table", True, 1, True), (2, "app", "public", "v_orders", "view", None, None, False)],
+                      "rel_id long, db_name string, schema_name string, rel_name string, kind string, colocated boolean, tablets int, has_stats boolean")
+    requests = table("requests", [(7, "app", "public", "orders", 4, True, True, 2)],
+                     "batch_id long, db_name string, schema_name string, rel_name string, shards int, analyze boolean, execute boolean, copy_workers int")
+    deps = table("deps", [(2, 1, "n")], "view_id long, ref_id long, dep_type string")
+    seeds = objects.seeds(requests, relations)
+    above = seeds.join(lineage.view_edges(deps), F.col("id") == F.col("parent")).select("batch_id", "child")
+    planned = above._jdf.queryExecution().executedPlan().toString()
+    assert planned.count("SortMergeJoin") == 3 and "Broadcast" not in planned
+    assert [tuple(r) for r in above.collect()] == [(7, 2)]
